@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.periods import production_lookback
 from ..session import new_workspace
-from ..sinks.files import read_back
+from ..sinks.files import read_back, text_schema
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
 from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, conform_defects,
@@ -53,7 +53,7 @@ def defect_report_stored_job(spark: SparkSession, data_dir: str, plant: str = DE
     """One report run stored into an empty defects table, read back."""
     ws = workspace or new_workspace(spark, "defects")
     run_report(spark, Tables(spark, data_dir), plant, as_of, f"{ws}/defects")
-    return read_back(spark, f"{ws}/defects", DEFECT_COLS)
+    return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
 
 
 def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -64,4 +64,4 @@ def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_
     tables = Tables(spark, data_dir)
     for as_of in runs or daily_times("2024-05-01", "2024-05-31"):
         run_report(spark, tables, plant, as_of, f"{ws}/defects")
-    return read_back(spark, f"{ws}/defects", DEFECT_COLS)
+    return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))

@@ -6,6 +6,7 @@ These are the non-keyed writes.  Keyed upserts live in ``keyed``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -26,7 +27,18 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a written table, optionally in a fixed column order."""
-    df = spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, columns: list[str] | None = None,
+              schema: StructType | None = None) -> DataFrame:
+    """Read a written table, optionally in a fixed column order.
+
+    With ``schema`` the read works even when the table holds no rows (an
+    empty write leaves no file to infer a schema from).
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def text_schema(columns: list[str]) -> StructType:
+    """All-text schema for text-only tables such as the defects table."""
+    return StructType([StructField(c, StringType()) for c in columns])

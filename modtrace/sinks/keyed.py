@@ -31,6 +31,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ..operators.relational import latest_per_key
 from ..session import checkpoint_root, path_exists, remove_own_path
@@ -102,6 +103,18 @@ def _stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, s
     return spark.read.parquet(path), path
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None if it was never written or holds no files."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  order_by: list[str] | None = None,
                  partition_by: list[str] | None = None,
@@ -111,7 +124,8 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     ``partition_by`` columns must be functions of the key (a key never moves
     between partitions).  Creates the table on first use.
     """
-    if not path_exists(spark, path):
+    target = read_existing(spark, path)
+    if target is None:
         first = latest_update(updates, keys, order_by)
         writer = first.write.mode("overwrite")
         if partition_by:
@@ -120,7 +134,6 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
         return
     staged, stage_path = _stage(spark, latest_update(updates, keys, order_by), "updates")
     try:
-        target = spark.read.parquet(path)
         if partition_by:
             # The touched partition values are bounded by the partition
             # count (days, plants), not by the data, so they are collected
