@@ -34,6 +34,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,50 +76,82 @@ def report_linked(tables: Tables, plants: list[str], as_of: str,
     return clean_by_type(link(tables.assembly, tests, plants))
 
 
-def latest_rows(linked: DataFrame, plants: list[str]) -> DataFrame:
+def latest_rows(linked: DataFrame, plants: list[str], by: list[str] | None = None) -> DataFrame:
     """Rows at each module's latest valid test time per plant, ties kept.
 
     The latest time per (plant, sid) is taken over rows with ``is_valid = 1``
     and ``area`` equal to the plant.  For one plant, every row sharing that
     sid and time is kept, whatever its own area or validity.  For several
     plants, ``linked`` is the union of the plants' own linked tables, so a
-    plant only takes rows of its own area.  Adds a ``plant`` column.
+    plant only takes rows of its own area.  ``by`` adds grouping columns
+    (a report run, say) that separate otherwise equal keys.  Adds ``plant``.
+
+    The linked rows are shuffled once, by the join keys including the time:
+    the grouped max and the join back read the same exchange, the join needs
+    no second shuffle of the big side, the distinct rides on the same
+    partitioning, and a hot module's rows spread over its distinct times.
     """
-    latest = (linked.where((F.col("is_valid") == 1) & F.col("area").isin(*plants))
-                    .groupBy(F.col("area").alias("plant"), "sid")
-                    .agg(F.max("testtime").alias("testtime")))
+    by = by or []
+    keys = by + (["sid", "testtime"] if len(plants) == 1 else ["area", "sid", "testtime"])
+    keyed = linked.repartition(*keys)
+    latest = (keyed.where((F.col("is_valid") == 1) & F.col("area").isin(*plants))
+                   .groupBy(*by, F.col("area").alias("plant"), "sid")
+                   .agg(F.max("testtime").alias("testtime")))
     if len(plants) > 1:
         latest = latest.withColumn("area", F.col("plant"))
-        joined = linked.join(latest, on=["area", "sid", "testtime"], how="inner") \
-                       .select(*linked.columns, "plant")
-    else:
-        joined = linked.join(latest, on=["sid", "testtime"], how="inner") \
-                       .select(*linked.columns, "plant")
+    joined = keyed.join(latest, on=keys, how="inner").select(*linked.columns, "plant")
     return joined.distinct()
 
 
-def enrich(rows: DataFrame, lookups: Lookups) -> DataFrame:
+@dataclass(frozen=True)
+class JoinReadyLookups:
+    """The five lookups projected, filtered and (where bounded) broadcast."""
+
+    work_orders: DataFrame
+    workshops: DataFrame
+    error_codes: DataFrame
+    module_serials: DataFrame
+    serial_checks: DataFrame
+
+
+def prepare_lookups(lookups: Lookups | JoinReadyLookups) -> JoinReadyLookups:
+    """Project and filter the lookups once; broadcast the fixed-size ones.
+
+    Jobs that report several times (daily history, several plants) prepare
+    once, so the bounded row-count checks run once per job.
+    """
+    if isinstance(lookups, JoinReadyLookups):
+        return lookups
+    return JoinReadyLookups(
+        lookups.work_orders.select("wo_code", "sales_order"),
+        broadcast_if_small(lookups.workshops.select("workshop_code", "eattribute1"),
+                           SMALL_LOOKUP_ROWS),
+        broadcast_if_small(lookups.error_codes.where(F.col("is_valid") == 1)
+                           .select("ec_code", "ec_name"), SMALL_LOOKUP_ROWS),
+        lookups.module_serials.select(F.col("moduleid").alias("_serial_module"),
+                                      F.col("sncode").alias("serial")),
+        lookups.serial_checks.where(F.col("is_valid") == 1)
+                             .select(F.col("sncode").alias("checked_sncode")))
+
+
+def enrich(rows: DataFrame, lookups: Lookups | JoinReadyLookups) -> DataFrame:
     """Left-join the five lookups; adds sales_order, eattribute1, ec_name,
     serial and checked_sncode."""
-    wo = lookups.work_orders.select("wo_code", "sales_order")
-    ws = broadcast_if_small(lookups.workshops.select("workshop_code", "eattribute1"),
-                            SMALL_LOOKUP_ROWS)
-    ec = broadcast_if_small(lookups.error_codes.where(F.col("is_valid") == 1)
-                            .select("ec_code", "ec_name"), SMALL_LOOKUP_ROWS)
-    ms = lookups.module_serials.select(F.col("moduleid").alias("_serial_module"),
-                                       F.col("sncode").alias("serial"))
-    sc = lookups.serial_checks.where(F.col("is_valid") == 1) \
-                              .select(F.col("sncode").alias("checked_sncode"))
-    out = rows.join(wo, rows["wo"] == wo["wo_code"], "left").drop("wo_code")
-    out = out.join(ws, out["sales_order"] == ws["workshop_code"], "left").drop("workshop_code")
-    out = out.join(ec, out["ngtype"] == ec["ec_code"], "left").drop("ec_code")
-    out = out.join(ms, out["sid"] == ms["_serial_module"], "left").drop("_serial_module")
-    out = out.join(sc, out["serial"] == sc["checked_sncode"], "left")
-    return out
+    lk = prepare_lookups(lookups)
+    out = rows.join(lk.work_orders, rows["wo"] == lk.work_orders["wo_code"], "left") \
+              .drop("wo_code")
+    out = out.join(lk.workshops, out["sales_order"] == lk.workshops["workshop_code"], "left") \
+             .drop("workshop_code")
+    out = out.join(lk.error_codes, out["ngtype"] == lk.error_codes["ec_code"], "left") \
+             .drop("ec_code")
+    out = out.join(lk.module_serials, out["sid"] == lk.module_serials["_serial_module"],
+                   "left").drop("_serial_module")
+    return out.join(lk.serial_checks, out["serial"] == lk.serial_checks["checked_sncode"],
+                    "left")
 
 
 def _report_columns(df: DataFrame, status) -> DataFrame:
-    cols = []
+    cols = [F.col("run")] if "run" in df.columns else []
     for c in DEFECT_COLS:
         if c == "area":
             cols.append(F.col("plant").alias("area"))
@@ -125,10 +159,11 @@ def _report_columns(df: DataFrame, status) -> DataFrame:
             cols.append(status.alias("status"))
         else:
             cols.append(F.col(c).cast("string").alias(c))
-    return df.select(*cols)
+    out = df.select(*cols)
+    return out.select(*DEFECT_COLS, "run") if "run" in df.columns else out
 
 
-def classify(linked: DataFrame, lookups: Lookups, plants: list[str], as_of: str) -> DataFrame:
+def classify(linked: DataFrame, lookups: Lookups | JoinReadyLookups, plants: list[str], as_of: str) -> DataFrame:
     """Every latest valid row in the window with status '1' (defect) or '0'."""
     lo, hi = production_lookback(as_of)
     rows = latest_rows(linked, plants)
@@ -139,7 +174,7 @@ def classify(linked: DataFrame, lookups: Lookups, plants: list[str], as_of: str)
     return _report_columns(enriched, status)
 
 
-def defect_rows(linked: DataFrame, lookups: Lookups, plants: list[str], as_of: str) -> DataFrame:
+def defect_rows(linked: DataFrame, lookups: Lookups | JoinReadyLookups, plants: list[str], as_of: str) -> DataFrame:
     """The defect report: latest rows that failed or passed with a checked serial."""
     lo, hi = production_lookback(as_of)
     rows = latest_rows(linked, plants)
@@ -151,6 +186,44 @@ def defect_rows(linked: DataFrame, lookups: Lookups, plants: list[str], as_of: s
     return _report_columns(enriched.where(defect), F.lit("1"))
 
 
+def run_windows(runs: list[str]) -> list[tuple[str, str, str]]:
+    """(run time, lookback lower bound, link window end) for each run."""
+    return [(a, production_lookback(a)[0], shift(a, -1)) for a in runs]
+
+
+def defect_rows_by_run(tables: Tables, plant: str, runs: list[str],
+                       lookups: Lookups | JoinReadyLookups,
+                       link_start: str = LINK_START) -> DataFrame:
+    """Defect reports of many runs of one plant in one pass, with a ``run`` column.
+
+    Every run links against the whole assembly history, so one link over the
+    union of the runs' windows serves all of them.  Each linked row is tagged
+    with the runs whose window ``(lookback bound, run - 1 day)`` holds its
+    test time -- a handful per row, from a literal list of run windows -- and
+    the latest-test logic is grouped by (run, module).  Equal, row for row,
+    to running the report once per run.
+    """
+    windows = run_windows(runs)
+    first_lo = min(w[1] for w in windows)
+    last_end = max(w[2] for w in windows)
+    tests = tagged_tests(tables.test_logs(), link_start, last_end) \
+        .where(F.col("testtime") > F.lit(first_lo))
+    linked = clean_by_type(link(tables.assembly, tests, [plant]))
+    spans = F.array(*[F.struct(F.lit(a).alias("run"), F.lit(lo).alias("lo"),
+                               F.lit(end).alias("end")) for a, lo, end in windows])
+    holding = F.filter(spans, lambda w: (w["lo"] < F.col("testtime"))
+                       & (F.col("testtime") < w["end"]))
+    per_run = linked.select("*", F.inline(holding)).drop("end")
+    rows = latest_rows(per_run, [plant], by=["run"])
+    rows = rows.where((F.col("is_valid") == 1) & (F.col("testtime") > F.col("lo"))
+                      & (F.col("testtime") < F.col("run")))
+    enriched = enrich(rows, lookups)
+    defect = (F.col("result") == "NG") | (
+        (F.col("result") == "OK") & F.col("checked_sncode").isNotNull()
+        & (F.col("checked_sncode") != ""))
+    return _report_columns(enriched.where(defect), F.lit("1"))
+
+
 def conform_defects(df: DataFrame) -> DataFrame:
     """Rename to the 26 stored names by position; NULL sid, area or cob fails."""
     return conform(df, DEFECT_COLS, DEFECT_KEY, label="defects")

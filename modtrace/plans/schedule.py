@@ -18,7 +18,7 @@ from ..session import new_workspace
 from ..sinks.files import read_back, text_schema
 from ..sources.external import SourceSpec, read_source
 from ..sources.tables import Tables
-from .defects import DEFAULT_AS_OF, DEFECT_COLS, defect_rows
+from .defects import DEFAULT_AS_OF, DEFECT_COLS, defect_rows, prepare_lookups
 from .incremental import CursorStore, link_increment, read_linked
 from .link import PLANTS
 from .rejects import export_rejects_for_day
@@ -35,7 +35,7 @@ def nightly_run(spark: SparkSession, tables: Tables, as_of: str, workspace: str,
         link_increment(spark, tables, plant, as_of, f"{workspace}/linked/{plant}", cursors,
                        initial_cursor)
     lo, _ = production_lookback(as_of)
-    lookups = tables.lookups()
+    lookups = prepare_lookups(tables.lookups())
     for plant in plants:
         linked = read_linked(spark, f"{workspace}/linked/{plant}") \
             .where(F.col("testtime") > F.lit(lo))

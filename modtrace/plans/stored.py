@@ -17,8 +17,10 @@ from ..session import new_workspace
 from ..sinks.files import read_back, text_schema
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
-from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, conform_defects,
-                      defect_rows, report_linked)
+from ..operators.relational import latest_per_key
+from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, JoinReadyLookups,
+                      conform_defects, defect_rows, defect_rows_by_run, prepare_lookups,
+                      report_linked)
 from .link import DEFAULT_PLANT
 
 
@@ -28,11 +30,11 @@ def store_defects(spark: SparkSession, report: DataFrame, target: str) -> None:
 
 
 def run_report(spark: SparkSession, tables: Tables, plant: str, as_of: str,
-               target: str) -> None:
+               target: str, lookups: JoinReadyLookups | None = None) -> None:
     """One plant's report at ``as_of``, stored by key."""
     lo, _ = production_lookback(as_of)
-    report = defect_rows(report_linked(tables, [plant], as_of, after=lo), tables.lookups(),
-                         [plant], as_of)
+    report = defect_rows(report_linked(tables, [plant], as_of, after=lo),
+                         lookups or tables.lookups(), [plant], as_of)
     store_defects(spark, report, target)
 
 
@@ -59,9 +61,26 @@ def defect_report_stored_job(spark: SparkSession, data_dir: str, plant: str = DE
 def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
                        runs: list[str] | None = None,
                        workspace: str | None = None) -> DataFrame:
-    """Daily runs (default: every day of May 2024 at noon) accumulating by key."""
+    """Daily runs (default: every day of May 2024 at noon) accumulated by key.
+
+    All runs are computed in one pass (``defect_rows_by_run``); per key the
+    row of the latest run that reported it is upserted, which is what the
+    runs' successive upserts leave in the table.  Stored rows are never
+    deleted, so a module that later passes stays.
+    """
     ws = workspace or new_workspace(spark, "defect-history")
     tables = Tables(spark, data_dir)
-    for as_of in runs or daily_times("2024-05-01", "2024-05-31"):
-        run_report(spark, tables, plant, as_of, f"{ws}/defects")
+    runs = runs or daily_times("2024-05-01", "2024-05-31")
+    by_run = defect_rows_by_run(tables, plant, runs, prepare_lookups(tables.lookups()))
+    last = latest_per_key(by_run, DEFECT_KEY, ["run"]).drop("run")
+    store_defects(spark, last, f"{ws}/defects")
     return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
+
+
+def defect_history_by_runs(spark: SparkSession, data_dir: str, plant: str, runs: list[str],
+                           target: str) -> None:
+    """The same history as one report and upsert per run, in run order."""
+    tables = Tables(spark, data_dir)
+    lookups = prepare_lookups(tables.lookups())
+    for as_of in runs:
+        run_report(spark, tables, plant, as_of, target, lookups)

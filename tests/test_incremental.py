@@ -70,12 +70,28 @@ def test_defects_stored_one_row_per_key_and_rerun_stable(spark, medium):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
-def test_defect_history_keeps_reported_modules(spark, small):
-    runs = stored.daily_times("2024-05-10", "2024-05-14")
-    hist = stored.defect_history_job(spark, small, runs=runs).collect()
-    keys = {(r["sid"], r["area"], r["cob"]) for r in hist}
-    assert len(keys) == len(hist)
+def test_defect_history_equals_runs_one_by_one(spark, small):
+    runs = stored.daily_times("2024-05-10", "2024-05-16")
+    one_pass = stored.defect_history_job(spark, small, runs=runs)
+    ws = new_workspace(spark, "history-loop")
+    stored.defect_history_by_runs(spark, small, "NorthPlant", runs, f"{ws}/defects")
+    loop = spark.read.parquet(f"{ws}/defects").select(*one_pass.columns)
+    a, b = one_pass.collect(), loop.collect()
+    assert len(a) == len(b) > 0
+    keys = lambda rows: sorted((r["sid"], r["area"], r["cob"]) for r in rows)
+    assert keys(a) == keys(b)
+    by_key = {(r["sid"], r["area"], r["cob"]): r for r in b}
+    for r in a:  # same row, or an equally latest tie from the same run
+        other = by_key[(r["sid"], r["area"], r["cob"])]
+        assert r == other or r["testtime"] == other["testtime"]
+
+
+def test_report_by_run_equals_single_runs(spark, small):
+    from modtrace.plans import defects
+    runs = stored.daily_times("2024-05-12", "2024-05-15")
+    tables = Tables(spark, small)
+    by_run = defects.defect_rows_by_run(tables, "NorthPlant", runs, tables.lookups())
     for as_of in runs:
-        ws = new_workspace(spark, "one-run")
-        one = stored.defect_report_stored_job(spark, small, as_of=as_of, workspace=ws)
-        assert {(r["sid"], r["area"], r["cob"]) for r in one.collect()} <= keys
+        single = defects.defect_report_job(spark, small, as_of=as_of)
+        part = by_run.where(by_run["run"] == as_of).drop("run")
+        assert sorted(map(tuple, part.collect())) == sorted(map(tuple, single.collect()))
