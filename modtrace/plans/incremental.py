@@ -24,6 +24,7 @@ test's time never changes), so each run rewrites only the days it touches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +68,27 @@ class CursorStore:
             return self.spark.createDataFrame([], CURSOR_SCHEMA)
         return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path)
 
+    def snapshot(self, plant: str) -> tuple[str | None, int]:
+        """(the plant's latest cursor or None, the history's last sequence number)."""
+        row = self.history().agg(
+            F.max_by(F.when(F.col("plant") == plant, F.col("cursor")),
+                     F.when(F.col("plant") == plant, F.col("seq"))).alias("cursor"),
+            F.max("seq").alias("seq")).collect()[0]
+        return row["cursor"], row["seq"] or 0
+
     def current(self, plant: str) -> str | None:
         """The plant's latest recorded cursor, or None before the first run."""
-        rows = (self.history().where(F.col("plant") == plant)
-                .orderBy(F.col("seq").desc()).limit(1).collect())
-        return rows[0]["cursor"] if rows else None
-
-    def record(self, plant: str, cursor: str, action: str, run_time: str | None) -> None:
-        """Append one cursor row; the sequence continues the whole history."""
-        last = self.history().agg(F.max("seq")).collect()[0][0]
-        row = [(plant, (last or 0) + 1, cursor, action, run_time)]
+        return self.snapshot(plant)[0]
+
+    def record(self, plant: str, cursor: str, action: str, run_time: str | None,
+               last_seq: int | None = None) -> None:
+        """Append one cursor row; the sequence continues the whole history.
+
+        ``last_seq`` (from ``snapshot``) saves a read; the store assumes one
+        writer per history, like the tables it guards.
+        """
+        last = self.snapshot(plant)[1] if last_seq is None else last_seq
+        row = [(plant, last + 1, cursor, action, run_time)]
         self.spark.createDataFrame(row, CURSOR_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.path)
 
@@ -101,20 +113,29 @@ def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: st
     ``after_write`` runs between the upsert and the cursor update (a hook
     for monitoring; an exception there leaves the cursor where it was).
     """
-    cursor = cursors.current(plant) or initial_cursor
+    stored, last_seq = cursors.snapshot(plant)
+    cursor = stored or initial_cursor
     end = shift(run_time, -lag_days)
     if cursor >= end:
         return None
     start = shift(cursor, -overlap_days) if overlap_days else cursor
     rows = linked_table_rows(tables.assembly, tables.test_logs(), [plant], start, end)
     rows = rows.withColumn("test_day", F.to_date(F.substring("testtime", 1, 10)))
-    upsert_table(spark, linked_path, rows, ["id"], partition_by=["test_day"])
+    upsert_table(spark, linked_path, rows, ["id"], partition_by=["test_day"],
+                 partitions=[(d,) for d in days_between(start, end)], unique_keys=True)
     if after_write is not None:
         after_write()
-    cursors.record(plant, end, "advance", run_time)
+    cursors.record(plant, end, "advance", run_time, last_seq)
     return start, end
 
 
+def days_between(start: str, end: str) -> list[date]:
+    """Calendar days that times in ``[start, end)`` can fall on."""
+    first = datetime.strptime(start[:10], "%Y-%m-%d").date()
+    last = (datetime.strptime(end, "%Y-%m-%d %H:%M:%S") - timedelta(microseconds=1)).date()
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 class Interrupted(RuntimeError):
     """Raised to stop a run between its write and its cursor update."""
 

@@ -103,6 +103,25 @@ def _stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, s
     return spark.read.parquet(path), path
 
 
+def _merge_partitions(target: DataFrame, updates: DataFrame, keys: list[str],
+                      partition_by: list[str], touched: list[tuple], newer_on: str | None,
+                      path: str) -> None:
+    """Merge into the touched partitions only and replace them in place.
+
+    The literal partition filter prunes the target scan; the dynamic
+    partition overwrite replaces exactly the partitions the merge produced,
+    committing through Spark's own staging folder.
+    """
+    cond = reduce(lambda a, b: a | b, [
+        reduce(lambda x, y: x & y,
+               [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, vals)])
+        for vals in touched])
+    merged = merge_rows(target.where(cond), updates, keys, dedupe=False, newer_on=newer_on)
+    merged = merged.select(*[c for c in merged.columns if c not in partition_by], *partition_by)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by).parquet(path))
+
+
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table, or None if it was never written or holds no files."""
     if not path_exists(spark, path):
@@ -118,38 +137,45 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  order_by: list[str] | None = None,
                  partition_by: list[str] | None = None,
-                 newer_on: str | None = None) -> None:
+                 newer_on: str | None = None,
+                 partitions: list[tuple] | None = None,
+                 unique_keys: bool = False) -> None:
     """Insert or replace ``updates`` by ``keys`` in the Parquet table at ``path``.
 
     ``partition_by`` columns must be functions of the key (a key never moves
-    between partitions).  Creates the table on first use.
+    between partitions).  When the caller knows which partition values the
+    updates can touch (a link window spans known test days), it passes them
+    as ``partitions`` and the merge runs as a single job; otherwise the
+    updates are staged once and their partition values read from the copy.
+    ``unique_keys`` skips the one-update-per-key step when the caller
+    guarantees it (linked test ids are unique by construction).  Creates
+    the table on first use.
     """
+    def one_per_key(df: DataFrame) -> DataFrame:
+        return df if unique_keys else latest_update(df, keys, order_by)
+
     target = read_existing(spark, path)
     if target is None:
-        first = latest_update(updates, keys, order_by)
+        first = one_per_key(updates)
         writer = first.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return
-    staged, stage_path = _stage(spark, latest_update(updates, keys, order_by), "updates")
+    if partition_by and partitions is not None:
+        if partitions:
+            _merge_partitions(target, one_per_key(updates), keys,
+                              partition_by, partitions, newer_on, path)
+        return
+    staged, stage_path = _stage(spark, one_per_key(updates), "updates")
     try:
         if partition_by:
             # The touched partition values are bounded by the partition
             # count (days, plants), not by the data, so they are collected
             # and turned into a literal filter that prunes the scan.
             touched = [tuple(r) for r in staged.select(*partition_by).distinct().collect()]
-            if not touched:
-                return
-            cond = reduce(lambda a, b: a | b, [
-                reduce(lambda x, y: x & y,
-                       [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, vals)])
-                for vals in touched])
-            merged = merge_rows(target.where(cond), staged, keys, dedupe=False, newer_on=newer_on)
-            merged = merged.select(*[c for c in merged.columns if c not in partition_by],
-                                   *partition_by)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(*partition_by).parquet(path))
+            if touched:
+                _merge_partitions(target, staged, keys, partition_by, touched, newer_on, path)
         else:
             merged = merge_rows(target, staged, keys, dedupe=False, newer_on=newer_on)
             result, merged_path = _stage(spark, merged, "merged")

@@ -37,15 +37,22 @@ class Lookups:
     serial_checks: DataFrame
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazy handles on every table of one data folder or catalog."""
+    """Lazy handles on every table of one data folder or catalog.
+
+    Each table is resolved once per instance; later uses share the same
+    DataFrame (and its file listing and schema).
+    """
 
-    spark: SparkSession
-    folder: str | None
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.spark = spark
+        self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def __call__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
 
     @property
     def assembly(self) -> DataFrame:
