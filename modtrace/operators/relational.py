@@ -76,6 +76,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
+def left_join_hot_right(left: DataFrame, right: DataFrame, left_key: str,
+                        right_key: str) -> DataFrame:
+    """Left outer join whose right side may hold hot keys.
+
+    Adaptive execution splits a skewed partition only on the outer side of
+    an outer join, so a key holding a large share of the right side would
+    land in one task.  The same result is built from two skew-safe parts:
+    the matches, by an inner join (skewed partitions can be split on either
+    side), and the left rows without a match, by an anti join against the
+    right side's distinct keys (partial aggregation collapses a hot key to
+    one row per map task).  NULL keys never match, as in a left join.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_right_key")) \
+                .where(F.col("_right_key").isNotNull()).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_right_key"], "left_anti")
+    unmatched = unmatched.select(
+        *[F.col(c) for c in left.columns],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.select(*left.columns, *right.columns).unionByName(unmatched)
+
+
 def unpivot_positive(df: DataFrame, keep: list[str], counters: dict[str, str],
                      label_col: str, value_col: str) -> DataFrame:
     """One row per counter above 0: ``keep`` columns, the label and the value.

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import production_lookback, shift, text_between_open
 from ..operators.normalize import clean_by_type, conform
-from ..operators.relational import broadcast_if_small
+from ..operators.relational import broadcast_if_small, left_join_hot_right
 from ..sources.tables import Lookups, Tables
 from .link import DEFAULT_PLANT, PLANTS, link, tagged_tests
 from .sqlparts import LINKED_COLS, cleaned_linked_sql
@@ -144,8 +144,10 @@ def enrich(rows: DataFrame, lookups: Lookups | JoinReadyLookups) -> DataFrame:
              .drop("workshop_code")
     out = out.join(lk.error_codes, out["ngtype"] == lk.error_codes["ec_code"], "left") \
              .drop("ec_code")
-    out = out.join(lk.module_serials, out["sid"] == lk.module_serials["_serial_module"],
-                   "left").drop("_serial_module")
+    # A module may own a large share of all serials (a golden sample), so
+    # this left join is built to split hot keys on the serial side too.
+    out = left_join_hot_right(out, lk.module_serials, "sid", "_serial_module") \
+        .drop("_serial_module")
     return out.join(lk.serial_checks, out["serial"] == lk.serial_checks["checked_sncode"],
                     "left")
 

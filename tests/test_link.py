@@ -90,3 +90,16 @@ def test_plan_pushes_filters_and_avoids_python(spark, medium):
     assert "CartesianProduct" not in text
     assert "EqualTo(is_valid,1)" in text
     assert "EqualTo(area,NorthPlant)" in text
+
+
+def test_left_join_hot_right_equals_left_join(spark):
+    from modtrace.operators import left_join_hot_right
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (1, "e")],
+                                 "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, None), (4, "z"), (None, "n")],
+                                  "rk int, w string")
+    got = left_join_hot_right(left, right, "k", "rk")
+    want = left.join(right, left["k"] == right["rk"], "left")
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
