@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +32,14 @@ from pyspark.sql import types as T
 
 from ..functions.periods import shift
 from ..session import new_workspace, path_exists
+from .attempt_index import link_with_index, refresh_attempt_index
+from .cursors import CURSOR_SCHEMA, CursorStore
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
-from .link import DEFAULT_PLANT, linked_table_rows
+from ..operators.normalize import clean_by_type
+from .link import DEFAULT_PLANT, linked_table_rows, tagged_tests
 from .sqlparts import LINKED_COLS, cleaned_linked_sql
 
-CURSOR_SCHEMA = T.StructType([
-    T.StructField("plant", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("cursor", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("run_time", T.StringType()),
-])
-
 LINKED_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType() if c == "gripperopen_cnt" else
                    T.ByteType() if c == "is_valid" else T.StringType()) for c in LINKED_COLS]
@@ -56,47 +50,6 @@ DEFAULT_RUNS = ("2024-04-08 06:00:00", "2024-04-15 06:00:00", "2024-04-15 06:00:
                 "2024-04-22 06:00:00")
 
 
-@dataclass(frozen=True)
-class CursorStore:
-    """Append-only history of per-plant cursors in a small Parquet table."""
-
-    spark: SparkSession
-    path: str
-
-    def history(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], CURSOR_SCHEMA)
-        return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path)
-
-    def snapshot(self, plant: str) -> tuple[str | None, int]:
-        """(the plant's latest cursor or None, the history's last sequence number)."""
-        row = self.history().agg(
-            F.max_by(F.when(F.col("plant") == plant, F.col("cursor")),
-                     F.when(F.col("plant") == plant, F.col("seq"))).alias("cursor"),
-            F.max("seq").alias("seq")).collect()[0]
-        return row["cursor"], row["seq"] or 0
-
-    def current(self, plant: str) -> str | None:
-        """The plant's latest recorded cursor, or None before the first run."""
-        return self.snapshot(plant)[0]
-
-    def record(self, plant: str, cursor: str, action: str, run_time: str | None,
-               last_seq: int | None = None) -> None:
-        """Append one cursor row; the sequence continues the whole history.
-
-        ``last_seq`` (from ``snapshot``) saves a read; the store assumes one
-        writer per history, like the tables it guards.
-        """
-        last = self.snapshot(plant)[1] if last_seq is None else last_seq
-        row = [(plant, last + 1, cursor, action, run_time)]
-        self.spark.createDataFrame(row, CURSOR_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.path)
-
-    def rewind(self, plant: str, cursor: str) -> None:
-        """Set the plant's cursor back explicitly (recorded, never overwritten)."""
-        self.record(plant, cursor, "rewind", None)
-
-
 def read_linked(spark: SparkSession, path: str) -> DataFrame:
     """The stored linked table (22 columns), empty before the first write."""
     if not path_exists(spark, path):
@@ -107,11 +60,15 @@ def read_linked(spark: SparkSession, path: str) -> DataFrame:
 def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: str,
                    linked_path: str, cursors: CursorStore, initial_cursor: str,
                    lag_days: float = 1.0, overlap_days: float = 0.0,
-                   after_write: Callable[[], None] | None = None) -> tuple[str, str] | None:
+                   after_write: Callable[[], None] | None = None,
+                   index_path: str | None = None) -> tuple[str, str] | None:
     """One run of the incremental link; returns the window read, or None.
 
-    ``after_write`` runs between the upsert and the cursor update (a hook
-    for monitoring; an exception there leaves the cursor where it was).
+    With ``index_path`` the latest attempts come from the maintained
+    latest-attempt index (refreshed first from newly loaded assembly rows)
+    instead of a pass over the whole assembly history.  ``after_write`` runs
+    between the upsert and the cursor update (a hook for monitoring; an
+    exception there leaves the cursor where it was).
     """
     stored, last_seq = cursors.snapshot(plant)
     cursor = stored or initial_cursor
@@ -119,7 +76,12 @@ def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: st
     if cursor >= end:
         return None
     start = shift(cursor, -overlap_days) if overlap_days else cursor
-    rows = linked_table_rows(tables.assembly, tables.test_logs(), [plant], start, end)
+    if index_path is not None:
+        refresh_attempt_index(spark, tables.assembly, index_path, cursors)
+        tests = tagged_tests(tables.test_logs(), start, end)
+        rows = clean_by_type(link_with_index(spark, tests, index_path, [plant]))
+    else:
+        rows = linked_table_rows(tables.assembly, tables.test_logs(), [plant], start, end)
     rows = rows.withColumn("test_day", F.to_date(F.substring("testtime", 1, 10)))
     upsert_table(spark, linked_path, rows, ["id"], partition_by=["test_day"],
                  partitions=[(d,) for d in days_between(start, end)], unique_keys=True)
@@ -142,7 +104,8 @@ class Interrupted(RuntimeError):
 
 def run_schedule(spark: SparkSession, tables: Tables, plant: str, runs: list[str],
                  linked_path: str, cursors: CursorStore, initial_cursor: str,
-                 overlap_days: float = 0.0, stop_after_write_of: int | None = None) -> None:
+                 overlap_days: float = 0.0, stop_after_write_of: int | None = None,
+                 index_path: str | None = None) -> None:
     """Run the incremental link at each run time in order.
 
     With ``stop_after_write_of = k`` the k-th run (0-based) stops after its
@@ -159,7 +122,8 @@ def run_schedule(spark: SparkSession, tables: Tables, plant: str, runs: list[str
                 raise Interrupted(f"stopped after the write of run {runs[i]}")
         try:
             link_increment(spark, tables, plant, runs[i], linked_path, cursors,
-                           initial_cursor, overlap_days=overlap_days, after_write=hook)
+                           initial_cursor, overlap_days=overlap_days, after_write=hook,
+                           index_path=index_path)
         except Interrupted:
             continue  # restart: the same run again, from the stored cursor
         i += 1
@@ -167,9 +131,10 @@ def run_schedule(spark: SparkSession, tables: Tables, plant: str, runs: list[str
 
 # -- jobs over a data folder ---------------------------------------------------
 
-def _paths(spark: SparkSession, label: str, workspace: str | None) -> tuple[str, CursorStore]:
+def _paths(spark: SparkSession, label: str,
+           workspace: str | None) -> tuple[str, CursorStore, str]:
     ws = workspace or new_workspace(spark, label)
-    return f"{ws}/linked", CursorStore(spark, f"{ws}/cursors")
+    return f"{ws}/linked", CursorStore(spark, f"{ws}/cursors"), f"{ws}/attempt_index"
 
 
 def link_incremental_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -177,9 +142,9 @@ def link_incremental_job(spark: SparkSession, data_dir: str, plant: str = DEFAUL
                          runs: tuple[str, ...] = DEFAULT_RUNS,
                          workspace: str | None = None) -> DataFrame:
     """Runs of the incremental link; the linked table after the last run."""
-    linked, cursors = _paths(spark, "link-incr", workspace)
+    linked, cursors, index = _paths(spark, "link-incr", workspace)
     run_schedule(spark, Tables(spark, data_dir), plant, list(runs), linked, cursors,
-                 initial_cursor)
+                 initial_cursor, index_path=index)
     return read_linked(spark, linked)
 
 
@@ -188,9 +153,9 @@ def link_restart_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PL
                      runs: tuple[str, ...] = DEFAULT_RUNS, stopped_run: int = 1,
                      workspace: str | None = None) -> DataFrame:
     """The schedule with one run stopped between write and cursor, then restarted."""
-    linked, cursors = _paths(spark, "link-restart", workspace)
+    linked, cursors, index = _paths(spark, "link-restart", workspace)
     run_schedule(spark, Tables(spark, data_dir), plant, list(runs), linked, cursors,
-                 initial_cursor, stop_after_write_of=stopped_run)
+                 initial_cursor, stop_after_write_of=stopped_run, index_path=index)
     return read_linked(spark, linked)
 
 
@@ -201,11 +166,13 @@ def link_rewind_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLA
                     replay_at: str = "2024-04-25 06:00:00",
                     workspace: str | None = None) -> DataFrame:
     """The schedule, then an explicit rewind and one replaying run."""
-    linked, cursors = _paths(spark, "link-rewind", workspace)
+    linked, cursors, index = _paths(spark, "link-rewind", workspace)
     tables = Tables(spark, data_dir)
-    run_schedule(spark, tables, plant, list(runs), linked, cursors, initial_cursor)
+    run_schedule(spark, tables, plant, list(runs), linked, cursors, initial_cursor,
+                 index_path=index)
     cursors.rewind(plant, rewind_to)
-    link_increment(spark, tables, plant, replay_at, linked, cursors, initial_cursor)
+    link_increment(spark, tables, plant, replay_at, linked, cursors, initial_cursor,
+                   index_path=index)
     return read_linked(spark, linked)
 
 
@@ -214,9 +181,9 @@ def link_late_overlap_job(spark: SparkSession, data_dir: str, plant: str = DEFAU
                           runs: tuple[str, ...] = DEFAULT_RUNS, overlap_days: float = 1.0,
                           workspace: str | None = None) -> DataFrame:
     """The schedule with every run re-reading ``overlap_days`` before its cursor."""
-    linked, cursors = _paths(spark, "link-overlap", workspace)
+    linked, cursors, index = _paths(spark, "link-overlap", workspace)
     run_schedule(spark, Tables(spark, data_dir), plant, list(runs), linked, cursors,
-                 initial_cursor, overlap_days=overlap_days)
+                 initial_cursor, overlap_days=overlap_days, index_path=index)
     return read_linked(spark, linked)
 
 

@@ -1,7 +1,8 @@
 """The nightly schedule and the operational-database scans.
 
 Nightly: for each plant the incremental link brings the plant's linked
-table up to one day before the run; then each plant's defect report reads
+table up to one day before the run, reading latest attempts from the
+maintained latest-attempt index; then each plant's defect report reads
 that *stored* linked table and is upserted into the defects table; last,
 yesterday's reject rows are exported.  Each step is restartable on its own:
 the link by its cursor, the report by its keyed upsert, the export by
@@ -33,7 +34,7 @@ def nightly_run(spark: SparkSession, tables: Tables, as_of: str, workspace: str,
     cursors = CursorStore(spark, f"{workspace}/cursors")
     for plant in plants:
         link_increment(spark, tables, plant, as_of, f"{workspace}/linked/{plant}", cursors,
-                       initial_cursor)
+                       initial_cursor, index_path=f"{workspace}/attempt_index")
     lo, _ = production_lookback(as_of)
     lookups = prepare_lookups(tables.lookups())
     for plant in plants:

@@ -5,8 +5,10 @@ checkpoint under the shared checkpoint folder, so a stopped job resumes
 where it left off.  Each batch's writes are idempotent, which turns the
 at-least-once replay of an interrupted batch into exactly-once results:
 
-* link: linked rows of the batch go to ``changes/batch=<id>`` (overwritten
-  on replay), then are upserted by ``id`` into the linked table;
+* link: the latest-attempt index is refreshed from newly loaded assembly
+  rows, the batch's tests are linked against it, the linked rows go to
+  ``changes/batch=<id>`` (overwritten on replay) and are upserted by ``id``
+  into the linked table;
 * latest-test state: per-module state is kept in a table bucketed by a hash
   of the module id; a batch rewrites only the buckets it touches;
 * rejects: rows and quarantine go to ``batch=<id>`` folders (overwritten on
@@ -31,7 +33,9 @@ from ..operators.normalize import clean_by_type
 from ..operators.relational import union_tagged
 from ..plans.defects import latest_rows
 from ..plans.incremental import LINKED_SCHEMA, read_linked
-from ..plans.link import DEFAULT_PLANT, TEST_COLS, link
+from ..plans.attempt_index import link_with_index, refresh_attempt_index
+from ..plans.cursors import CursorStore
+from ..plans.link import DEFAULT_PLANT, TEST_COLS
 from ..plans.rejects import REJECT_COLS, reject_rows
 from ..plans.replicate import (EQUIPMENT_COLUMNS, FIRST_LOAD, STAMP, mirror_rows,
                                replicate_full_job)
@@ -66,12 +70,14 @@ def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
                     workspace: str) -> None:
     """Consume both test logs and keep the linked table at ``workspace`` current."""
     linked_path, changes = f"{workspace}/linked", f"{workspace}/changes"
+    index, cursors = f"{workspace}/attempt_index", CursorStore(spark, f"{workspace}/cursors")
     assembly = Tables(spark, folder).assembly
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read once: the link uses the tests and their module ids
+        refresh_attempt_index(spark, assembly, index, cursors)
+        batch.persist()
         try:
-            rows = clean_by_type(link(assembly, batch, [plant]))
+            rows = clean_by_type(link_with_index(spark, batch, index, [plant]))
             out = f"{changes}/batch={batch_id}"
             rows.write.mode("overwrite").parquet(out)
         finally:

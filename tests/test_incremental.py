@@ -95,3 +95,25 @@ def test_report_by_run_equals_single_runs(spark, small):
         single = defects.defect_report_job(spark, small, as_of=as_of)
         part = by_run.where(by_run["run"] == as_of).drop("run")
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_attempt_index_folded_in_batches_equals_whole_history(spark, small):
+    from pyspark.sql import functions as F
+
+    from modtrace.plans import attempt_index, link
+    ws = new_workspace(spark, "index")
+    cursors = inc.CursorStore(spark, f"{ws}/cursors")
+    assembly = Tables(spark, small).assembly
+    # arrival in three load-time slices of the real table
+    for cut in ("2024-04-01 00:00:00", "2024-05-10 00:00:00", None):
+        seen = assembly if cut is None else assembly.where(
+            F.col("parse_time") < F.expr(f"TIMESTAMP_NTZ '{cut}'"))
+        attempt_index.refresh_attempt_index(spark, seen, f"{ws}/index", cursors)
+    got = attempt_index.indexed_latest(spark, f"{ws}/index", link.PLANTS)
+    want = link.latest_assembly(assembly, link.PLANTS)
+    assert sorted(map(tuple, got.collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
+    # nothing new: the refresh is a no-op
+    before = cursors.history().count()
+    attempt_index.refresh_attempt_index(spark, assembly, f"{ws}/index", cursors)
+    assert cursors.history().count() == before
