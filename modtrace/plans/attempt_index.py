@@ -29,7 +29,7 @@ from ..functions.text import COB_RECODE, recode
 from ..operators.relational import latest_per_key
 from ..sinks.keyed import read_existing
 from .cursors import CursorStore
-from .link import ATTEMPT_ORDER
+from .link import ATTEMPT_ORDER, tested_modules
 from .sqlparts import ASSEMBLY_COLS, LINKED_COLS
 
 INDEX_BUCKETS = 64
@@ -70,7 +70,8 @@ def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path:
             .unionByName(fresh)
         fresh = latest_per_key(fresh.drop("bucket"), ["area", "sid"], order) \
             .withColumn("bucket", _bucket())
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.hint("rebalance", "bucket").write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic")
           .partitionBy("bucket").parquet(index_path))
     cursors.record(LOAD_CURSOR, upper, "advance", None, last_seq)
 
@@ -86,6 +87,13 @@ def indexed_latest(spark: SparkSession, index_path: str, plants: list[str],
 
 def link_with_index(spark: SparkSession, tests: DataFrame, index_path: str,
                     plants: list[str]) -> DataFrame:
-    """Tests joined to their modules' latest attempts read from the index."""
+    """Tests joined to their modules' latest attempts read from the index.
+
+    When the window's module ids are few, the index is first narrowed to
+    them by a broadcast semi join, so a run shuffles only its own modules.
+    """
     latest = indexed_latest(spark, index_path, plants)
+    modules = tested_modules(tests)
+    if modules is not None:
+        latest = latest.join(modules, latest["sid"] == modules["moduleid"], "left_semi")
     return tests.join(latest, tests["moduleid"] == latest["sid"], "inner").select(*LINKED_COLS)

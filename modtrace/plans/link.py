@@ -8,10 +8,10 @@ module has no assembly row at the plant drop out.
 Plan shape (one shuffle per input, no window):
 
 1. Valid tests in ``[start, end)`` from both logs, ids tagged ``FP_``/``MOD_``.
-2. The plant's assembly rows, narrowed by a left-semi join to modules that
-   have a test in the window.  Adaptive execution broadcasts the distinct
-   module ids when they are small (daily and incremental runs) and falls
-   back to a shuffle join otherwise.
+2. The plant's assembly rows, narrowed by a broadcast left-semi join to
+   modules that have a test in the window when those ids are few (daily
+   and incremental runs; checked by a bounded count), otherwise not
+   narrowed at all.
 3. The latest attempt per (plant, module) by grouped ``max(struct)``, which
    combines map-side; a module re-run at every plant all the time costs one
    row per map task, not one task for all its rows.
@@ -75,11 +75,29 @@ def latest_assembly(assembly: DataFrame, plants: list[str], recode_cob: bool = T
     return best.select(*ASSEMBLY_COLS)
 
 
+# Module-id sets up to this many rows are broadcast to narrow the assembly
+# scan; larger sets skip the narrowing (see ``tested_modules``).
+NARROW_MAX_MODULES = 1_000_000
+
+
+def tested_modules(tests: DataFrame, max_rows: int = NARROW_MAX_MODULES) -> DataFrame | None:
+    """The distinct tested module ids, broadcast, if there are at most ``max_rows``.
+
+    A broadcast left-semi join filters assembly rows inside the scan stage,
+    before any shuffle.  Beyond the bound the narrowing is skipped: a
+    shuffled semi join would move full assembly rows, which costs more than
+    ranking every module after map-side partial aggregation.
+    """
+    ids = tests.select("moduleid").where(F.col("moduleid").isNotNull()).distinct()
+    if ids.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(ids)
+    return None
+
+
 def link(assembly: DataFrame, tests: DataFrame, plants: list[str],
          recode_cob: bool = True, narrow: bool = True) -> DataFrame:
     """Attach to each tagged test its module's latest attempt at each plant."""
-    modules = tests.select("moduleid").where(F.col("moduleid").isNotNull()).distinct() \
-        if narrow else None
+    modules = tested_modules(tests) if narrow else None
     latest = latest_assembly(assembly, plants, recode_cob, modules)
     joined = tests.join(latest, tests["moduleid"] == latest["sid"], "inner")
     return joined.select(*LINKED_COLS)

@@ -176,7 +176,8 @@ def export_rejects_backfill_job(spark: SparkSession, data_dir: str,
     """Catch up on a span of days at once; one write partitioned by load day."""
     ws = workspace or new_workspace(spark, "rejects-backfill")
     rejects, bad = export_rejects_span(Tables(spark, data_dir).assembly, first_day, last_day)
-    rejects.write.mode("overwrite").partitionBy("load_day").parquet(f"{ws}/rejects")
+    rejects.hint("rebalance", "load_day").write.mode("overwrite") \
+        .partitionBy("load_day").parquet(f"{ws}/rejects")
     bad.write.mode("overwrite").parquet(f"{ws}/quarantine")
     return read_back(spark, f"{ws}/rejects", REJECT_COLS + ["load_day"])
 

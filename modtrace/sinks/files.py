@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows; a rerun appends them again (nothing is upserted)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -110,7 +110,9 @@ def _merge_partitions(target: DataFrame, updates: DataFrame, keys: list[str],
 
     The literal partition filter prunes the target scan; the dynamic
     partition overwrite replaces exactly the partitions the merge produced,
-    committing through Spark's own staging folder.
+    committing through Spark's own staging folder.  The ``rebalance`` hint
+    lets adaptive execution gather each partition value into few tasks (few
+    files per partition) while still splitting an oversized one.
     """
     cond = reduce(lambda a, b: a | b, [
         reduce(lambda x, y: x & y,
@@ -118,7 +120,8 @@ def _merge_partitions(target: DataFrame, updates: DataFrame, keys: list[str],
         for vals in touched])
     merged = merge_rows(target.where(cond), updates, keys, dedupe=False, newer_on=newer_on)
     merged = merged.select(*[c for c in merged.columns if c not in partition_by], *partition_by)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", *partition_by).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(path))
 
 
@@ -157,6 +160,8 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     target = read_existing(spark, path)
     if target is None:
         first = one_per_key(updates)
+        if partition_by:
+            first = first.hint("rebalance", *partition_by)
         writer = first.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

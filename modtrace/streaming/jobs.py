@@ -125,7 +125,8 @@ def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: s
             combined = cand
         new_state = latest_rows(combined.drop("bucket"), [plant]).drop("plant") \
             .withColumn("bucket", bucket)
-        (new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new_state.hint("rebalance", "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(state_path))
 
     _run(stream_folder(spark, changes, change_schema).writeStream.foreachBatch(merge_batch),
