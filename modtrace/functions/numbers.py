@@ -45,3 +45,17 @@ def is_malformed(c: Column | str, bits: int = 32) -> Column:
 def default_zero(c: Column | str, type_name: str = "int") -> Column:
     """Integer column with NULL replaced by 0, keeping the column's type."""
     return F.coalesce(_col(c), F.lit(0).cast(type_name))
+
+
+def parse_strict_or_fail(c: Column | str, bits: int = 32, label: str = "value") -> Column:
+    """Like ``parse_strict``, but a malformed value fails the job with an error.
+
+    For loads that must stop rather than quarantine; the check runs inside
+    the projection, so it costs no extra pass.
+    """
+    c = _col(c)
+    value = parse_strict(c, bits)
+    return F.when(value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"malformed {label}: "),
+                                         F.coalesce(c, F.lit("NULL"))))
+                  .cast(_TYPES[bits])).otherwise(value)

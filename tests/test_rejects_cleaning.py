@@ -78,3 +78,12 @@ def test_reject_unpivot_and_quarantine(spark):
     assert sorted(r["reason"] for r in bad.collect()) == [
         "uv_mtf_check2_fail_cnt", "uv_mtf_check2_fail_cnt"]
     assert obs.get == {"good_rows": 6, "bad_rows": 2}
+
+
+def test_strict_or_fail(spark):
+    from modtrace.functions import parse_strict_or_fail
+    ok = spark.createDataFrame([("+3",), ("null",)], "v string")
+    assert [r[0] for r in ok.select(parse_strict_or_fail("v")).collect()] == [3, 0]
+    bad = spark.createDataFrame([("1.0",)], "v string")
+    with pytest.raises(Exception, match="malformed"):
+        bad.select(parse_strict_or_fail("v", label="counter")).collect()
