@@ -114,6 +114,8 @@ def run_schedule(spark: SparkSession, tables: Tables, plant: str, runs: list[str
     """
     i = 0
     while i < len(runs):
+        # each run sees the tables as they are when it starts
+        tables = Tables(tables.spark, tables.folder)
         hook = None
         if stop_after_write_of == i:
             stop_after_write_of = None

@@ -71,10 +71,11 @@ def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
     """Consume both test logs and keep the linked table at ``workspace`` current."""
     linked_path, changes = f"{workspace}/linked", f"{workspace}/changes"
     index, cursors = f"{workspace}/attempt_index", CursorStore(spark, f"{workspace}/cursors")
-    assembly = Tables(spark, folder).assembly
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_attempt_index(spark, assembly, index, cursors)
+        # Resolve the assembly table per batch: a DataFrame keeps the file
+        # listing it was created with, and assembly files keep landing.
+        refresh_attempt_index(spark, Tables(spark, folder).assembly, index, cursors)
         batch.persist()
         try:
             rows = clean_by_type(link_with_index(spark, batch, index, [plant]))
