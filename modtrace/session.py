@@ -14,14 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
-# decisions, partition coalescing and skew-join splitting), zone-less time
-# handling and Arrow for the rare pandas step.
+# decisions, partition coalescing to the advisory size rather than to the
+# core count, and skew-join splitting), zone-less time handling and dynamic
+# partition overwrite for keyed tables.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
