@@ -15,9 +15,9 @@ at-least-once replay of an interrupted batch into exactly-once results:
   replay);
 * mirror: rows are upserted by key and never replace a newer stored row.
 
-``trigger(availableNow=True)`` processes what has arrived and stops, which
-suits scheduled runs; a continuously running deployment uses a processing
-time trigger with the same code.
+By default ``trigger(availableNow=True)`` processes what has arrived and
+stops, which suits scheduled runs; passing ``processing_time`` runs the same
+code continuously on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -50,10 +50,18 @@ STREAM_START = "2024-03-01 00:00:00"
 STATE_BUCKETS = 64
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = (query_builder.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _run(query_builder, checkpoint: str, processing_time: str | None = None) -> None:
+    """Start a query: drain what has arrived and stop, or run continuously.
+
+    With ``processing_time`` (say ``"1 minute"``) the query keeps running on
+    that trigger and this call blocks until it is stopped.
+    """
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if processing_time:
+        builder = builder.trigger(processingTime=processing_time)
+    else:
+        builder = builder.trigger(availableNow=True)
+    builder.start().awaitTermination()
 
 
 def tagged_test_stream(spark: SparkSession, folder: str, start: str) -> DataFrame:
@@ -67,7 +75,7 @@ def tagged_test_stream(spark: SparkSession, folder: str, start: str) -> DataFram
 
 
 def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
-                    workspace: str) -> None:
+                    workspace: str, processing_time: str | None = None) -> None:
     """Consume both test logs and keep the linked table at ``workspace`` current."""
     linked_path, changes = f"{workspace}/linked", f"{workspace}/changes"
     index, cursors = f"{workspace}/attempt_index", CursorStore(spark, f"{workspace}/cursors")
@@ -89,7 +97,7 @@ def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
                      ["id"], partition_by=["test_day"])
 
     _run(tagged_test_stream(spark, folder, start).writeStream.foreachBatch(link_batch),
-         f"{workspace}/checkpoints/link")
+         f"{workspace}/checkpoints/link", processing_time)
 
 
 def link_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -106,7 +114,8 @@ STATE_SCHEMA = T.StructType(
     + [T.StructField("bucket", T.IntegerType())])
 
 
-def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: str) -> None:
+def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: str,
+                     processing_time: str | None = None) -> None:
     """Per-module latest valid test rows, updated from a stream of linked rows."""
     state_path = f"{workspace}/latest_state"
     bucket = F.pmod(F.xxhash64("sid"), F.lit(STATE_BUCKETS)).cast("int")
@@ -131,7 +140,7 @@ def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: s
          .partitionBy("bucket").parquet(state_path))
 
     _run(stream_folder(spark, changes, change_schema).writeStream.foreachBatch(merge_batch),
-         f"{workspace}/checkpoints/latest")
+         f"{workspace}/checkpoints/latest", processing_time)
 
 
 def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -144,7 +153,8 @@ def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFA
     return spark.read.schema(STATE_SCHEMA).parquet(f"{ws}/latest_state").select(*LINKED_COLS)
 
 
-def run_reject_stream(spark: SparkSession, folder: str, workspace: str) -> None:
+def run_reject_stream(spark: SparkSession, folder: str, workspace: str,
+                      processing_time: str | None = None) -> None:
     """Labelled reject rows from assembly rows as they load."""
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
@@ -157,7 +167,7 @@ def run_reject_stream(spark: SparkSession, folder: str, workspace: str) -> None:
             batch.unpersist()
 
     _run(stream_table(spark, folder, "assembly_runs").writeStream.foreachBatch(export_batch),
-         f"{workspace}/checkpoints/rejects")
+         f"{workspace}/checkpoints/rejects", processing_time)
 
 
 REJECT_SCHEMA = T.StructType([
@@ -176,7 +186,8 @@ def reject_stream_job(spark: SparkSession, data_dir: str,
     return read_back(spark, f"{ws}/rejects", REJECT_COLS, REJECT_SCHEMA)
 
 
-def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace: str) -> None:
+def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace: str,
+                      processing_time: str | None = None) -> None:
     """Upsert each batch of changed equipment rows into the text mirror."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -186,7 +197,7 @@ def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace:
                      newer_on="updated_at")
 
     _run(stream_table(spark, folder, "equipment_delta").writeStream.foreachBatch(apply_batch),
-         f"{workspace}/checkpoints/mirror")
+         f"{workspace}/checkpoints/mirror", processing_time)
 
 
 def mirror_stream_job(spark: SparkSession, data_dir: str,

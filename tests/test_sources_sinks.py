@@ -92,3 +92,22 @@ def test_csv_strict_fails_on_malformed_rows(spark):
         .coalesce(1).write.text(f"{ws}/bad")
     with pytest.raises(Exception):
         read_csv_strict(spark, f"{ws}/bad").collect()
+
+
+def test_replication_settings_come_from_the_session(spark, small):
+    from modtrace.plans import replicate
+    spark.conf.set("spark.replicate.columns", "eq_id,eq_name")
+    try:
+        df = replicate.replicate_full_job(spark, small)
+    finally:
+        spark.conf.unset("spark.replicate.columns")
+    assert df.columns == ["eq_id", "eq_name", "from_mysql_time"]
+    assert df.count() == spark.read.parquet(f"{small}/equipment.parquet").count()
+
+
+def test_tables_as_sql_views(spark, small):
+    from modtrace.sources.tables import register_views
+    register_views(spark, small, ["work_orders", "workshops"])
+    n = spark.sql("SELECT count(*) FROM work_orders w LEFT JOIN workshops s "
+                  "ON s.workshop_code = w.sales_order").collect()[0][0]
+    assert n >= spark.read.parquet(f"{small}/work_orders.parquet").count()
