@@ -117,3 +117,12 @@ def test_attempt_index_folded_in_batches_equals_whole_history(spark, small):
     before = cursors.history().count()
     attempt_index.refresh_attempt_index(spark, assembly, f"{ws}/index", cursors)
     assert cursors.history().count() == before
+
+
+def test_nightly_run_stores_the_all_plant_report_keys(spark, small):
+    from modtrace.plans import defects, schedule
+    stored_rows = schedule.daily_quality_run_job(spark, small).collect()
+    report = defects.defect_report_all_sites_job(spark, small).collect()
+    key = lambda r: (r["sid"], r["area"], r["cob"])
+    assert {key(r) for r in stored_rows} == {key(r) for r in report}
+    assert len(stored_rows) == len({key(r) for r in stored_rows})

@@ -95,3 +95,20 @@ def test_replicate_work_orders_keys(spark, medium):
     rows = df.collect()
     assert len({r["wo_code"] for r in rows}) == len(rows)
     assert all(r["wo_code"] == r["wo_code"].strip() for r in rows)
+
+
+def test_replicate_work_orders_brute_force(spark, medium):
+    from modtrace.functions.text import NULL_TOKENS, TRIM_CHARS
+
+    def clean(v):
+        return "" if v is None or v in NULL_TOKENS else v.strip(TRIM_CHARS)
+
+    source = spark.read.parquet(f"{medium}/work_orders.parquet").collect()
+    options = {}
+    for r in source:
+        options.setdefault(clean(r["wo_code"]), set()).add(clean(r["sales_order"]))
+    got = {r["wo_code"]: r for r in replicate.replicate_work_orders_job(spark, medium).collect()}
+    assert set(got) == set(options)
+    for code, row in got.items():
+        assert row["sales_order"] in options[code]
+        assert row["from_mysql_time"] == replicate.FIRST_LOAD
