@@ -28,6 +28,7 @@ from ..functions.periods import previous_day, text_in
 from ..functions.text import COB_RECODE, recode
 from ..operators.normalize import clean_by_type
 from ..operators.relational import latest_per_key, union_tagged
+from ..session import new_workspace
 from ..sources.tables import Tables
 from .sqlparts import (ASSEMBLY_COLS, LINKED_COLS, TEST_TEXT_COLS,
                        latest_assembly_cte, linked_sql, tagged_tests_cte)
@@ -145,14 +146,18 @@ def link_daily_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLAN
 
 
 def link_all_sites_job(spark: SparkSession, data_dir: str, start: str = DEFAULT_WINDOW[0],
-                       end: str = DEFAULT_WINDOW[1]) -> DataFrame:
-    """All three plants linked in one pass (keyed by ``id`` and ``area``).
+                       end: str = DEFAULT_WINDOW[1], workspace: str | None = None) -> DataFrame:
+    """All three plants linked in one pass into one table partitioned by plant.
 
     Ranking by (plant, module) in a single aggregation reads the assembly
-    history once instead of once per plant.
+    history once instead of once per plant; the result is keyed by ``id``
+    and ``area`` (a golden-sample test links once per plant).
     """
     t = Tables(spark, data_dir)
-    return link_tests(t.assembly, t.test_logs(), PLANTS, start, end)
+    rows = link_tests(t.assembly, t.test_logs(), PLANTS, start, end)
+    target = f"{workspace or new_workspace(spark, 'link-all')}/linked"
+    rows.hint("rebalance", "area").write.mode("overwrite").partitionBy("area").parquet(target)
+    return spark.read.parquet(target).select(*LINKED_COLS)
 
 
 def recode_cob_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,16 @@ def counter_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
-def clean_counters_job(spark: SparkSession, data_dir: str, bits: int = 32) -> DataFrame:
-    """Rows whose counters are both well formed, counters read as integers."""
-    good, _ = split_counters(Tables(spark, data_dir).assembly, bits)
+def clean_counters_job(spark: SparkSession, data_dir: str, bits: int = 32,
+                       workspace: str | None = None) -> DataFrame:
+    """Rows whose counters are both well formed, counters read as integers.
+
+    Rows with a malformed counter are written to a quarantine table with
+    the reason, so nothing is silently lost.
+    """
+    good, bad = split_counters(Tables(spark, data_dir).assembly, bits)
+    ws = workspace or new_workspace(spark, "counters")
+    append_table(bad, f"{ws}/counter_quarantine")
     return good.select("sid", "parse_time",
                        *[F.col(c + "_value").alias(c) for c in COUNTERS])
 

@@ -40,6 +40,15 @@ DEFAULT_SETTINGS = {
     "condition": DEFAULT_CONDITION,
     "isAll": "1",
     "format": "parquet",
+    "target": "",
+    "url": "",
+    "user": "",
+    "password": "",
+    "driver": "",
+    "splitColumn": "",
+    "lowerBound": "",
+    "upperBound": "",
+    "numPartitions": "",
 }
 
 
@@ -58,15 +67,33 @@ def replicate(spark: SparkSession, spec: SourceSpec, key: str, as_of: str, targe
 
 def spec_from_settings(spark: SparkSession, data_dir: str | None,
                        overrides: dict[str, str] | None = None) -> tuple[SourceSpec, str]:
-    """The source and key configured in the session (``spark.replicate.*``)."""
+    """The source and key configured in the session (``spark.replicate.*``).
+
+    ``format=jdbc`` reads over a database connection (``url``, ``user``,
+    ``password``, ``driver``), in parallel when ``splitColumn`` and its
+    bounds are set; other formats read ``<data_dir>/<table>.parquet`` or the
+    catalog table.
+    """
     s = settings_from_conf(spark, SETTINGS_PREFIX, {**DEFAULT_SETTINGS, **(overrides or {})})
-    path = f"{data_dir.rstrip('/')}/{s['table']}.parquet" if data_dir else None
+    options = {k: s[k] for k in ("url", "user", "password", "driver") if s[k]}
+    path = None
+    if s["format"] != "jdbc" and data_dir:
+        path = f"{data_dir.rstrip('/')}/{s['table']}.parquet"
     spec = SourceSpec(table=s["table"], columns=s["columns"].split(","),
                       condition=s["condition"] or None, is_all=s["isAll"] == "1",
-                      format=s["format"], path=path)
+                      format=s["format"], path=path, options=options,
+                      split_column=s["splitColumn"] or None,
+                      lower_bound=int(s["lowerBound"]) if s["lowerBound"] else None,
+                      upper_bound=int(s["upperBound"]) if s["upperBound"] else None,
+                      num_partitions=int(s["numPartitions"]) if s["numPartitions"] else None)
     return spec, s["key"]
 
 
+def target_from_settings(spark: SparkSession, default: str) -> str:
+    """The mirror's location: ``spark.replicate.target`` when set."""
+    return spark.conf.get(f"{SETTINGS_PREFIX}target", None) or default
+
+
 # -- jobs over a data folder ---------------------------------------------------
 
 def replicate_full_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LOAD,
@@ -74,8 +101,9 @@ def replicate_full_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LO
     """Full copy of the configured equipment columns into an empty mirror."""
     ws = workspace or new_workspace(spark, "mirror")
     spec, key = spec_from_settings(spark, data_dir)
-    replicate(spark, spec, key, as_of, f"{ws}/mirror")
-    return read_back(spark, f"{ws}/mirror", [c.lower() for c in spec.columns] + [STAMP])
+    target = target_from_settings(spark, f"{ws}/mirror")
+    replicate(spark, spec, key, as_of, target)
+    return read_back(spark, target, [c.lower() for c in spec.columns] + [STAMP])
 
 
 def replicate_conditional_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LOAD,
@@ -84,8 +112,9 @@ def replicate_conditional_job(spark: SparkSession, data_dir: str, as_of: str = F
     """Copy only the rows meeting a source-side condition."""
     ws = workspace or new_workspace(spark, "mirror-cond")
     spec, key = spec_from_settings(spark, data_dir, {"condition": condition, "isAll": "0"})
-    replicate(spark, spec, key, as_of, f"{ws}/mirror")
-    return read_back(spark, f"{ws}/mirror", [c.lower() for c in spec.columns] + [STAMP])
+    target = target_from_settings(spark, f"{ws}/mirror")
+    replicate(spark, spec, key, as_of, target)
+    return read_back(spark, target, [c.lower() for c in spec.columns] + [STAMP])
 
 
 def replicate_delta_merge_job(spark: SparkSession, data_dir: str, first: str = FIRST_LOAD,

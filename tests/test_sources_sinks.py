@@ -111,3 +111,32 @@ def test_tables_as_sql_views(spark, small):
     n = spark.sql("SELECT count(*) FROM work_orders w LEFT JOIN workshops s "
                   "ON s.workshop_code = w.sales_order").collect()[0][0]
     assert n >= spark.read.parquet(f"{small}/work_orders.parquet").count()
+
+
+def test_jdbc_source_from_session_settings(spark):
+    from modtrace.plans import replicate
+    conf = {"format": "jdbc", "url": "jdbc:example://db/plant", "user": "reader",
+            "splitColumn": "eq_id", "lowerBound": "1", "upperBound": "90000",
+            "numPartitions": "16", "isAll": "0", "condition": "active = 1"}
+    for k, v in conf.items():
+        spark.conf.set(f"spark.replicate.{k}", v)
+    try:
+        spec, key = replicate.spec_from_settings(spark, None)
+    finally:
+        for k in conf:
+            spark.conf.unset(f"spark.replicate.{k}")
+    opts = jdbc_options(spec)
+    assert key == "eq_id" and spec.path is None
+    assert opts["url"] == "jdbc:example://db/plant" and opts["user"] == "reader"
+    assert opts["numPartitions"] == "16" and opts["partitionColumn"] == "eq_id"
+    assert opts["dbtable"].endswith("FROM equipment WHERE active = 1) src")
+
+
+def test_counter_readers_quarantine_malformed_rows(spark, small):
+    from modtrace.plans import rejects
+    ws = new_workspace(spark, "counter-quarantine")
+    good = rejects.clean_integers_job(spark, small, workspace=ws)
+    bad = spark.read.parquet(f"{ws}/counter_quarantine")
+    total = spark.read.parquet(f"{small}/assembly_runs.parquet").count()
+    assert good.count() + bad.count() == total
+    assert bad.where("reason IS NULL").count() == 0
