@@ -116,14 +116,16 @@ def clean_counters_job(spark: SparkSession, data_dir: str, bits: int = 32,
                        *[F.col(c + "_value").alias(c) for c in COUNTERS])
 
 
-def clean_integers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_integers_job(spark: SparkSession, data_dir: str,
+                       workspace: str | None = None) -> DataFrame:
     """Failure counters read strictly as 32-bit integers."""
-    return clean_counters_job(spark, data_dir, 32)
+    return clean_counters_job(spark, data_dir, 32, workspace)
 
 
-def clean_longs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_longs_job(spark: SparkSession, data_dir: str,
+                    workspace: str | None = None) -> DataFrame:
     """Failure counters read strictly as 64-bit integers."""
-    return clean_counters_job(spark, data_dir, 64)
+    return clean_counters_job(spark, data_dir, 64, workspace)
 
 
 def export_rejects(spark: SparkSession, assembly: DataFrame, as_of: str, target: str,
