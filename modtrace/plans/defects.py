@@ -23,13 +23,18 @@ latest test decides, a later pass hides an earlier failure.
 Scale notes:
 
 * The latest time per module is a grouped max (map-side combine), joined
-  back on (module, time); no window holds a module's whole history.
+  back on (module, time) over one shared exchange of the linked rows; no
+  window holds a module's whole history.
 * Rows at or before the window's lower bound can never be reported, and
   dropping them cannot change a qualifying module's latest time, so the
   report filters tests by the lower bound *before* linking.
 * The two fixed-size lookups (workshops, error codes) are broadcast behind
-  a row-count check; the others are joined by key and left to adaptive
-  execution, which broadcasts them only when they are measured small.
+  a row-count check; the others are joined by key and left to Spark's
+  size-checked broadcast decisions.  The module-serial join may meet a
+  module that owns a large share of all serials, so it is built from an
+  inner join plus an anti join, both of which can be split when skewed.
+* Many report runs (a month of daily runs) are computed in one pass by
+  tagging each test with the few runs whose window holds it.
 """
 
 from __future__ import annotations
