@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.normalize import fold_names, stamp, to_clean_text
 from ..session import new_workspace
 from ..sinks.files import read_back
-from ..sinks.keyed import upsert_table
+from ..sinks.keyed import read_keyed, upsert_table, write_keyed
 from ..sources.external import SourceSpec, read_source, settings_from_conf
 from ..sources.tables import Tables
 from .cleaning import equipment_text_sql
@@ -146,7 +146,7 @@ def replicate_work_orders_job(spark: SparkSession, data_dir: str, as_of: str = F
 def _equipment_target(spark: SparkSession, data_dir: str, ws: str, drop: list[str]) -> str:
     """Load the equipment table as the keyed target table of a merge."""
     target = f"{ws}/equipment"
-    Tables(spark, data_dir)("equipment").drop(*drop).write.mode("overwrite").parquet(target)
+    write_keyed(Tables(spark, data_dir)("equipment").drop(*drop), target, ["eq_id"])
     return target
 
 
@@ -156,7 +156,7 @@ def upsert_job(spark: SparkSession, data_dir: str, workspace: str | None = None)
     target = _equipment_target(spark, data_dir, ws, [])
     delta = Tables(spark, data_dir)("equipment_delta")
     upsert_table(spark, target, delta, ["eq_id"], order_by=["updated_at"])
-    return spark.read.parquet(target)
+    return read_keyed(spark, target)
 
 
 def upsert_partial_columns_job(spark: SparkSession, data_dir: str,
@@ -167,7 +167,7 @@ def upsert_partial_columns_job(spark: SparkSession, data_dir: str,
     delta = Tables(spark, data_dir)("equipment_delta").select(
         "eq_id", "eq_name", "active", "updated_at")
     upsert_table(spark, target, delta, ["eq_id"], order_by=["updated_at"])
-    return spark.read.parquet(target)
+    return read_keyed(spark, target)
 
 
 def upsert_add_columns_job(spark: SparkSession, data_dir: str,
@@ -177,7 +177,7 @@ def upsert_add_columns_job(spark: SparkSession, data_dir: str,
     target = _equipment_target(spark, data_dir, ws, ["tags", "location"])
     delta = Tables(spark, data_dir)("equipment_delta")
     upsert_table(spark, target, delta, ["eq_id"], order_by=["updated_at"])
-    return spark.read.parquet(target)
+    return read_keyed(spark, target)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

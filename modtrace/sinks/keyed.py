@@ -11,13 +11,12 @@ plus a rewrite:
    is NULL, columns the update does not carry keep the stored value, new
    columns are added at the end (the table widens), and target columns keep
    their types.
-3. ``upsert_table``: the rewrite.  For a table partitioned by a column that
-   never changes for a key (test day for linked tests, plant for defects),
-   only the partitions the updates touch are read, merged and replaced by a
-   dynamic partition overwrite -- one write of the touched data, committed
-   by Spark's own staging and rename.  An unpartitioned table is merged into
-   a staging copy under the shared checkpoint folder first and then
-   replaces the table.
+3. ``upsert_table``: the rewrite.  The table is partitioned by a column that
+   never changes for a key (test day for linked tests, plant for defects,
+   or else a hidden hash bucket of the key); only the partitions the
+   updates touch are read, merged and replaced by a dynamic partition
+   overwrite -- one write of the touched data, committed by Spark's own
+   staging and rename, so a failed write leaves the stored table as it was.
 
 Keys are unique on both sides after step 1, so the merge join cannot be
 skewed by a hot key.  The writer is single-writer per table.
@@ -28,7 +27,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -137,6 +136,22 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Keyed tables without a natural partition column are split into this many
+# hash buckets of the key, stored as a hidden partition column.
+KEY_BUCKETS = 64
+BUCKET_COL = "_key_bucket"
+
+
+def key_bucket(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """A keyed table as its users see it (without the hidden bucket column)."""
+    df = spark.read.parquet(path)
+    return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  order_by: list[str] | None = None,
                  partition_by: list[str] | None = None,
@@ -146,48 +161,49 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     """Insert or replace ``updates`` by ``keys`` in the Parquet table at ``path``.
 
     ``partition_by`` columns must be functions of the key (a key never moves
-    between partitions).  When the caller knows which partition values the
-    updates can touch (a link window spans known test days), it passes them
-    as ``partitions`` and the merge runs as a single job; otherwise the
-    updates are staged once and their partition values read from the copy.
+    between partitions).  Without them the table is partitioned by a hidden
+    hash bucket of the key, so every upsert is a dynamic partition
+    overwrite: stored files are replaced only when the write commits, and
+    only the buckets the updates touch are rewritten.  When the caller knows
+    which partition values the updates can touch (a link window spans known
+    test days), it passes them as ``partitions`` and the merge runs as a
+    single job; otherwise the updates are staged once in the shared
+    checkpoint folder and their partition values read from the copy.
     ``unique_keys`` skips the one-update-per-key step when the caller
     guarantees it (linked test ids are unique by construction).  Creates
     the table on first use.
     """
     def one_per_key(df: DataFrame) -> DataFrame:
-        return df if unique_keys else latest_update(df, keys, order_by)
+        out = df if unique_keys else latest_update(df, keys, order_by)
+        return out.withColumn(BUCKET_COL, key_bucket(keys)) if hidden else out
 
+    hidden = not partition_by
+    partition_by = partition_by or [BUCKET_COL]
     target = read_existing(spark, path)
     if target is None:
-        first = one_per_key(updates)
-        if partition_by:
-            first = first.hint("rebalance", *partition_by)
-        writer = first.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        first = one_per_key(updates).hint("rebalance", *partition_by)
+        first.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    if partition_by and partitions is not None:
+    if hidden and BUCKET_COL not in target.columns:
+        raise ValueError(f"{path} is not a keyed table written by upsert_table")
+    if partitions is not None and not hidden:
         if partitions:
             _merge_partitions(target, one_per_key(updates), keys,
                               partition_by, partitions, newer_on, path)
         return
     staged, stage_path = _stage(spark, one_per_key(updates), "updates")
-    try:
-        if partition_by:
-            # The touched partition values are bounded by the partition
-            # count (days, plants), not by the data, so they are collected
-            # and turned into a literal filter that prunes the scan.
-            touched = [tuple(r) for r in staged.select(*partition_by).distinct().collect()]
-            if touched:
-                _merge_partitions(target, staged, keys, partition_by, touched, newer_on, path)
-        else:
-            merged = merge_rows(target, staged, keys, dedupe=False, newer_on=newer_on)
-            result, merged_path = _stage(spark, merged, "merged")
-            try:
-                result.write.mode("overwrite").parquet(path)
-            finally:
-                remove_own_path(spark, merged_path)
-    finally:
-        remove_own_path(spark, stage_path)
-
+    # The touched partition values are bounded by the partition count
+    # (days, plants, buckets), not by the data, so they are collected and
+    # turned into a literal filter that prunes the target scan.
+    touched = [tuple(r) for r in staged.select(*partition_by).distinct().collect()]
+    if touched:
+        _merge_partitions(target, staged, keys, partition_by, touched, newer_on, path)
+    # Only a successful merge removes the staged updates; after a failure
+    # they stay in the checkpoint folder for inspection and reruns.
+    remove_own_path(spark, stage_path)
+
+
+def write_keyed(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Write a new keyed table (one row per key) in the layout upserts expect."""
+    (df.withColumn(BUCKET_COL, key_bucket(keys)).hint("rebalance", BUCKET_COL)
+       .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))

@@ -140,3 +140,23 @@ def test_counter_readers_quarantine_malformed_rows(spark, small):
     total = spark.read.parquet(f"{small}/assembly_runs.parquet").count()
     assert good.count() + bad.count() == total
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_failed_upsert_leaves_the_table_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from modtrace.sinks.keyed import read_keyed
+    ws = new_workspace(spark, "upsert-fail")
+    path = f"{ws}/t"
+    upsert_table(spark, path, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"),
+                 ["k"])
+    before = sorted(map(tuple, read_keyed(spark, path).collect()))
+    # made-up failure: evaluating one update row raises
+    bad = spark.createDataFrame([(2, "x"), (3, "y")], "k int, v string").withColumn(
+        "v", F.when(F.col("k") == 3, F.raise_error(F.lit("made-up failure")).cast("string"))
+               .otherwise(F.col("v")))
+    with pytest.raises(Exception, match="made-up failure"):
+        upsert_table(spark, path, bad, ["k"])
+    assert sorted(map(tuple, read_keyed(spark, path).collect())) == before
+    upsert_table(spark, path, spark.createDataFrame([(2, "x")], "k int, v string"), ["k"])
+    assert sorted(map(tuple, read_keyed(spark, path).collect())) == [(1, "a"), (2, "x")]
