@@ -136,9 +136,11 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-# Keyed tables without a natural partition column are split into this many
-# hash buckets of the key, stored as a hidden partition column.
-KEY_BUCKETS = 64
+# Keyed tables without a natural partition column (the text mirrors of
+# dimension-sized operational tables) are split into this many hash buckets
+# of the key, stored as a hidden partition column.  The count is part of
+# the table layout and must not change for an existing table.
+KEY_BUCKETS = 16
 BUCKET_COL = "_key_bucket"
 
 
