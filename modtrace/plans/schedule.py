@@ -41,7 +41,7 @@ def nightly_run(spark: SparkSession, tables: Tables, as_of: str, workspace: str,
         linked = read_linked(spark, f"{workspace}/linked/{plant}") \
             .where(F.col("testtime") > F.lit(lo))
         store_defects(spark, defect_rows(linked, lookups, [plant], as_of),
-                      f"{workspace}/defects")
+                      f"{workspace}/defects", [plant])
     export_rejects_for_day(spark, tables.assembly, as_of, f"{workspace}/rejects",
                            f"{workspace}/reject_quarantine")
 

@@ -24,9 +24,15 @@ from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, JoinReadyLookups,
 from .link import DEFAULT_PLANT
 
 
-def store_defects(spark: SparkSession, report: DataFrame, target: str) -> None:
-    """Conform report rows and upsert them into the defects table."""
-    upsert_table(spark, target, conform_defects(report), DEFECT_KEY, partition_by=["area"])
+def store_defects(spark: SparkSession, report: DataFrame, target: str,
+                  plants: list[str] | None = None) -> None:
+    """Conform report rows and upsert them into the defects table.
+
+    ``plants`` names the plant partitions the report can touch (its rows
+    carry their plant label), which lets the upsert run as a single job.
+    """
+    upsert_table(spark, target, conform_defects(report), DEFECT_KEY, partition_by=["area"],
+                 partitions=[(p,) for p in plants] if plants else None)
 
 
 def run_report(spark: SparkSession, tables: Tables, plant: str, as_of: str,
@@ -35,7 +41,7 @@ def run_report(spark: SparkSession, tables: Tables, plant: str, as_of: str,
     lo, _ = production_lookback(as_of)
     report = defect_rows(report_linked(tables, [plant], as_of, after=lo),
                          lookups or tables.lookups(), [plant], as_of)
-    store_defects(spark, report, target)
+    store_defects(spark, report, target, [plant])
 
 
 def daily_times(first_day: str, last_day: str, at: str = "12:00:00") -> list[str]:
@@ -73,7 +79,7 @@ def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_
     runs = runs or daily_times("2024-05-01", "2024-05-31")
     by_run = defect_rows_by_run(tables, plant, runs, prepare_lookups(tables.lookups()))
     last = latest_per_key(by_run, DEFECT_KEY, ["run"]).drop("run")
-    store_defects(spark, last, f"{ws}/defects")
+    store_defects(spark, last, f"{ws}/defects", [plant])
     return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
 
 
