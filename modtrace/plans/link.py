@@ -70,7 +70,11 @@ def latest_assembly(assembly: DataFrame, plants: list[str], recode_cob: bool = T
     rows = assembly.where(F.col("area").isin(*plants)).select(*ASSEMBLY_COLS)
     if modules is not None:
         rows = rows.join(modules, rows["sid"] == modules["moduleid"], "left_semi")
-    best = latest_per_key(rows, ["area", "sid"], [c for c in ATTEMPT_ORDER if c != "area"])
+    # With one plant the plant is constant after the filter: ranking by sid
+    # alone leaves the result partitioned by sid, which the join on module
+    # id reuses instead of shuffling the ranked attempts again.
+    keys = ["sid"] if len(plants) == 1 else ["area", "sid"]
+    best = latest_per_key(rows, keys, [c for c in ATTEMPT_ORDER if c not in keys])
     if recode_cob:
         best = best.withColumn("cob", recode("cob", COB_RECODE))
     return best.select(*ASSEMBLY_COLS)
