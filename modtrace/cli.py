@@ -21,7 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cleaning, defects, incremental, link, rejects, replicate, schedule, stored
+from .plans import (cleaning, defects, incremental, kpis, link, rejects, replicate, schedule,
+                    stored)
 from .session import build_session
 from .streaming import jobs as streaming
 
@@ -47,6 +48,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_stream": streaming.link_stream_job,
     "reject_stream": streaming.reject_stream_job,
     "mirror_stream": streaming.mirror_stream_job,
+    "defect_rate_by_line": kpis.defect_rate_by_line_job,
+    "rejects_by_machine": kpis.rejects_by_machine_job,
 }
 
 
