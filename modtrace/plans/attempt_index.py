@@ -45,19 +45,22 @@ def _load_time(text: str) -> F.Column:
 
 
 def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path: str,
-                          cursors: CursorStore) -> None:
+                          cursors: CursorStore,
+                          known: tuple[str | None, int] | None = None) -> int:
     """Fold assembly rows loaded since the last refresh into the index.
 
     Every plant's rows are folded (the load cursor is shared); readers pick
-    their plants.
+    their plants.  ``known`` is the (load cursor, last sequence number) when
+    the caller has just read the cursor history.  Returns the history's last
+    sequence number afterwards.
     """
-    last_load, last_seq = cursors.snapshot(LOAD_CURSOR)
+    last_load, last_seq = known if known is not None else cursors.snapshot(LOAD_CURSOR)
     rows = assembly.where(F.col("sid").isNotNull())
     if last_load is not None:
         rows = rows.where(F.col("parse_time") > _load_time(last_load))
     newest = rows.agg(F.max("parse_time")).collect()[0][0]
     if newest is None:
-        return
+        return last_seq
     upper = newest.strftime("%Y-%m-%d %H:%M:%S.%f")
     rows = rows.where(F.col("parse_time") <= _load_time(upper))
     order = [c for c in ATTEMPT_ORDER if c != "area"]
@@ -74,6 +77,7 @@ def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path:
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy("bucket").parquet(index_path))
     cursors.record(LOAD_CURSOR, upper, "advance", None, last_seq)
+    return last_seq + 1
 
 
 def indexed_latest(spark: SparkSession, index_path: str, plants: list[str],

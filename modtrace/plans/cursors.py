@@ -45,6 +45,16 @@ class CursorStore:
             F.max("seq").alias("seq")).collect()[0]
         return row["cursor"], row["seq"] or 0
 
+    def snapshot_all(self) -> tuple[dict[str, str], int]:
+        """Every name's latest cursor and the last sequence number, in one read.
+
+        The number of names (plants plus a few jobs) bounds what is collected.
+        """
+        rows = (self.history().groupBy("plant")
+                .agg(F.max_by("cursor", "seq").alias("cursor"), F.max("seq").alias("seq"))
+                .collect())
+        return {r["plant"]: r["cursor"] for r in rows}, max((r["seq"] for r in rows), default=0)
+
     def current(self, plant: str) -> str | None:
         """The plant's latest recorded cursor, or None before the first run."""
         return self.snapshot(plant)[0]

@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import shift
+from ..operators.normalize import clean_by_type
 from ..session import new_workspace, path_exists
-from .attempt_index import link_with_index, refresh_attempt_index
-from .cursors import CursorStore
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
-from ..operators.normalize import clean_by_type
+from .attempt_index import LOAD_CURSOR, link_with_index, refresh_attempt_index
+from .cursors import CursorStore
 from .link import DEFAULT_PLANT, linked_table_rows, tagged_tests
 from .sqlparts import LINKED_COLS, cleaned_linked_sql
 
@@ -70,14 +70,15 @@ def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: st
     between the upsert and the cursor update (a hook for monitoring; an
     exception there leaves the cursor where it was).
     """
-    stored, last_seq = cursors.snapshot(plant)
-    cursor = stored or initial_cursor
+    latest, last_seq = cursors.snapshot_all()
+    cursor = latest.get(plant) or initial_cursor
     end = shift(run_time, -lag_days)
     if cursor >= end:
         return None
     start = shift(cursor, -overlap_days) if overlap_days else cursor
     if index_path is not None:
-        refresh_attempt_index(spark, tables.assembly, index_path, cursors)
+        last_seq = refresh_attempt_index(spark, tables.assembly, index_path, cursors,
+                                         (latest.get(LOAD_CURSOR), last_seq))
         tests = tagged_tests(tables.test_logs(), start, end)
         rows = clean_by_type(link_with_index(spark, tests, index_path, [plant]))
     else:
