@@ -48,16 +48,21 @@ def _orderable(dtype: T.DataType) -> bool:
 
 def latest_update(updates: DataFrame, keys: list[str],
                   order_by: list[str] | None = None) -> DataFrame:
-    """One row per key: greatest ``order_by``, ties broken by content."""
-    if all(_orderable(f.dataType) for f in updates.schema.fields):
+    """One row per key: greatest ``order_by``, ties broken by content.
+
+    Columns that Spark cannot compare (maps, or anything holding one) ride
+    through the ranking as JSON text and are parsed back afterwards, so the
+    selection stays a grouped aggregation (no window, no hot-key task).
+    """
+    opaque = [f for f in updates.schema.fields
+              if f.name not in keys and not _orderable(f.dataType)]
+    if not opaque:
         return latest_per_key(updates, keys, order_by or [], keep_null_keys=True)
-    # Map columns cannot be compared; rank them out of the tie-break.
-    from pyspark.sql import Window
-    comparable = [c for c in updates.columns
-                  if c not in keys and _orderable(updates.schema[c].dataType)]
-    ranked = (order_by or []) + [c for c in comparable if c not in (order_by or [])]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in ranked])
-    return updates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    as_text = updates.select(*[F.to_json(F.col(c)).alias(c) if c in {f.name for f in opaque}
+                               else F.col(c) for c in updates.columns])
+    best = latest_per_key(as_text, keys, order_by or [], keep_null_keys=True)
+    return best.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name)
+                         if f in opaque else F.col(f.name) for f in updates.schema.fields])
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str],

@@ -160,3 +160,13 @@ def test_failed_upsert_leaves_the_table_unchanged(spark):
     assert sorted(map(tuple, read_keyed(spark, path).collect())) == before
     upsert_table(spark, path, spark.createDataFrame([(2, "x")], "k int, v string"), ["k"])
     assert sorted(map(tuple, read_keyed(spark, path).collect())) == [(1, "a"), (2, "x")]
+
+
+def test_latest_update_with_map_columns(spark):
+    from modtrace.sinks.keyed import latest_update
+    rows = [("HOT", 1, {"a": 1.5}), ("HOT", 3, {"b": 2.25}), ("HOT", 2, None),
+            ("k", 1, {"z": -1.0}), ("k", 1, {"z": -1.0})]
+    df = spark.createDataFrame(rows, "k string, t int, m map<string,double>")
+    got = sorted((r["k"], r["t"], r["m"]) for r in latest_update(df, ["k"], ["t"]).collect())
+    assert got == [("HOT", 3, {"b": 2.25}), ("k", 1, {"z": -1.0})]
+    assert dict(latest_update(df, ["k"], ["t"]).dtypes)["m"] == "map<string,double>"
