@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 #: Retained values per class, those that show whether others retain them too, and those
 #: with an inverted list.  A link escapes all lists with a chance of 0.15 ** 8 at most.
-SKETCH_VALUES = 128
+SKETCH_VALUES = 256
 SAMPLE_VALUES = 32
 LISTED_VALUES = 8
 #: Share of the sample that others must retain.  A linked class falls short of it once in a
