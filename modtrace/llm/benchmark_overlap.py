@@ -9,13 +9,14 @@ sums that give the hash of every run of a length at once.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ COVERAGE_PERCENT = 60
 #: in parts of this size, each over all documents.
 PART_CHARACTERS = 20_000_000
 
-_find_words = regex.compile(r"\w+").findall
+_find_words = re.compile(r"\w+").findall
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,18 +61,20 @@ def _matches(text: np.ndarray, item: np.ndarray, length: int) -> list[tuple[int,
     """Places where a run of ``length`` words is the same and not marked (0) anywhere."""
     if length > min(len(text), len(item)):
         return []
-    found = []
-    item_runs = run_hashes(item, length)
-    text_runs = run_hashes(text, length)
+    item_at, text_at = _unmarked(item, length), _unmarked(text, length)
+    item_runs, text_runs = run_hashes(item, length), run_hashes(text, length)
     places = defaultdict(list)
-    for i, h in enumerate(item_runs.tolist()):
-        places[h].append(i)
-    for t in np.flatnonzero(np.isin(text_runs, item_runs)).tolist():
-        for i in places[int(text_runs[t])]:
-            run = text[t:t + length]
-            if run.all() and np.array_equal(run, item[i:i + length]):
-                found.append((t, i))
-    return found
+    for i in item_at.tolist():
+        places[int(item_runs[i])].append(i)
+    shared = text_at[np.isin(text_runs[text_at], item_runs[item_at])]
+    return [(t, i) for t in shared.tolist() for i in places[int(text_runs[t])]
+            if np.array_equal(text[t:t + length], item[i:i + length])]
+
+
+def _unmarked(ids: np.ndarray, length: int) -> np.ndarray:
+    """Where runs of ``length`` words without a mark begin."""
+    marks = np.concatenate([[0], np.cumsum(ids == 0)])
+    return np.flatnonzero(marks[length:] == marks[:-length])
 
 
 def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -119,7 +122,7 @@ class BenchmarkIndex:
     def leaks(self, text: str | None, percent: int) -> list[tuple[int, int, int, int]]:
         """``(item, covered words, words of the item, tiles)`` of the items in a text."""
         words = normal_words(text)
-        ids = np.fromiter((self.vocabulary.get(w, 0) for w in words), np.uint64, len(words))
+        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
         if len(ids) < SEED_WORDS or not len(self.seeds):
             return []
         runs = run_hashes(ids, SEED_WORDS)
