@@ -6,7 +6,6 @@ it stays inside whole-stage code generation and adds no shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -124,7 +123,3 @@ def split_valid(df: DataFrame, bad: Column,
     good = flagged.where(~F.col("_bad")).drop("_bad")
     bad_rows = flagged.where(F.col("_bad")).drop("_bad")
     return good, bad_rows
-
-
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)

@@ -1,23 +1,20 @@
 """A maintained index of the latest assembly attempt per (plant, module).
 
-The link needs each module's latest attempt over the *whole* assembly
-history.  Recomputing that on every incremental or streaming run scans a
-history that only grows.  The index keeps one row per (plant, module) and
-is refreshed from the assembly rows loaded since its previous refresh
-(``parse_time`` is the load time, so new rows have later load times):
-
-1. new rows: ``last_load < parse_time <= now_max`` (a pushed-down
-   timestamp range), ranked per (plant, module) by grouped ``max(struct)``;
-2. merged with the stored rows of the same hash buckets and ranked again
-   (the ranking is a total order, so folding batches gives the same row as
-   ranking the whole history at once);
-3. written back by dynamic partition overwrite of the touched buckets;
-4. the new load cursor is appended to the cursor history only after the
-   write.
-
-A link run then reads the index (one row per module) instead of the
-history.  The index stores attempts as recorded (no line-code recode);
-recoding happens when the link reads it.
+The link needs each module's latest attempt over the *whole* assembly history.
+Recomputing that on every incremental or streaming run scans a history that only grows.
+The index is an append-only table of attempts instead:
+
+1. the assembly files that no refresh has read yet are found by name and change time,
+   so rows count as soon as they are visible, whatever load time they carry;
+2. their latest attempts per (plant, module) are appended, and stored files stay as
+   they are;
+3. the files are noted as read only after that.  A refresh that stops in between is
+   repeated by the next one, which is harmless, as ranking an attempt twice changes
+   nothing;
+4. readers rank the stored attempts of a module once more.
+
+A link run so reads a few rows per module instead of the history.  The index stores
+attempts as recorded; the line code is recoded when the link reads it.
 """
 
 from __future__ import annotations
@@ -27,63 +24,57 @@ from pyspark.sql import functions as F
 
 from ..functions.text import COB_RECODE, recode
 from ..operators.relational import latest_per_key
-from ..sinks.keyed import read_existing
-from .cursors import CursorStore
+from ..session import path_exists
+from ..sinks.files import record_schema, stored_schema
 from .link import ATTEMPT_ORDER, tested_modules
 from .sqlparts import ASSEMBLY_COLS, LINKED_COLS
 
-INDEX_BUCKETS = 64
-LOAD_CURSOR = "assembly load"
+FILE_SCHEMA = "file string, modified string"
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("sid"), F.lit(INDEX_BUCKETS)).cast("int")
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*ASSEMBLY_COLS), ["area", "sid"],
+                          [c for c in ATTEMPT_ORDER if c not in ("area", "sid")])
 
 
-def _load_time(text: str) -> F.Column:
-    return F.expr(f"TIMESTAMP_NTZ '{text}'")
+def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path: str) -> int:
+    """Add the attempts of assembly files not read before; returns how many files these are.
 
-
-def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path: str,
-                          cursors: CursorStore,
-                          known: tuple[str | None, int] | None = None) -> int:
-    """Fold assembly rows loaded since the last refresh into the index.
-
-    Every plant's rows are folded (the load cursor is shared); readers pick
-    their plants.  ``known`` is the (load cursor, last sequence number) when
-    the caller has just read the cursor history.  Returns the history's last
-    sequence number afterwards.
+    ``assembly`` must come straight from a file table.  Every plant's rows are added;
+    readers pick their plants.
     """
-    last_load, last_seq = known if known is not None else cursors.snapshot(LOAD_CURSOR)
-    rows = assembly.where(F.col("sid").isNotNull())
-    if last_load is not None:
-        rows = rows.where(F.col("parse_time") > _load_time(last_load))
-    newest = rows.agg(F.max("parse_time")).collect()[0][0]
-    if newest is None:
-        return last_seq
-    upper = newest.strftime("%Y-%m-%d %H:%M:%S.%f")
-    rows = rows.where(F.col("parse_time") <= _load_time(upper))
-    order = [c for c in ATTEMPT_ORDER if c != "area"]
-    fresh = latest_per_key(rows.select(*ASSEMBLY_COLS), ["area", "sid"], order) \
-        .withColumn("bucket", _bucket())
-    stored = read_existing(spark, index_path)
-    if stored is not None:
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        fresh = stored.where(F.col("bucket").isin(touched)).select(*fresh.columns) \
-            .unionByName(fresh)
-        fresh = latest_per_key(fresh.drop("bucket"), ["area", "sid"], order) \
-            .withColumn("bucket", _bucket())
-    (fresh.hint("rebalance", "bucket").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("bucket").parquet(index_path))
-    cursors.record(LOAD_CURSOR, upper, "advance", None, last_seq)
-    return last_seq + 1
+    attempts, read = f"{index_path}/attempts", f"{index_path}/files"
+    files = assembly.select(F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.file_modification_time").cast("string").alias("modified"))
+    fresh = files.distinct()
+    first = not path_exists(spark, read)
+    if not first:
+        fresh = fresh.join(spark.read.schema(FILE_SCHEMA).parquet(read), ["file", "modified"], "left_anti")
+    # One row per file, not per record, reaches the driver.
+    found = [tuple(r) for r in fresh.collect()]
+    if not found and not first:
+        return 0
+    rows = assembly if first else assembly.where(F.col("_metadata.file_path").isin([f for f, _ in found]))
+    latest = _latest(rows.where(F.col("sid").isNotNull()))
+    if stored_schema(spark, attempts) is None:
+        record_schema(spark, attempts, latest.schema)
+    latest.write.mode("append").parquet(attempts)
+    spark.createDataFrame(found, FILE_SCHEMA).coalesce(1).write.mode("append").parquet(read)
+    return len(found)
 
 
 def indexed_latest(spark: SparkSession, index_path: str, plants: list[str],
-                   recode_cob: bool = True) -> DataFrame:
-    """Latest attempts of ``plants`` from the index, line code recoded."""
-    best = spark.read.parquet(index_path).where(F.col("area").isin(*plants))
+                   recode_cob: bool = True, modules: DataFrame | None = None) -> DataFrame:
+    """Latest attempts of ``plants`` from the index, line code recoded.
+
+    ``modules`` (one column, ``moduleid``) optionally restricts the ranking.
+    """
+    attempts = f"{index_path}/attempts"
+    rows = (spark.read.schema(stored_schema(spark, attempts)).parquet(attempts)
+            .where(F.col("area").isin(*plants)))
+    if modules is not None:
+        rows = rows.join(modules, rows["sid"] == modules["moduleid"], "left_semi")
+    best = _latest(rows)
     if recode_cob:
         best = best.withColumn("cob", recode("cob", COB_RECODE))
     return best.select(*ASSEMBLY_COLS)
@@ -96,8 +87,5 @@ def link_with_index(spark: SparkSession, tests: DataFrame, index_path: str,
     When the window's module ids are few, the index is first narrowed to
     them by a broadcast semi join, so a run shuffles only its own modules.
     """
-    latest = indexed_latest(spark, index_path, plants)
-    modules = tested_modules(tests)
-    if modules is not None:
-        latest = latest.join(modules, latest["sid"] == modules["moduleid"], "left_semi")
+    latest = indexed_latest(spark, index_path, plants, modules=tested_modules(tests))
     return tests.join(latest, tests["moduleid"] == latest["sid"], "inner").select(*LINKED_COLS)

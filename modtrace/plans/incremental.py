@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,7 @@ from ..operators.normalize import clean_by_type
 from ..session import new_workspace, path_exists
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
-from .attempt_index import LOAD_CURSOR, link_with_index, refresh_attempt_index
+from .attempt_index import link_with_index, refresh_attempt_index
 from .cursors import CursorStore
 from .link import DEFAULT_PLANT, linked_table_rows, tagged_tests
 from .sqlparts import LINKED_COLS, cleaned_linked_sql
@@ -50,11 +50,24 @@ DEFAULT_RUNS = ("2024-04-08 06:00:00", "2024-04-15 06:00:00", "2024-04-15 06:00:
                 "2024-04-22 06:00:00")
 
 
-def read_linked(spark: SparkSession, path: str) -> DataFrame:
-    """The stored linked table (22 columns), empty before the first write."""
+def test_day(column: str) -> Column:
+    """The day partition of a test time; NULL for text that is no date."""
+    return F.try_to_date(F.substring(column, 1, 10), "yyyy-MM-dd")
+
+
+def read_linked(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
+    """The stored linked table (22 columns), empty before the first write.
+
+    With ``since`` only the day partitions from that time on are read, and the one of tests
+    without a valid day.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], LINKED_SCHEMA).select(*LINKED_COLS)
-    return spark.read.schema(LINKED_SCHEMA).parquet(path).select(*LINKED_COLS)
+    rows = spark.read.schema(LINKED_SCHEMA).parquet(path)
+    if since is not None:
+        first = datetime.strptime(since[:10], "%Y-%m-%d").date()
+        rows = rows.where((F.col("test_day") >= F.lit(first)) | F.col("test_day").isNull())
+    return rows.select(*LINKED_COLS)
 
 
 def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: str,
@@ -77,15 +90,14 @@ def link_increment(spark: SparkSession, tables: Tables, plant: str, run_time: st
         return None
     start = shift(cursor, -overlap_days) if overlap_days else cursor
     if index_path is not None:
-        last_seq = refresh_attempt_index(spark, tables.assembly, index_path, cursors,
-                                         (latest.get(LOAD_CURSOR), last_seq))
+        refresh_attempt_index(spark, tables.assembly, index_path)
         tests = tagged_tests(tables.test_logs(), start, end)
         rows = clean_by_type(link_with_index(spark, tests, index_path, [plant]))
     else:
         rows = linked_table_rows(tables.assembly, tables.test_logs(), [plant], start, end)
-    rows = rows.withColumn("test_day", F.to_date(F.substring("testtime", 1, 10)))
+    rows = rows.withColumn("test_day", test_day("testtime"))
     upsert_table(spark, linked_path, rows, ["id"], partition_by=["test_day"],
-                 partitions=[(d,) for d in days_between(start, end)], unique_keys=True)
+                 partitions=[(None,), *((d,) for d in days_between(start, end))], unique_keys=True)
     if after_write is not None:
         after_write()
     cursors.record(plant, end, "advance", run_time, last_seq)

@@ -5,7 +5,7 @@ attached to the *latest* assembly attempt of its module at a plant.  The
 latest attempt wins even when it started after the test; tests whose
 module has no assembly row at the plant drop out.
 
-Plan shape (one shuffle per input, no window):
+Plan shape (no window):
 
 1. Valid tests in ``[start, end)`` from both logs, ids tagged ``FP_``/``MOD_``.
 2. The plant's assembly rows, narrowed by a broadcast left-semi join to
@@ -15,8 +15,9 @@ Plan shape (one shuffle per input, no window):
 3. The latest attempt per (plant, module) by grouped ``max(struct)``, which
    combines map-side; a module re-run at every plant all the time costs one
    row per map task, not one task for all its rows.
-4. Inner join of tests to latest attempts on the exact module id; adaptive
-   skew handling splits a hot module's tests across tasks.
+4. Inner join of tests to latest attempts on the exact module id.  Both sides
+   are shuffled for it, so adaptive execution can split a hot module's tests
+   across tasks.
 """
 
 from __future__ import annotations
@@ -70,11 +71,10 @@ def latest_assembly(assembly: DataFrame, plants: list[str], recode_cob: bool = T
     rows = assembly.where(F.col("area").isin(*plants)).select(*ASSEMBLY_COLS)
     if modules is not None:
         rows = rows.join(modules, rows["sid"] == modules["moduleid"], "left_semi")
-    # With one plant the plant is constant after the filter: ranking by sid
-    # alone leaves the result partitioned by sid, which the join on module
-    # id reuses instead of shuffling the ranked attempts again.
-    keys = ["sid"] if len(plants) == 1 else ["area", "sid"]
-    best = latest_per_key(rows, keys, [c for c in ATTEMPT_ORDER if c not in keys])
+    # Ranked by plant and module also for one plant: the join on the module then shuffles
+    # the ranked attempts (one row each) anew, and only a join whose both sides come
+    # straight from a shuffle can have its hot module split.
+    best = latest_per_key(rows, ["area", "sid"], [c for c in ATTEMPT_ORDER if c not in ("area", "sid")])
     if recode_cob:
         best = best.withColumn("cob", recode("cob", COB_RECODE))
     return best.select(*ASSEMBLY_COLS)
@@ -161,7 +161,7 @@ def link_all_sites_job(spark: SparkSession, data_dir: str, start: str = DEFAULT_
     rows = link_tests(t.assembly, t.test_logs(), PLANTS, start, end)
     target = f"{workspace or new_workspace(spark, 'link-all')}/linked"
     rows.hint("rebalance", "area").write.mode("overwrite").partitionBy("area").parquet(target)
-    return spark.read.parquet(target).select(*LINKED_COLS)
+    return spark.read.schema(rows.schema).parquet(target).select(*LINKED_COLS)
 
 
 def recode_cob_job(spark: SparkSession, data_dir: str) -> DataFrame:

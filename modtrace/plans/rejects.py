@@ -91,14 +91,14 @@ def counters_to_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters_to_labels(Tables(spark, data_dir).assembly, ["sid", "main_aa_start"])
 
 
-def counter_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_quarantine_job(spark: SparkSession, data_dir: str,
+                           counts: Observation | None = None) -> DataFrame:
     """Assembly rows with a malformed counter, with the reason.
 
-    The good and bad row counts are collected by an ``Observation`` named
-    ``counter_split`` as the result is computed.
+    Pass an ``Observation`` to learn how many rows were good and bad: its ``get`` holds
+    both counts once the result has been computed.
     """
-    _, bad = split_counters(Tables(spark, data_dir).assembly,
-                            observation=Observation("counter_split"))
+    _, bad = split_counters(Tables(spark, data_dir).assembly, observation=counts)
     return bad
 
 
@@ -188,7 +188,7 @@ def export_rejects_backfill_job(spark: SparkSession, data_dir: str,
     rejects.hint("rebalance", "load_day").write.mode("overwrite") \
         .partitionBy("load_day").parquet(f"{ws}/rejects")
     bad.write.mode("overwrite").parquet(f"{ws}/quarantine")
-    return read_back(spark, f"{ws}/rejects", REJECT_COLS + ["load_day"])
+    return read_back(spark, f"{ws}/rejects", REJECT_COLS + ["load_day"], rejects.schema)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.normalize import fold_names, stamp, to_clean_text
 from ..session import new_workspace
-from ..sinks.files import read_back
 from ..sinks.keyed import read_keyed, upsert_table, write_keyed
 from ..sources.external import SourceSpec, read_source, settings_from_conf
 from ..sources.tables import Tables
@@ -103,7 +102,7 @@ def replicate_full_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LO
     spec, key = spec_from_settings(spark, data_dir)
     target = target_from_settings(spark, f"{ws}/mirror")
     replicate(spark, spec, key, as_of, target)
-    return read_back(spark, target, [c.lower() for c in spec.columns] + [STAMP])
+    return read_keyed(spark, target).select(*[c.lower() for c in spec.columns] + [STAMP])
 
 
 def replicate_conditional_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LOAD,
@@ -114,7 +113,7 @@ def replicate_conditional_job(spark: SparkSession, data_dir: str, as_of: str = F
     spec, key = spec_from_settings(spark, data_dir, {"condition": condition, "isAll": "0"})
     target = target_from_settings(spark, f"{ws}/mirror")
     replicate(spark, spec, key, as_of, target)
-    return read_back(spark, target, [c.lower() for c in spec.columns] + [STAMP])
+    return read_keyed(spark, target).select(*[c.lower() for c in spec.columns] + [STAMP])
 
 
 def replicate_delta_merge_job(spark: SparkSession, data_dir: str, first: str = FIRST_LOAD,
@@ -130,7 +129,7 @@ def replicate_delta_merge_job(spark: SparkSession, data_dir: str, first: str = F
     replicate(spark, spec, key, first, f"{ws}/mirror")
     delta, _ = spec_from_settings(spark, data_dir, {"table": "equipment_delta"})
     replicate(spark, delta, key, second, f"{ws}/mirror", order_by=["updated_at"])
-    return read_back(spark, f"{ws}/mirror", [c.lower() for c in spec.columns] + [STAMP])
+    return read_keyed(spark, f"{ws}/mirror").select(*[c.lower() for c in spec.columns] + [STAMP])
 
 
 def replicate_work_orders_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LOAD,
@@ -140,7 +139,7 @@ def replicate_work_orders_job(spark: SparkSession, data_dir: str, as_of: str = F
     spec = SourceSpec(table="work_orders", columns=["wo_code", "sales_order"],
                       path=f"{data_dir.rstrip('/')}/work_orders.parquet")
     replicate(spark, spec, "wo_code", as_of, f"{ws}/mirror")
-    return read_back(spark, f"{ws}/mirror", ["wo_code", "sales_order", STAMP])
+    return read_keyed(spark, f"{ws}/mirror").select("wo_code", "sales_order", STAMP)
 
 
 def _equipment_target(spark: SparkSession, data_dir: str, ws: str, drop: list[str]) -> str:

@@ -38,7 +38,7 @@ def nightly_run(spark: SparkSession, tables: Tables, as_of: str, workspace: str,
     lo, _ = production_lookback(as_of)
     lookups = prepare_lookups(tables.lookups())
     for plant in plants:
-        linked = read_linked(spark, f"{workspace}/linked/{plant}") \
+        linked = read_linked(spark, f"{workspace}/linked/{plant}", since=lo) \
             .where(F.col("testtime") > F.lit(lo))
         store_defects(spark, defect_rows(linked, lookups, [plant], as_of),
                       f"{workspace}/defects", [plant])

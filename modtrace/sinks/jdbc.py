@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .keyed import latest_update
+
 
 def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -61,9 +63,12 @@ def execute_statement(spark: SparkSession, url: str, properties: dict[str, str],
 def upsert_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, keys: list[str],
                 properties: dict[str, str], staging: str | None = None,
                 batch_size: int = 1000) -> None:
-    """Upsert ``df`` into ``table`` by ``keys`` through a staging table and ``MERGE``."""
+    """Upsert ``df`` into ``table`` by ``keys`` through a staging table and ``MERGE``.
+
+    A ``MERGE`` fails on repeated keys, so one row per key is staged.
+    """
     staging = staging or f"{table}_staging"
-    (df.write.mode("overwrite").option("batchsize", str(batch_size))
+    (latest_update(df, keys).select(df.columns).write.mode("overwrite").option("batchsize", str(batch_size))
        .option("truncate", "true").jdbc(url, staging, properties=properties))
     execute_statement(spark, url, properties,
                       merge_statement(table, staging, keys, df.columns))

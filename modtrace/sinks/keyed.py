@@ -34,6 +34,7 @@ from pyspark.errors import AnalysisException
 
 from ..operators.relational import latest_per_key
 from ..session import checkpoint_root, path_exists, remove_own_path
+from .files import record_schema, stored_schema
 
 
 def _orderable(dtype: T.DataType) -> bool:
@@ -118,19 +119,26 @@ def _merge_partitions(target: DataFrame, updates: DataFrame, keys: list[str],
     lets adaptive execution gather each partition value into few tasks (few
     files per partition) while still splitting an oversized one.
     """
-    cond = reduce(lambda a, b: a | b, [
-        reduce(lambda x, y: x & y,
-               [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, vals)])
-        for vals in touched])
+    cond = F.lit(True)
+    for c, values in zip(partition_by, map(set, zip(*touched))):
+        # With several partition columns this can read partitions beyond the touched
+        # ones; they are written back as they were.
+        known = F.col(c).isin(list(values - {None}))
+        cond = cond & (known | F.col(c).isNull() if None in values else known)
     merged = merge_rows(target.where(cond), updates, keys, dedupe=False, newer_on=newer_on)
     merged = merged.select(*[c for c in merged.columns if c not in partition_by], *partition_by)
+    if set(merged.columns) - set(target.columns):
+        record_schema(target.sparkSession, path, merged.schema)
     (merged.hint("rebalance", *partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(path))
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None if it was never written or holds no files."""
+    """The stored table with all its columns, or None if it was never written."""
+    schema = stored_schema(spark, path)
+    if schema is not None and path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     if not path_exists(spark, path):
         return None
     try:
@@ -155,8 +163,9 @@ def key_bucket(keys: list[str]) -> Column:
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A keyed table as its users see it (without the hidden bucket column)."""
-    df = spark.read.parquet(path)
-    return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
+    schema = stored_schema(spark, path)
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    return df.drop(BUCKET_COL)
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -189,6 +198,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     target = read_existing(spark, path)
     if target is None:
         first = one_per_key(updates).hint("rebalance", *partition_by)
+        record_schema(spark, path, first.schema)
         first.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     if hidden and BUCKET_COL not in target.columns:
@@ -212,5 +222,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 
 def write_keyed(df: DataFrame, path: str, keys: list[str]) -> None:
     """Write a new keyed table (one row per key) in the layout upserts expect."""
-    (df.withColumn(BUCKET_COL, key_bucket(keys)).hint("rebalance", BUCKET_COL)
-       .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
+    bucketed = df.withColumn(BUCKET_COL, key_bucket(keys))
+    record_schema(df.sparkSession, path, bucketed.schema)
+    (bucketed.hint("rebalance", BUCKET_COL)
+     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))

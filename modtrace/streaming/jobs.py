@@ -32,22 +32,23 @@ from ..functions.periods import text_in
 from ..operators.normalize import clean_by_type
 from ..operators.relational import union_tagged
 from ..plans.defects import latest_rows
-from ..plans.incremental import LINKED_SCHEMA, read_linked
+from ..plans.incremental import LINKED_SCHEMA, read_linked, test_day
 from ..plans.attempt_index import link_with_index, refresh_attempt_index
-from ..plans.cursors import CursorStore
 from ..plans.link import DEFAULT_PLANT, TEST_COLS
 from ..plans.rejects import REJECT_COLS, reject_rows
 from ..plans.replicate import (EQUIPMENT_COLUMNS, FIRST_LOAD, STAMP, mirror_rows,
-                               replicate_full_job)
+                               replicate_full_job, target_from_settings)
 from ..plans.sqlparts import LINKED_COLS, cleaned_linked_sql
 from ..session import new_workspace, path_exists
 from ..sinks.files import read_back
-from ..sinks.keyed import upsert_table
+from ..sinks.keyed import read_keyed, upsert_table
 from ..sources.tables import Tables
 from .sources import stream_folder, stream_table
 
 STREAM_START = "2024-03-01 00:00:00"
 STATE_BUCKETS = 64
+#: Most files that one batch takes, so that a first run does not read the whole backlog at once.
+FILES_PER_BATCH = 256
 
 
 def _run(query_builder, checkpoint: str, processing_time: str | None = None) -> None:
@@ -64,26 +65,28 @@ def _run(query_builder, checkpoint: str, processing_time: str | None = None) ->
     builder.start().awaitTermination()
 
 
-def tagged_test_stream(spark: SparkSession, folder: str, start: str) -> DataFrame:
+def tagged_test_stream(spark: SparkSession, folder: str, start: str,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Both test logs as one stream of valid tests from ``start`` on, ids tagged."""
     logs = {}
     for tag, name in (("FP", "fp_tests"), ("MOD", "mod_tests")):
-        s = stream_table(spark, folder, name)
+        s = stream_table(spark, folder, name, files_per_batch)
         logs[tag] = s.where((F.col("is_valid") == 1) & text_in("testtime", start, None)) \
                      .withColumn("is_valid", F.col("is_valid").cast("tinyint"))
     return union_tagged(logs).select(*TEST_COLS)
 
 
 def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
-                    workspace: str, processing_time: str | None = None) -> None:
+                    workspace: str, processing_time: str | None = None,
+                    files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Consume both test logs and keep the linked table at ``workspace`` current."""
     linked_path, changes = f"{workspace}/linked", f"{workspace}/changes"
-    index, cursors = f"{workspace}/attempt_index", CursorStore(spark, f"{workspace}/cursors")
+    index = f"{workspace}/attempt_index"
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         # Resolve the assembly table per batch: a DataFrame keeps the file
         # listing it was created with, and assembly files keep landing.
-        refresh_attempt_index(spark, Tables(spark, folder).assembly, index, cursors)
+        refresh_attempt_index(spark, Tables(spark, folder).assembly, index)
         batch.persist()
         try:
             rows = clean_by_type(link_with_index(spark, batch, index, [plant]))
@@ -93,10 +96,10 @@ def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
             batch.unpersist()
         written = spark.read.schema(rows.schema).parquet(out)
         upsert_table(spark, linked_path,
-                     written.withColumn("test_day", F.to_date(F.substring("testtime", 1, 10))),
+                     written.withColumn("test_day", test_day("testtime")),
                      ["id"], partition_by=["test_day"])
 
-    _run(tagged_test_stream(spark, folder, start).writeStream.foreachBatch(link_batch),
+    _run(tagged_test_stream(spark, folder, start, files_per_batch).writeStream.foreachBatch(link_batch),
          f"{workspace}/checkpoints/link", processing_time)
 
 
@@ -154,7 +157,8 @@ def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFA
 
 
 def run_reject_stream(spark: SparkSession, folder: str, workspace: str,
-                      processing_time: str | None = None) -> None:
+                      processing_time: str | None = None,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Labelled reject rows from assembly rows as they load."""
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +170,7 @@ def run_reject_stream(spark: SparkSession, folder: str, workspace: str,
         finally:
             batch.unpersist()
 
-    _run(stream_table(spark, folder, "assembly_runs").writeStream.foreachBatch(export_batch),
+    _run(stream_table(spark, folder, "assembly_runs", files_per_batch).writeStream.foreachBatch(export_batch),
          f"{workspace}/checkpoints/rejects", processing_time)
 
 
@@ -187,7 +191,8 @@ def reject_stream_job(spark: SparkSession, data_dir: str,
 
 
 def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace: str,
-                      processing_time: str | None = None) -> None:
+                      processing_time: str | None = None,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Upsert each batch of changed equipment rows into the text mirror."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -196,7 +201,7 @@ def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace:
         upsert_table(spark, mirror, rows, ["eq_id"], order_by=["updated_at"],
                      newer_on="updated_at")
 
-    _run(stream_table(spark, folder, "equipment_delta").writeStream.foreachBatch(apply_batch),
+    _run(stream_table(spark, folder, "equipment_delta", files_per_batch).writeStream.foreachBatch(apply_batch),
          f"{workspace}/checkpoints/mirror", processing_time)
 
 
@@ -204,10 +209,11 @@ def mirror_stream_job(spark: SparkSession, data_dir: str,
                       workspace: str | None = None) -> DataFrame:
     """Full mirror of equipment, then the change stream applied to it."""
     ws = workspace or new_workspace(spark, "mirror-stream")
+    mirror = target_from_settings(spark, f"{ws}/mirror")
     replicate_full_job(spark, data_dir, FIRST_LOAD, workspace=ws)
-    run_mirror_stream(spark, data_dir, f"{ws}/mirror", ws)
-    run_mirror_stream(spark, data_dir, f"{ws}/mirror", ws)
-    return spark.read.parquet(f"{ws}/mirror").select(*EQUIPMENT_COLUMNS, STAMP)
+    run_mirror_stream(spark, data_dir, mirror, ws)
+    run_mirror_stream(spark, data_dir, mirror, ws)
+    return read_keyed(spark, mirror).select(*EQUIPMENT_COLUMNS, STAMP)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from modtrace.plans import incremental as inc
@@ -97,26 +99,33 @@ def test_report_by_run_equals_single_runs(spark, small):
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, single.collect()))
 
 
+def _files(folder):
+    return {f for f in Path(folder).rglob("*.parquet") if "/_" not in str(f)}
+
+
 def test_attempt_index_folded_in_batches_equals_whole_history(spark, small):
     from pyspark.sql import functions as F
 
     from modtrace.plans import attempt_index, link
     ws = new_workspace(spark, "index")
-    cursors = inc.CursorStore(spark, f"{ws}/cursors")
     assembly = Tables(spark, small).assembly
-    # arrival in three load-time slices of the real table
-    for cut in ("2024-04-01 00:00:00", "2024-05-10 00:00:00", None):
-        seen = assembly if cut is None else assembly.where(
-            F.col("parse_time") < F.expr(f"TIMESTAMP_NTZ '{cut}'"))
-        attempt_index.refresh_attempt_index(spark, seen, f"{ws}/index", cursors)
+    # rows become visible in three slices, the ones loaded last first
+    late = F.col("parse_time") >= F.expr("TIMESTAMP_NTZ '2024-05-10 00:00:00'")
+    early = F.col("parse_time") < F.expr("TIMESTAMP_NTZ '2024-04-01 00:00:00'")
+    for part in (late, ~late & ~early, early):
+        assembly.where(part).write.mode("append").parquet(f"{ws}/assembly")
+        before = _files(f"{ws}/index/attempts")
+        seen = spark.read.parquet(f"{ws}/assembly")
+        assert attempt_index.refresh_attempt_index(spark, seen, f"{ws}/index") > 0
+        assert before < _files(f"{ws}/index/attempts")  # stored files stay
     got = attempt_index.indexed_latest(spark, f"{ws}/index", link.PLANTS)
     want = link.latest_assembly(assembly, link.PLANTS)
     assert sorted(map(tuple, got.collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
     # nothing new: the refresh is a no-op
-    before = cursors.history().count()
-    attempt_index.refresh_attempt_index(spark, assembly, f"{ws}/index", cursors)
-    assert cursors.history().count() == before
+    before = _files(f"{ws}/index")
+    assert attempt_index.refresh_attempt_index(spark, seen, f"{ws}/index") == 0
+    assert _files(f"{ws}/index") == before
 
 
 def test_nightly_run_stores_the_all_plant_report_keys(spark, small):
