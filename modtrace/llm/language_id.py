@@ -76,8 +76,11 @@ class SuffixAutomaton:
         for char in text:
             step = self.steps[state].get(char)
             if step is None:
-                count += 1
-                step = self.steps[0].get(char, 0)
+                count += state != 0
+                step = self.steps[0].get(char)
+                if step is None:  # no match at all: the character is a phrase by itself
+                    count += 1
+                    step = 0
             state = step
         return count + (state != 0)
 
