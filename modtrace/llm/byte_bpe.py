@@ -29,7 +29,7 @@ PIECE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Entries that each table of a Python worker holds before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Longest piece, in bytes, whose prefixes are shared with other pieces.
 SHORT_PIECE = 64
 #: Stands for "no token before".
@@ -248,6 +248,43 @@ def _worker_bpe(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+#: Documents that a task encodes or decodes before it hands them on.
+ROWS_AT_ONCE = 500
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text`` to ``doc_id, token_ids``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            packed = [bpe.encode_packed(t or "") for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())],
+                                             ["doc_id", "token_ids"])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    """``doc_id, token_ids`` with ``text_bytes`` added."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            texts = [bpe.decode(np.frombuffer(p, "<u4").tolist()) for p in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             ["doc_id", "token_ids", "text_bytes"])
+
+
+def _run(rows: DataFrame, rank_file: bytes, steps: list, columns: str) -> DataFrame:
+    """Pass ``rows`` through the steps, one after the other in the same Python worker."""
+    shared = rows.sparkSession.sparkContext.broadcast(rank_file)
+    ids = rows.schema["doc_id"].dataType.simpleString()
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches, _worker_bpe(shared.value))
+        return batches
+
+    return rows.mapInArrow(work, f"doc_id {ids}, {columns}")
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """``doc_id, token_ids`` for every row of ``docs``.
 
@@ -255,41 +292,25 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     token.  A NULL or empty text has no tokens.  Texts are encoded whole; other
     columns are ignored, and repeated rows give repeated results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    ids = docs.schema["doc_id"].dataType.simpleString()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _worker_bpe(shared.value)
-        for batch in batches:
-            packed = [bpe.encode_packed(t or "") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())],
-                                             ["doc_id", "token_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {ids}, token_ids binary")
+    return _run(docs.select("doc_id", "text"), rank_file, [_encoded], "token_ids binary")
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
-    """``encoded`` with the column ``text_bytes``, the bytes its ``token_ids`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
-    ids = encoded.schema["doc_id"].dataType.simpleString()
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _worker_bpe(shared.value)
-        for batch in batches:
-            texts = [bpe.decode(np.frombuffer(p, "<u4").tolist())
-                     for p in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             ["doc_id", "token_ids", "text_bytes"])
+    """``doc_id, token_ids`` with ``text_bytes``, the bytes that the tokens stand for."""
+    return _run(encoded.select("doc_id", "token_ids"), rank_file, [_decoded],
+                "token_ids binary, text_bytes binary")
+
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(
-        decode, f"doc_id {ids}, token_ids binary, text_bytes binary")
+def round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """What ``decode_documents`` makes of ``encode_documents``, with one encoder per task."""
+    return _run(docs.select("doc_id", "text"), rank_file, [_encoded, _decoded],
+                "token_ids binary, text_bytes binary")
 
 
 def encoding_digests_job(spark: SparkSession, data_dir: str | None,
                          tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; report token counts and digests of both."""
-    ranks = read_ranks(tokenizer_dir)
-    done = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    done = round_trip(read_table(spark, data_dir, "documents"), read_ranks(tokenizer_dir))
     return done.select("doc_id",
                        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -124,6 +124,7 @@ def test_tokens_equal_the_reference_encoder_and_decode_back(docs, texts, ranks,
     for i, t in enumerate(texts):
         assert np.frombuffer(done[i * 3]["token_ids"], "<u4").tolist() == other.encode_ordinary(t or "")
         assert done[i * 3]["text_bytes"] == (t or "").encode()
+    assert by_id(byte_bpe.round_trip(docs, ranks)) == done
     assert byte_bpe.encode_documents(empty, ranks).count() == 0
 
 
