@@ -21,10 +21,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (cleaning, defects, incremental, kpis, link, rejects, replicate, schedule,
-                    stored)
+from .plans import (audits, cleaning, defects, incremental, kpis, link, rejects, replicate,
+                    schedule, stored, tracing)
 from .session import build_session
 from .streaming import jobs as streaming
+from .streaming import tester_days
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_tests": link.link_tests_job,
@@ -50,6 +51,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "mirror_stream": streaming.mirror_stream_job,
     "defect_rate_by_line": kpis.defect_rate_by_line_job,
     "rejects_by_machine": kpis.rejects_by_machine_job,
+    "defect_followup": stored.defect_followup_job,
+    "mirror_audit": audits.mirror_audit_job,
+    "unlinked_tests": audits.unlinked_tests_job,
+    "reject_load_audit": audits.reject_load_audit_job,
+    "module_history": tracing.module_history_job,
+    "machine_commonality": tracing.machine_commonality_job,
+    "rolled_yield": tracing.rolled_yield_job,
+    "tester_day_stream": tester_days.tester_day_stream_job,
 }
 
 

@@ -37,6 +37,15 @@ def parse_strict(c: Column | str, bits: int = 32) -> Column:
              .otherwise(F.lit(None).cast(target)))
 
 
+def integer_sign(c: Column | str) -> Column:
+    """-1, 0 or 1 for an integer of any length, 0 for NULL spellings, NULL when malformed."""
+    c = _col(c)
+    return (F.when(is_null_token(c), F.lit(0))
+             .when(~c.rlike(INTEGER_SHAPE), F.lit(None).cast("int"))
+             .when(~c.rlike("[1-9]"), F.lit(0))
+             .when(c.startswith("-"), F.lit(-1)).otherwise(F.lit(1)))
+
+
 def is_malformed(c: Column | str, bits: int = 32) -> Column:
     """True where ``parse_strict`` cannot read the value."""
     return parse_strict(c, bits).isNull()

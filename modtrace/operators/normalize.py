@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import default_zero, parse_strict
+from ..functions.numbers import default_zero, integer_sign, parse_strict
 from ..functions.render import as_text, is_scalar
 from ..functions.text import clean_text
 
@@ -92,14 +92,16 @@ def conform(df: DataFrame, names: list[str], not_null: list[str],
     return renamed.select(*checked)
 
 
-def parse_counters(df: DataFrame, counters: list[str], bits: int = 32,
+def parse_counters(df: DataFrame, counters: list[str], bits: int | None = 32,
                    suffix: str = "_value") -> DataFrame:
     """Add a strictly parsed integer next to each raw text counter, plus ``reason``.
 
+    Without ``bits`` only the sign is read, which no integer is too long for.
+
     ``reason`` lists the malformed counters joined by ``,`` in the given
     order, or is NULL when every counter is well formed.
     """
-    parsed = {c: parse_strict(c, bits) for c in counters}
+    parsed = {c: parse_strict(c, bits) if bits else integer_sign(c) for c in counters}
     bad = [F.when(v.isNull(), F.lit(c)) for c, v in parsed.items()]
     reason = F.concat_ws(",", *bad)
     return df.select("*", *[v.alias(c + suffix) for c, v in parsed.items()],

@@ -24,7 +24,7 @@ from ..operators.relational import unpivot_positive
 from ..session import new_workspace
 from ..sinks.files import append_table, overwrite_partition, read_back
 from ..sources.tables import Tables
-from .sqlparts import clean, strict_int
+from .sqlparts import clean, counter_sign, strict_int
 
 COUNTERS = ["uv_mtf_check2_fail_cnt", "saveoc_fail_cnt"]
 COUNTER_SUFFIX = "_fail_cnt"
@@ -38,9 +38,13 @@ def label_of(counter: str) -> str:
     return counter[: -len(COUNTER_SUFFIX)] if counter.endswith(COUNTER_SUFFIX) else counter
 
 
-def split_counters(assembly: DataFrame, bits: int = 32,
+def split_counters(assembly: DataFrame, bits: int | None = None,
                    observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
-    """(good rows with parsed ``<counter>_value`` columns, quarantined rows with ``reason``)."""
+    """(good rows with parsed ``<counter>_value`` columns, quarantined rows with ``reason``).
+
+    Rejects only depend on whether a counter is above 0, so by default its sign is read;
+    ``bits`` asks for the value, which must then fit.
+    """
     parsed = parse_counters(assembly, COUNTERS, bits)
     good, bad = split_valid(parsed, F.col("reason").isNotNull(), observation)
     value_cols = [c + "_value" for c in COUNTERS]
@@ -49,7 +53,7 @@ def split_counters(assembly: DataFrame, bits: int = 32,
 
 def counters_to_labels(assembly: DataFrame, keep: list[str]) -> DataFrame:
     """One row per positive, well-formed counter: ``keep`` columns, ngtype, fail_cnt."""
-    good, _ = split_counters(assembly)
+    good, _ = split_counters(assembly, bits=32)
     return unpivot_positive(good, keep, {label_of(c): c + "_value" for c in COUNTERS},
                             "ngtype", "fail_cnt")
 
@@ -194,8 +198,8 @@ def export_rejects_backfill_job(spark: SparkSession, data_dir: str,
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 def _rejects_sql(where: str, extra: str = "") -> str:
-    uv = strict_int("uv_mtf_check2_fail_cnt")
-    sv = strict_int("saveoc_fail_cnt")
+    uv = counter_sign("uv_mtf_check2_fail_cnt")
+    sv = counter_sign("saveoc_fail_cnt")
     base = (f"SELECT {clean('cob')} AS workshop_code, {clean('eid')} AS eqid, "
             f"{clean('device_num')} AS part_spec, {clean('sid')} AS moduleid, "
             f"strptime(main_aa_start, '%Y-%m-%d %H:%M:%S') AS mdate{extra}, {uv} AS uv, "
@@ -238,10 +242,10 @@ COUNTERS_TO_LABELS_SQL = (
     "WHERE uv IS NOT NULL AND sv IS NOT NULL AND sv > 0")
 
 COUNTER_QUARANTINE_SQL = (
-    f"SELECT * FROM (SELECT *, CASE WHEN {strict_int('uv_mtf_check2_fail_cnt')} IS NULL "
-    f"AND {strict_int('saveoc_fail_cnt')} IS NULL THEN 'uv_mtf_check2_fail_cnt,saveoc_fail_cnt' "
-    f"WHEN {strict_int('uv_mtf_check2_fail_cnt')} IS NULL THEN 'uv_mtf_check2_fail_cnt' "
-    f"WHEN {strict_int('saveoc_fail_cnt')} IS NULL THEN 'saveoc_fail_cnt' END AS reason "
+    f"SELECT * FROM (SELECT *, CASE WHEN {counter_sign('uv_mtf_check2_fail_cnt')} IS NULL "
+    f"AND {counter_sign('saveoc_fail_cnt')} IS NULL THEN 'uv_mtf_check2_fail_cnt,saveoc_fail_cnt' "
+    f"WHEN {counter_sign('uv_mtf_check2_fail_cnt')} IS NULL THEN 'uv_mtf_check2_fail_cnt' "
+    f"WHEN {counter_sign('saveoc_fail_cnt')} IS NULL THEN 'saveoc_fail_cnt' END AS reason "
     "FROM assembly_runs) WHERE reason IS NOT NULL")
 
 

@@ -31,6 +31,14 @@ def strict_int(x: str, sql_type: str = "INTEGER") -> str:
             f"ELSE NULL END)")
 
 
+def counter_sign(x: str) -> str:
+    """SQL for the sign of an integer of any length; NULL means malformed."""
+    return (f"(CASE WHEN {x} IS NULL OR {x} IN ('', 'null', 'NULL') THEN 0 "
+            f"WHEN NOT regexp_full_match({x}, '[+-]?[0-9]+') THEN NULL "
+            f"WHEN regexp_full_match({x}, '[+-]?0+') THEN 0 "
+            f"WHEN {x} LIKE '-%' THEN -1 ELSE 1 END)")
+
+
 def tagged_tests_cte(start: str | None, end: str | None) -> str:
     """Valid tests of both logs in ``[start, end)`` with tagged ids."""
     cond = "is_valid = 1 AND testtime IS NOT NULL"

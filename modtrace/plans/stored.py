@@ -11,16 +11,16 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.periods import production_lookback
 from ..session import new_workspace
 from ..sinks.files import read_back, text_schema
 from ..sinks.keyed import upsert_table
 from ..sources.tables import Tables
-from ..operators.relational import latest_per_key
 from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, JoinReadyLookups,
-                      conform_defects, defect_rows, defect_rows_by_run, prepare_lookups,
-                      report_linked)
+                      conform_defects, defect_rows, defect_rows_by_run, flagged_serials,
+                      prepare_lookups, report_linked)
 from .link import DEFAULT_PLANT
 
 
@@ -64,25 +64,73 @@ def defect_report_stored_job(spark: SparkSession, data_dir: str, plant: str = DE
     return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
 
 
+def store_history(spark: SparkSession, tables: Tables, plant: str, runs: list[str],
+                  workspace: str) -> None:
+    """Upsert the report of each run into ``<workspace>/defects``, in run order.
+
+    The reports of all runs are computed in one pass (``defect_rows_by_run``) and kept by
+    run, so that each upsert reads only its own.
+    """
+    by_run = defect_rows_by_run(tables, plant, runs, prepare_lookups(tables.lookups()))
+    reports = f"{workspace}/reports"
+    by_run.hint("rebalance", "run").write.mode("overwrite").partitionBy("run").parquet(reports)
+    stored = read_back(spark, reports, schema=by_run.schema)
+    for as_of in sorted(runs):
+        report = stored.where(F.col("run") == as_of)
+        store_defects(spark, report.select(*DEFECT_COLS), f"{workspace}/defects", [plant])
+
+
 def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
                        runs: list[str] | None = None,
                        workspace: str | None = None) -> DataFrame:
     """Daily runs (default: every day of May 2024 at noon) accumulated by key.
 
-    All runs are computed in one pass (``defect_rows_by_run``); per key the
-    row of the latest run that reported it is upserted, which is what the
-    runs' successive upserts leave in the table.  Stored rows are never
-    deleted, so a module that later passes stays.
+    Stored rows are never deleted, so a module that later passes stays.
     """
     ws = workspace or new_workspace(spark, "defect-history")
-    tables = Tables(spark, data_dir)
-    runs = runs or daily_times("2024-05-01", "2024-05-31")
-    by_run = defect_rows_by_run(tables, plant, runs, prepare_lookups(tables.lookups()))
-    last = latest_per_key(by_run, DEFECT_KEY, ["run"]).drop("run")
-    store_defects(spark, last, f"{ws}/defects", [plant])
+    store_history(spark, Tables(spark, data_dir), plant, runs or DEFAULT_RUNS, ws)
     return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
 
 
+DEFAULT_RUNS = daily_times("2024-05-01", "2024-05-31")
+
+
+def follow_up(defects: DataFrame, linked: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Whether each stored defect has passed since, by its module's latest tests.
+
+    ``linked`` holds the plant's valid tests and ``flagged`` the modules with a checked
+    serial.  Tests are first counted by module and time, so a module that is tested all
+    the time joins with one row per time.
+    """
+    ng, ok = F.col("result") == "NG", F.col("result") == "OK"
+    times = linked.groupBy(F.col("sid").alias("tested"), F.col("testtime").alias("time")).agg(
+        F.count("*").alias("tests"), F.max(ng).alias("any_ng"), F.max(ok).alias("any_ok"),
+        F.min(ok).alias("all_ok"))
+    modules = flagged.select(F.col("moduleid").alias("flagged")).distinct()
+    stored = defects.select("sid", "area", "cob", F.col("testtime").alias("reported_testtime")) \
+                    .join(modules, F.col("sid") == F.col("flagged"), "left")
+    latest = F.max(F.struct("time", "any_ng", "any_ok", "all_ok")).alias("latest")
+    since = F.sum(F.when(F.col("time") > F.col("reported_testtime"), F.col("tests")).otherwise(0))
+    found = stored.join(times, F.col("sid") == F.col("tested"), "left") \
+                  .groupBy("sid", "area", "cob", "reported_testtime", "flagged") \
+                  .agg(latest, since.alias("tests_since"))
+    defective = F.col("latest.any_ng") | (F.col("latest.any_ok") & F.col("flagged").isNotNull())
+    state = F.when(defective, "open").when(F.col("latest.all_ok"), "passed").otherwise("unclear")
+    return found.select("sid", "area", "cob", "reported_testtime",
+                        F.col("latest.time").alias("latest_testtime"), "tests_since",
+                        state.alias("state"))
+
+
+def defect_followup_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
+                        runs: list[str] | None = None, workspace: str | None = None) -> DataFrame:
+    """The defects table after all runs, each module marked open, passed or unclear."""
+    runs = runs or DEFAULT_RUNS
+    t = Tables(spark, data_dir)
+    defects = defect_history_job(spark, data_dir, plant, runs, workspace)
+    linked = report_linked(t, [plant], max(runs)).where((F.col("is_valid") == 1) & (F.col("area") == plant))
+    return follow_up(defects, linked, flagged_serials(t("module_serials"), t("serial_checks")))
+
+
 def defect_history_by_runs(spark: SparkSession, data_dir: str, plant: str, runs: list[str],
                            target: str) -> None:
     """The same history as one report and upsert per run, in run order."""

@@ -27,6 +27,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions.periods import text_in
 from ..operators.normalize import clean_by_type
@@ -51,18 +52,17 @@ STATE_BUCKETS = 64
 FILES_PER_BATCH = 256
 
 
-def _run(query_builder, checkpoint: str, processing_time: str | None = None) -> None:
-    """Start a query: drain what has arrived and stop, or run continuously.
+def run_streams(writers: dict[str, DataStreamWriter], processing_time: str | None = None) -> None:
+    """Start a query per checkpoint: drain what has arrived and stop, or run continuously.
 
-    With ``processing_time`` (say ``"1 minute"``) the query keeps running on
-    that trigger and this call blocks until it is stopped.
+    With ``processing_time`` (say ``"1 minute"``) the queries keep running on
+    that trigger and this call blocks until they are stopped.
     """
-    builder = query_builder.option("checkpointLocation", checkpoint)
-    if processing_time:
-        builder = builder.trigger(processingTime=processing_time)
-    else:
-        builder = builder.trigger(availableNow=True)
-    builder.start().awaitTermination()
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    started = [writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+               for checkpoint, writer in writers.items()]
+    for query in started:
+        query.awaitTermination()
 
 
 def tagged_test_stream(spark: SparkSession, folder: str, start: str,
@@ -99,8 +99,9 @@ def run_link_stream(spark: SparkSession, folder: str, plant: str, start: str,
                      written.withColumn("test_day", test_day("testtime")),
                      ["id"], partition_by=["test_day"])
 
-    _run(tagged_test_stream(spark, folder, start, files_per_batch).writeStream.foreachBatch(link_batch),
-         f"{workspace}/checkpoints/link", processing_time)
+    tests = tagged_test_stream(spark, folder, start, files_per_batch)
+    run_streams({f"{workspace}/checkpoints/link": tests.writeStream.foreachBatch(link_batch)},
+                processing_time)
 
 
 def link_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -142,8 +143,9 @@ def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: s
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(state_path))
 
-    _run(stream_folder(spark, changes, change_schema).writeStream.foreachBatch(merge_batch),
-         f"{workspace}/checkpoints/latest", processing_time)
+    linked = stream_folder(spark, changes, change_schema)
+    run_streams({f"{workspace}/checkpoints/latest": linked.writeStream.foreachBatch(merge_batch)},
+                processing_time)
 
 
 def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -170,8 +172,9 @@ def run_reject_stream(spark: SparkSession, folder: str, workspace: str,
         finally:
             batch.unpersist()
 
-    _run(stream_table(spark, folder, "assembly_runs", files_per_batch).writeStream.foreachBatch(export_batch),
-         f"{workspace}/checkpoints/rejects", processing_time)
+    loads = stream_table(spark, folder, "assembly_runs", files_per_batch)
+    run_streams({f"{workspace}/checkpoints/rejects": loads.writeStream.foreachBatch(export_batch)},
+                processing_time)
 
 
 REJECT_SCHEMA = T.StructType([
@@ -201,8 +204,9 @@ def run_mirror_stream(spark: SparkSession, folder: str, mirror: str, workspace:
         upsert_table(spark, mirror, rows, ["eq_id"], order_by=["updated_at"],
                      newer_on="updated_at")
 
-    _run(stream_table(spark, folder, "equipment_delta", files_per_batch).writeStream.foreachBatch(apply_batch),
-         f"{workspace}/checkpoints/mirror", processing_time)
+    changes = stream_table(spark, folder, "equipment_delta", files_per_batch)
+    run_streams({f"{workspace}/checkpoints/mirror": changes.writeStream.foreachBatch(apply_batch)},
+                processing_time)
 
 
 def mirror_stream_job(spark: SparkSession, data_dir: str,
