@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +94,8 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
 def keep_good_documents(docs: DataFrame, forest: Forest) -> DataFrame:
     """The rows of ``docs`` whose text scores at least 0.5, columns unchanged."""
     @F.pandas_udf("double")
-    def score(texts):
-        return texts.__class__(forest.predict(_statistics_rows(pa.Array.from_pandas(texts))))
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(forest.predict(_statistics_rows(pa.Array.from_pandas(texts))))
 
     return docs.where(score(F.col("text").cast("binary")) >= 0.5)
 
