@@ -17,6 +17,9 @@ from modtrace.llm.quality_model import keep_good_documents, train_quality_model
 from modtrace.llm.repeated_passages import drop_repeated_passages
 from modtrace.sources.tables import read_table
 
+#: Documents are copies from this share of common shingles on, in percent.
+COPY_PERCENT = 80
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str | None) -> DataFrame:
     """Drop the documents that a classifier, trained on ``labels``, takes for poor ones."""
@@ -24,8 +27,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str | None) ->
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str | None) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near-duplicates, edited copies included."""
+    return drop_near_duplicates(docs, COPY_PERCENT)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str | None) -> DataFrame:

@@ -19,6 +19,7 @@ Large groups need not be compared pair by pair, as only components matter:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,11 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 #: Documents are linked from this Jaccard similarity on, in percent.
 SIMILARITY_PERCENT = 85
-#: Retained values per class, those that show whether others retain them too, and those
-#: with an inverted list.  A link escapes all lists with a chance of 0.15 ** 8 at most.
+#: Retained values per class, and those that show whether others retain them too.
 SKETCH_VALUES = 256
 SAMPLE_VALUES = 32
-LISTED_VALUES = 8
-#: Share of the sample that others must retain.  A linked class falls short of it once in a
-#: million times at the lowest similarity.
-LEAST_SHARED = 0.5
+#: Chance at most that the sample, or the inverted lists, lose a link at the lowest similarity.
+LOSS = 1e-6
 #: Standard errors by which an estimate may fall short of the similarity asked for.
 SLACK = 4.5
 #: Members of a block; lists and hubs with more are split.
@@ -55,6 +53,22 @@ def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(gram_hashes(word_hashes(words), min(size, len(words))))
 
 
+def listed_values(percent: int) -> int:
+    """How many retained values need an inverted list, so that a link rarely escapes them all."""
+    return next(n for n in range(1, SKETCH_VALUES + 1)
+                if (1 - percent / 100) ** n <= LOSS or n == SKETCH_VALUES)
+
+
+def least_shared(percent: int) -> float:
+    """Share of the sample that others must retain; a linked class rarely falls short of it."""
+    similar, below = percent / 100, 0.0
+    for n in range(SAMPLE_VALUES):
+        below += comb(SAMPLE_VALUES, n) * similar ** n * (1 - similar) ** (SAMPLE_VALUES - n)
+        if below > LOSS:
+            return n / SAMPLE_VALUES
+    return 1.0
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     """Arrow lists of signed 64-bit integers with the same bits."""
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
@@ -80,7 +94,7 @@ def _full_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["node", "n_shingles", "spread", "text", "sketch"])
 
 
-def _linkable_classes(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _linkable_classes(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``node, n_shingles, spread, text, sketch`` of the classes that may have links.
 
     ``node`` is the class's smallest document, ``spread`` tells how widespread its values
@@ -94,7 +108,7 @@ def _linkable_classes(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     shared = work_table(values.groupBy("value").count().where("count > 1"), "shared-values")
     chosen = (values.join(shared, "value").groupBy("node", "n_shingles", "retained")
               .agg(F.count("*").alias("shared"), F.sum("count").alias("spread"))
-              .where(F.col("shared") >= LEAST_SHARED * F.col("retained"))
+              .where(F.col("shared") >= least_shared(percent) * F.col("retained"))
               .select("node", "n_shingles", "spread"))
     texts = (docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
              .join(chosen, "node").select("node", "n_shingles", "spread", "text"))
@@ -229,9 +243,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     docs = docs.where("doc_id IS NOT NULL")
     sketches = work_table(docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
         _sample_sketches, f"doc_id {ids}, n_shingles bigint, digest binary, sample array<bigint>"), "sketches")
-    classes = _linkable_classes(docs, sketches)
+    classes = _linkable_classes(docs, sketches, percent)
     listed = classes.select("node", "n_shingles", "spread", "sketch",
-                            F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("value"))
+                            F.explode(F.slice("sketch", 1, listed_values(percent))).alias("value"))
     links = _confirmed(_hub_pairs(listed), classes, percent)
     joined = connected_components(links)
     more = _confirmed(work_table(_remaining_pairs(listed, joined, percent), "pairs"), classes, percent)

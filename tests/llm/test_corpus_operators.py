@@ -74,7 +74,8 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty, monkeypatch):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_all_pairs(docs, texts, empty, monkeypatch, percent):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # several blocks and split hubs
     sets = {}
     for i, t in enumerate(texts):
@@ -86,13 +87,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, monkeypatch):
         return i if parent[i] == i else root(parent[i])
 
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
-    got = by_id(near_duplicates.near_duplicate_groups(docs))
+    got = by_id(near_duplicates.near_duplicate_groups(docs, percent))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == \
         {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
-    kept = near_duplicates.drop_near_duplicates(docs)
+    kept = near_duplicates.drop_near_duplicates(docs, percent)
     assert kept.columns == DOC_COLUMNS and kept.count() == sum(root(i) == i for i in sets)
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
@@ -291,6 +292,15 @@ def test_trees_learn_a_rule_of_two_features():
     assert np.mean((forest.predict(rows[3_000:]) >= 0.5) == labels[3_000:]) > 0.97
 
 
+def test_pipeline_drops_edited_copies(spark):
+    import corpus_pipeline
+    base = [f"w{i}" for i in range(104)]  # 100 shingles
+    edited = [*base[:50], "new", *base[51:-5], *"abcde"]  # 90 of them shared, 110 in the union
+    rows = [(1, " ".join(base)), (2, " ".join(edited))]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), None)
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_pipeline_stages_keep_document_columns(spark, small):
     import corpus_pipeline
     docs = spark.read.parquet(f"{small}/documents.parquet")
