@@ -3,6 +3,7 @@
 Two copies of a licence differ in case, line breaks, punctuation, copyright lines and
 spelling.  With these put right, a copy is found by comparing one digest.  A document is
 looked up as a whole, by paragraph and by line, so a notice inside it is found too.
+Whole licences are also sought inside it, wherever their lines and paragraphs break.
 """
 
 from __future__ import annotations
@@ -50,43 +51,78 @@ def canonical_text(text: Column) -> Column:
     return out
 
 
+def flat_text(lines: Column) -> Column:
+    """Canonical lines joined to one, with phrases that a line break divided put right too."""
+    out = F.trim(F.regexp_replace(lines, "\\s+", " "))
+    for sign, pattern, common in EQUIVALENTS:
+        out = _replaced(out, sign, pattern, common)
+    return out
+
+
 def digest(lines: Column) -> Column:
     """The digest of canonical lines joined to one text."""
     return F.sha2(F.trim(F.regexp_replace(lines, "\\s+", " ")), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``digest, licence`` of the built-in texts and of their long paragraphs.
+    """``digest, licence, passage`` of the built-in texts and of their long paragraphs.
 
-    A digest that stands for two licences identifies neither and is left out.
+    ``passage`` is the flat text of a whole licence, NULL for notices and paragraphs.  A
+    digest that stands for two licences identifies neither and is left out.
     """
-    rows = [(licence, text) for group in (NOTICES, TEXTS)
-            for licence, texts in group.items() for text in texts]
-    rows += [(licence, part) for licence, texts in TEXTS.items() for text in texts
+    rows = [(licence, text, False) for licence, texts in NOTICES.items() for text in texts]
+    rows += [(licence, text, True) for licence, texts in TEXTS.items() for text in texts]
+    rows += [(licence, part, False) for licence, texts in TEXTS.items() for text in texts
              for part in text.split("\n\n") if len(part.split()) >= PARAGRAPH_WORDS]
-    return (spark.createDataFrame(rows, "licence string, text string")
-            .groupBy(digest(canonical_text(F.col("text"))).alias("digest"))
-            .agg(F.min("licence").alias("licence"), F.max("licence").alias("other"))
+    canonical = canonical_text(F.col("text"))
+    return (spark.createDataFrame(rows, "licence string, text string, whole boolean")
+            .groupBy(digest(canonical).alias("digest"))
+            .agg(F.min("licence").alias("licence"), F.max("licence").alias("other"),
+                 F.max(F.when(F.col("whole"), flat_text(canonical))).alias("passage"))
             .where("licence = other").drop("other"))
 
 
+def _passages_in(text: Column, known: list[tuple[str, str]]) -> Column:
+    """``size, licence`` of each whole licence in a flat text.
+
+    The longest come first and are taken out, as some licences quote the notice of another.
+    """
+    none = F.array().cast("array<struct<size:int,licence:string>>")
+    passages = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(passage).alias("passage"))
+                         for licence, passage in sorted(known, key=lambda k: (-len(k[1]), k))))
+
+    def take(done: Column, one: Column) -> Column:
+        size = F.when(done["rest"] == one["passage"], 1).otherwise(2)
+        hit = F.array(F.struct(size.alias("size"), one["licence"].alias("licence")))
+        return F.when(done["rest"].contains(one["passage"]), F.struct(
+            F.replace(done["rest"], one["passage"], F.lit("|")).alias("rest"),
+            F.concat(done["found"], hit).alias("found"))).otherwise(done)
+
+    return F.aggregate(passages, F.struct(text.alias("rest"), none.alias("found")), take)["found"]
+
+
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id, licence, found_in`` for each licence that a document holds.
 
     ``found_in`` is the largest part that is the licence's whole text: ``document``,
-    ``paragraph`` or ``line``.  ``known`` has ``digest, licence``.  Documents without a
-    known licence, with empty or NULL texts give no row; repeated rows count once.
+    ``paragraph`` (one or several in a row) or ``line``.  ``known`` has ``digest, licence,
+    passage``.  Documents without a known licence, with empty or NULL texts give no row;
+    repeated rows count once.
     """
     def sized(size: int, parts: Column) -> Column:
         return F.transform(parts, lambda p: F.struct(F.lit(size).alias("size"), p.alias("part")))
 
-    parts = docs.select("doc_id", canonical_text(F.col("text")).alias("text")).select("doc_id", F.explode(F.concat(
+    canonical = docs.select("doc_id", canonical_text(F.col("text")).alias("text"))
+    whole = [(k["licence"], k["passage"]) for k in known.where("passage IS NOT NULL").collect()]
+    inside = (canonical.select("doc_id", F.explode(_passages_in(flat_text(F.col("text")), whole)).alias("found"))
+              .select("doc_id", "found.licence", "found.size"))
+    parts = canonical.select("doc_id", F.explode(F.concat(
         sized(1, F.array("text")), sized(2, F.split("text", "\\n *\\n")), sized(3, F.split("text", "\\n")))
     ).alias("found"))
     hits = (parts.where(F.trim("found.part") != "")
             .select("doc_id", "found.size", digest(F.col("found.part")).alias("digest"))
-            .join(known, "digest"))
-    return (hits.groupBy("doc_id", "licence").agg(F.min("size").alias("size"))
+            .join(known.select("digest", "licence"), "digest").select("doc_id", "licence", "size"))
+    return (hits.union(inside).groupBy("doc_id", "licence").agg(F.min("size").alias("size"))
             .select("doc_id", "licence", F.element_at(
                 F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("size")).alias("found_in")))
 

@@ -82,6 +82,7 @@ OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SO
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted, provided that the above copyright notice and this
 permission notice appear in all copies.
+
 """
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not

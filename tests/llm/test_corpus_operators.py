@@ -273,6 +273,15 @@ def test_licences_are_found_in_other_spellings(spark, empty):
     assert licence_scan.scan_licences(empty, known).count() == 0
 
 
+def test_whole_licences_are_found_inside_documents(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    rows = [(i, "/*\n * " + licence_texts.TEXTS[n][-1].replace("\n", "\n * ") + "\n */\n\nint main;")
+            for i, n in enumerate(names)]
+    found = licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       licence_scan.known_licences(spark)).collect()
+    assert sorted(map(tuple, found)) == [(i, n, "paragraph") for i, n in enumerate(names)]
+
+
 def test_quality_model_on_held_out_documents(spark, small, medium, docs, texts, empty):
     scores = quality_model.quality_scores_job(spark, medium)
     labels = spark.read.parquet(f"{medium}/labels.parquet")
