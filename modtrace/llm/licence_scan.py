@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..sources.tables import read_table
-from .licence_texts import NOTICES, TEXTS
+from .licence_texts import LONG_TEXTS, NOTICES, TEXTS
 
 #: Spellings and phrases that mean the same: what a text must contain for the pattern to
 #: apply at all, the pattern, and the common form.  They apply in this order.
@@ -71,7 +72,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
     digest that stands for two licences identifies neither and is left out.
     """
     rows = [(licence, text, False) for licence, texts in NOTICES.items() for text in texts]
-    rows += [(licence, text, True) for licence, texts in TEXTS.items() for text in texts]
+    rows += [(licence, text, True) for group in (TEXTS, LONG_TEXTS)
+             for licence, texts in group.items() for text in texts]
     rows += [(licence, part, False) for licence, texts in TEXTS.items() for text in texts
              for part in text.split("\n\n") if len(part.split()) >= PARAGRAPH_WORDS]
     canonical = canonical_text(F.col("text"))
@@ -106,8 +108,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``found_in`` is the largest part that is the licence's whole text: ``document``,
     ``paragraph`` (one or several in a row) or ``line``.  ``known`` has ``digest, licence,
-    passage``.  Documents without a known licence, with empty or NULL texts give no row;
-    repeated rows count once.
+    passage``.  A document that is a licence as a whole does not count for what it quotes.
+    Documents without a known licence, with empty or NULL texts give no row; repeated rows
+    count once.
     """
     def sized(size: int, parts: Column) -> Column:
         return F.transform(parts, lambda p: F.struct(F.lit(size).alias("size"), p.alias("part")))
@@ -122,7 +125,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     hits = (parts.where(F.trim("found.part") != "")
             .select("doc_id", "found.size", digest(F.col("found.part")).alias("digest"))
             .join(known.select("digest", "licence"), "digest").select("doc_id", "licence", "size"))
-    return (hits.union(inside).groupBy("doc_id", "licence").agg(F.min("size").alias("size"))
+    least = F.min("size").over(Window.partitionBy("doc_id"))
+    return (hits.union(inside).withColumn("least", least).where("size = 1 OR least > 1")
+            .groupBy("doc_id", "licence").agg(F.min("size").alias("size"))
             .select("doc_id", "licence", F.element_at(
                 F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("size")).alias("found_in")))
 

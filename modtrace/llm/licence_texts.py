@@ -1,21 +1,21 @@
 """Texts of known licences and licence notices, by SPDX identifier.
 
 ``NOTICES`` are the one-line statements that documents carry; ``TEXTS`` are whole
-licences and the headers that they ask to be put into files.
+licences and the headers that they ask to be put into files.  ``LONG_TEXTS`` are those
+kept as files in ``licences``.  The text of a GNU licence alone does not allow later
+versions, so it counts as ``-only``.
 """
 
+from pathlib import Path
+
 NOTICES = {
-    "MIT": ["Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "SPDX-License-Identifier: Apache-2.0"],
-    "GPL-2.0-only": ["Licensed under the GNU General Public License, version 2.",
-                     "SPDX-License-Identifier: GPL-2.0-only"],
-    "GPL-3.0-only": ["Licensed under the GNU General Public License, version 3.",
-                     "SPDX-License-Identifier: GPL-3.0-only"],
+    "MIT": ["Licensed under the MIT License."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "GPL-2.0-only": ["Licensed under the GNU General Public License, version 2."],
+    "GPL-3.0-only": ["Licensed under the GNU General Public License, version 3."],
     "LGPL-3.0-only": ["Licensed under the GNU Lesser General Public License, version 3."],
     "AGPL-3.0-only": ["Licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.",
-                "SPDX-License-Identifier: MPL-2.0"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0."],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
     "ISC": ["Licensed under the ISC License."],
@@ -104,3 +104,38 @@ TEXTS = {
                      _BSD_TERMS + _BSD_NAMES + _BSD_WARRANTY],
     "Apache-2.0": [_APACHE_HEADER],
 }
+
+#: GNU licences by the start of their identifier: the name's middle word and the version.
+_GNU = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"),
+        "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+for _id, (_kind, _version) in _GNU.items():
+    _name = f"GNU {_kind}General Public License"
+    _header = f"{_name} as published by the Free Software Foundation, "
+    NOTICES.setdefault(f"{_id}-only", [f"Licensed under the {_name}, version {_version}."])
+    NOTICES[f"{_id}-or-later"] = [f"Licensed under the {_name}, version {_version} or {later}."
+                                  for later in ("later", "any later version")]
+    TEXTS[f"{_id}-only"] = [f"{_header}version {_version} of the License"]
+    TEXTS[f"{_id}-or-later"] = [
+        f"{_header}{either}version {_version}{of}, or {option}any later version"
+        for either, of, option in (("either ", " of the License", "(at your option) "), ("either ", "", "(at your option) "),
+                                   ("", " of the License", "(at your option) "), ("", " of the License", ""))]
+
+
+def _forms(text: str) -> list[str]:
+    """A licence with and without its title and its guide for authors, and that guide.
+
+    The guide quotes a notice that allows later versions, which is no grant there.
+    """
+    terms, end, guide = text.partition("END OF TERMS AND CONDITIONS")
+    if not end:
+        return [text]
+    quoted, later, _ = guide.partition("any later version")
+    return [text, terms[max(0, terms.find("Preamble")):], *([quoted + later] if later else [])]
+
+
+LONG_TEXTS = {file.stem: _forms(file.read_text("utf-8"))
+              for file in sorted((Path(__file__).parent / "licences").glob("*.txt"))}
+
+for _id in {**NOTICES, **TEXTS, **LONG_TEXTS}:
+    if not _id.startswith("LicenseRef-"):
+        NOTICES.setdefault(_id, []).append(f"SPDX-License-Identifier: {_id}")

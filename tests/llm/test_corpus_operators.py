@@ -282,6 +282,20 @@ def test_whole_licences_are_found_inside_documents(spark):
     assert sorted(map(tuple, found)) == [(i, n, "paragraph") for i, n in enumerate(names)]
 
 
+def test_long_licences_later_versions_and_tags(spark):
+    long = [(text[0], name, "document") for name, text in licence_texts.LONG_TEXTS.items()]
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+              "General Public License as published by\nthe Free Software Foundation, either version 3 of the License, "
+              "or\n(at your option) any later version.\n\nimport os")
+    cases = [*long, (header, "GPL-3.0-or-later", "paragraph"),
+             ("# SPDX-License-Identifier: LGPL-2.1-or-later\nimport os", "LGPL-2.1-or-later", "line"),
+             ("// SPDX-License-Identifier: ISC\nint x;", "ISC", "line")]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    found = licence_scan.scan_licences(docs, licence_scan.known_licences(spark)).collect()
+    assert len(long) == 12
+    assert sorted(map(tuple, found)) == [(i, *c[1:]) for i, c in enumerate(cases)]
+
+
 def test_quality_model_on_held_out_documents(spark, small, medium, docs, texts, empty):
     scores = quality_model.quality_scores_job(spark, medium)
     labels = spark.read.parquet(f"{medium}/labels.parquet")
