@@ -4,19 +4,19 @@ Every place in a text starts a suffix, of which the first five words matter.  So
 their words, suffixes that begin with the same phrase lie together, and there are as many
 of them as the phrase has occurrences.
 
-1. A tally of fixed size tells which words and word pairs may be frequent at all.  Its
+1. A tally of fixed size tells which runs of up to three words may be frequent at all.  Its
    slots are shared, so it errs on one side only: what it rules out is infrequent for sure.
 2. Suffixes end where a phrase would become infrequent.  Equal ones of a stretch of texts are
-   sent as one, with their number, to the task that their three leading words choose, so
-   neither a frequent word nor a passage that many texts share lands in one task.
+   sent as one, with their number, to the task that their two leading words choose.  Pairs
+   that lead very many suffixes are spread by a third word.
 3. There a multikey three-way quicksort splits them by one word after the other.
    Suffixes equal in a word move on to the next; parts with too few suffixes are abandoned.
-   Phrases of up to two words are spread over tasks, so their counts are added up afterwards.
 4. Counts of phrases and of their parts then give the scores.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,13 +33,16 @@ LONGEST = 5
 LEAST = 100
 #: Phrases reported for each language.
 TOP = 2000
-#: Suffixes are routed by so many leading words.
-LEADING = 3
 #: Slots of the tally, one byte each, and the slices in which they are added up.
 SLOTS = 1 << 24
 SLICES = 256
+#: Loads that tell pairs which lead many suffixes, and the share of all from which one is spread.
+LOADS = 1 << 12
+HOT_SHARE = 1 / 512
 #: Bytes of text that are taken at once.
 STRETCH = 1 << 22
+#: Different words that a task keeps count of before it passes them on.
+MOST_WORDS = 1 << 20
 
 #: Characters that end a phrase, all written as a full stop.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -64,10 +67,17 @@ class Words:
         spelled = word_hashes(self.spelling)
         self.hashes = spelled[self.codes] + word_hashes([x.encode() for x in self.langs])[self.tongue] * _LANGUAGE_STEP
 
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tally's slot for every word, and for every pair of words from there on."""
-        single, pair = gram_hashes(self.hashes, 1), gram_hashes(self.hashes, 2)
-        return tuple((h % np.uint64(SLOTS)).astype(np.int32) for h in (single, pair))
+    def runs(self) -> list[np.ndarray]:
+        """A hash for each run of one, two and three words, by its first word."""
+        return [gram_hashes(self.hashes, size) for size in (1, 2, 3)]
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SLOTS)).astype(np.int32)
+
+
+def _load(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(40)).astype(np.int64) % LOADS
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
@@ -84,76 +94,96 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
         yield Words(langs, texts)
 
 
-def _frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """For every slot of the tally, whether ``least`` words or pairs fall into it."""
+def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every slot, whether ``least`` runs of words fall into it; for every load, whether it is hot."""
     top = min(least, 255)  # sums of counts cut off at the top reach it exactly if whole ones do
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(SLOTS, np.uint8)
+        tally, loads = np.zeros(SLOTS, np.uint8), np.zeros(LOADS, np.int64)
         for words in _stretches(batches):
-            single, pair = words.slots()
-            inside = words.codes > 0
-            for slots in (single[inside], pair[inside[:-1] & inside[1:]]):
-                slot, n = np.unique(slots, return_counts=True)
+            word = words.codes > 0
+            inside = [word, word[:-1] & word[1:], word[:-2] & word[1:-1] & word[2:]]
+            runs = [run[within] for run, within in zip(words.runs(), inside)]
+            for run in runs:
+                slot, n = np.unique(_slot(run), return_counts=True)
                 tally[slot] = np.minimum(tally[slot] + n, top)
-        for at, part in enumerate(tally.reshape(SLICES, -1)):
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part.tobytes()])],
-                                                 ["slice", "counts"])
+            loads += np.bincount(_load(runs[1]), minlength=LOADS)
+        found = [(at, part.tobytes()) for at, part in enumerate(tally.reshape(SLICES, -1)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, (SLICES, loads.tobytes()))], ["slice", "counts"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = np.frombuffer(counts, np.uint8)
-                sums[at] = np.minimum(sums.get(at, 0) + counts.astype(np.uint16), top)
+                if at == SLICES:
+                    sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int64)
+                else:
+                    sums[at] = np.minimum(sums.get(at, 0) + np.frombuffer(counts, np.uint8).astype(np.uint16), top)
         for at, total in sums.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([at], pa.int32()), pa.array([np.packbits(total >= top).tobytes()])], ["slice", "counts"])
+            marked = total > max(total.sum() * HOT_SHARE, least) if at == SLICES else total >= top
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.packbits(marked).tobytes()])],
+                                             ["slice", "counts"])
 
-    schema = "slice int, counts binary"
+    schema = "slice bigint, counts binary"
     # One bit a slot reaches the caller, 2 MB in all, whatever the input.
-    parts = texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    frequent = np.zeros((SLICES, SLOTS // SLICES // 8), np.uint8)
-    for part in parts:
-        frequent[part["slice"]] = np.frombuffer(part["counts"], np.uint8)
-    return frequent.ravel()
+    frequent, hot = np.zeros((SLICES, SLOTS // SLICES // 8), np.uint8), np.zeros(LOADS // 8, np.uint8)
+    for at, marked in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+        (hot if at == SLICES else frequent[at])[:] = np.frombuffer(marked, np.uint8)
+    return frequent.ravel(), hot
+
 
+def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``lang, words, n``: the beginnings of suffixes that may be frequent, equal ones together.
 
-    Each suffix is there, if need be without any word, so that ``n`` adds up to all words.
+def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
+    """``lang, leading, words, n``: beginnings of suffixes that may be frequent, equal ones together.
+
+    Rows with ``leading = 1`` are single words; those ruled out count as one without letters, so
+    that ``n`` adds up to all words.  Others are phrases, routed by 2 or 3 words.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, hot))
+
+    def rows(langs: Iterable[str], leading: Iterable[int], spelled: list[bytes], n: Iterable[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(leading, pa.int32()), pa.array(spelled, pa.binary()).cast(pa.string()),
+             pa.array(n, pa.int64())], ["lang", "leading", "words", "n"])
+
+    def phrases(words: Words, likely: list[np.ndarray], spread: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(likely[1])
+        window = np.zeros((len(starts), LONGEST + 2), np.int64)
+        window[:, 0], window[:, 1] = words.tongue[starts], 2 + spread[starts]
+        window[:, 2], window[:, 3] = words.codes[starts], words.codes[starts + 1]
+        going = np.ones(len(starts), bool)
+        for depth in range(2, LONGEST):
+            going[going] = likely[2][np.minimum(starts[going] + depth - 2, len(likely[2]) - 1)]
+            window[going, depth + 2] = words.codes[starts[going] + depth]
+        window = window[np.lexsort(window.T[::-1])]
+        first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]).any(1)][:len(window)])
+        spelled = [b" ".join([words.spelling[c] for c in row if c]) for row in window[first, 2:].tolist()]
+        return rows(words.langs[window[first, 0]], window[first, 1], spelled, np.diff(np.r_[first, len(window)]))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        frequent, hot = shared.value
+        single: Counter = Counter()
         for words in _stretches(batches):
-            single, pair = words.slots()
-            likely = [(bits[s >> 3] >> (7 - (s & 7)) & 1).astype(bool) for s in (single, pair)]
-            size = len(words.codes)
-            starts = np.flatnonzero(words.codes > 0)
-            open_ = likely[0][starts]
-            window = np.zeros((len(starts), LONGEST + 1), np.int64)
-            window[:, 0] = words.tongue[starts]
-            window[open_, 1] = words.codes[starts[open_]]
-            for depth in range(1, LONGEST):
-                at = starts + depth
-                inside = at < size
-                at = np.where(inside, at, 0)
-                open_ = open_ & inside & (words.codes[at] > 0) & likely[1][np.maximum(at - 1, 0)] & likely[0][at]
-                window[open_, depth + 1] = words.codes[at[open_]]
-            phrase = window[:, 2] > 0
-            for rows in (window[~phrase, :2], window[phrase]):
-                rows = rows[np.lexsort(rows.T[::-1])]
-                first = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(1)][:len(rows)])
-                spelled = [b" ".join([words.spelling[c] for c in row if c]) for row in rows[first, 1:].tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.langs[rows[first, 0]], pa.string()), pa.array(spelled, pa.binary()).cast(pa.string()),
-                     pa.array(np.diff(np.r_[first, len(rows)]), pa.int64())], ["lang", "words", "n"])
-
-    return texts.mapInArrow(cut, "lang string, words string, n bigint")
+            runs, word = words.runs(), words.codes > 0
+            likely = [_marked(frequent, _slot(run)) for run in runs]
+            codes = words.codes[word] * likely[0][word]
+            found, n = np.unique(words.tongue[word] * len(words.spelling) + codes, return_counts=True)
+            for at, count in zip(found.tolist(), n.tolist()):
+                tongue, code = divmod(at, len(words.spelling))
+                single[words.langs[tongue], words.spelling[code] if code else b""] += count
+            if len(single) > MOST_WORDS:
+                yield rows([k[0] for k in single], [1] * len(single), [k[1] for k in single], list(single.values()))
+                single.clear()
+            likely[1] &= word[:-1] & word[1:]
+            likely[2] &= likely[1][:-1] & likely[1][1:]
+            if likely[1].any():
+                yield phrases(words, likely, _marked(hot, _load(runs[1])))
+        yield rows([k[0] for k in single], [1] * len(single), [k[1] for k in single], list(single.values()))
+
+    return texts.mapInArrow(cut, "lang string, leading int, words string, n bigint")
 
 
 def sorted_prefixes(keys: np.ndarray, counts: np.ndarray, least: int, whole_from: int
@@ -202,15 +232,18 @@ def _words(phrase: str, count: Column) -> Column:
 
 
 def _counted(suffixes: DataFrame, least: int) -> DataFrame:
-    """``lang, words, length, n``: occurrences of phrases; up to two words, of their parts."""
+    """``lang, words, length, n``: occurrences of words and phrases; of hot pairs, in parts.
+
+    Rows of length 0 add up to a language's words.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         rows = pa.Table.from_batches(batches)
+        leading, counts = rows["leading"].to_numpy(), rows["n"].to_numpy()
         langs = rows["lang"].combine_chunks().dictionary_encode()
-        spelled = rows["words"].to_pylist()
-        split = [s.split(" ") if s else [] for s in spelled]
+        split = [s.split(" ") if s else [] for s in rows["words"].to_pylist()]
         flat = pa.array([w for s in split for w in s], pa.string()).dictionary_encode()
         lengths = np.fromiter(map(len, split), np.int64, len(split))
         keys = np.zeros((len(split), LONGEST + 1), np.int64)
@@ -218,14 +251,18 @@ def _counted(suffixes: DataFrame, least: int) -> DataFrame:
         row = np.repeat(np.arange(len(split)), lengths)
         column = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
         keys[row, column] = flat.indices.to_numpy() + 1
-        at, depth, total = sorted_prefixes(keys, rows["n"].to_numpy(), least, LEADING + 1)
-        yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(langs.indices.take(pa.array(at))),
-             pa.array([" ".join(split[i][:d - 1]) for i, d in zip(at.tolist(), depth.tolist())], pa.string()),
-             pa.array(depth - 1, pa.int32()), pa.array(total, pa.int64())], ["lang", "words", "length", "n"])
-
-    leading = _words("words", F.lit(LEADING))
-    return (suffixes.repartition("lang", leading)
+        for routed in (1, 2, 3):
+            chosen = np.flatnonzero(leading == routed)
+            # A key stands for the language too, so phrases of ``routed`` words have one more.
+            at, depth, total = sorted_prefixes(keys[chosen], counts[chosen], least, routed + 1)
+            whole = depth > (0 if routed == 1 else 2)
+            at, depth, total = chosen[at[whole]], depth[whole] - 1, total[whole]
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(langs.indices.take(pa.array(at))),
+                 pa.array([" ".join(split[i][:d]) for i, d in zip(at.tolist(), depth.tolist())], pa.string()),
+                 pa.array(depth, pa.int32()), pa.array(total, pa.int64())], ["lang", "words", "length", "n"])
+
+    return (suffixes.repartition("lang", "leading", _words("words", F.col("leading")))
             .mapInArrow(count, "lang string, words string, length int, n bigint"))
 
 
@@ -237,7 +274,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
                         ).where("text IS NOT NULL")
-    counted = work_table(_counted(_suffixes(texts, _frequent_slots(texts, least)), least), "counted")
+    counted = work_table(_counted(_suffixes(texts, *_tally(texts, least)), least), "counted")
     totals = counted.where("length = 0").groupBy("lang").agg(F.sum("n").alias("total"))
     phrases = (counted.where("length > 0").groupBy("lang", "words", "length").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= least))
