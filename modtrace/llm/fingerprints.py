@@ -33,6 +33,8 @@ COMMON_WORDS = (
     "的 是 不 了 在 有 の に は を が า น ร").split()
 #: Letters of scripts that put no blanks between words; each of them counts as a word.
 UNSPACED = "[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF]"
+#: Signatures are CRC-32 sums less this number, which keeps their order and fits 32 bits.
+HALF = 1 << 31
 WORD_GAP = "[^\\p{L}\\p{M}\\p{N}]+"
 #: Sizes double from class to class.  Sets more than so many classes apart are not compared, and
 #: a likeness that such sets may have counts as none.
@@ -59,7 +61,7 @@ def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     after = F.slice(spots, 2, F.size(spots))
     chains = F.zip_with(spots, after, lambda here, following: F.when(
         here.contains(">"), F.concat_ws(" ", F.substring_index(here, ">", -2), F.substring_index(following, ">", -1))))
-    hashes = F.transform(F.filter(chains, lambda c: c.isNotNull()), lambda c: F.crc32(c.cast("binary")))
+    hashes = F.transform(F.filter(chains, lambda c: c.isNotNull()), lambda c: (F.crc32(c.cast("binary")) - HALF).cast("int"))
     return (df.withColumn(words, F.array_remove(F.split(spaced, WORD_GAP), ""))
             .withColumn(spots, F.when(F.size(words) > 0, F.split(F.concat(F.lit("^>"), joined), " "))
                         .otherwise(F.array().cast("array<string>")))
@@ -68,7 +70,7 @@ def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
 
 def as_fingerprint(signatures: str) -> Column:
     """A set of signatures as text, eight hexadecimal digits for each."""
-    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
+    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s + HALF)), 8, "0")), "")
 
 
 def size_class(signatures: str) -> Column:
@@ -109,8 +111,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signed = with_signatures(texts, "text", "signatures")
     ring = _next_documents(texts)
-    lent = (signed.withColumnRenamed("doc_id", "next_id").join(ring, "next_id")
-            .groupBy("doc_id").agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("most")).alias("text"),
+    # Both joins read the texts by doc_id, so Spark shuffles them once.
+    lent = (signed.join(ring.withColumnRenamed("doc_id", "borrower"), F.col("doc_id") == F.col("next_id"))
+            .groupBy(F.col("borrower").alias("doc_id")).agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("most")).alias("text"),
                                                   "signatures")).alias("next")))
     third = (F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third),
