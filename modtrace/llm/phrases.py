@@ -6,7 +6,7 @@ of them as the phrase has occurrences.
 
 1. A tally of fixed size tells which runs of up to three words may be frequent at all.  Its
    slots are shared, so it errs on one side only: what it rules out is infrequent for sure.
-2. Suffixes end where a phrase would become infrequent.  Equal ones of a stretch of texts are
+2. Suffixes end where a phrase would become infrequent.  Equal ones of a task's texts are
    sent as one, with their number, to the task that their two leading words choose.  Pairs
    that lead very many suffixes are spread by a third word.
 3. There a multikey three-way quicksort splits them by one word after the other.
@@ -41,8 +41,8 @@ LOADS = 1 << 12
 HOT_SHARE = 1 / 512
 #: Bytes of text that are taken at once.
 STRETCH = 1 << 22
-#: Different words that a task keeps count of before it passes them on.
-MOST_WORDS = 1 << 20
+#: Different suffixes that a task keeps count of before it passes them on.
+MOST_HELD = 1 << 19
 
 #: Characters that end a phrase, all written as a full stop.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -144,12 +144,13 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
     """
     shared = texts.sparkSession.sparkContext.broadcast((frequent, hot))
 
-    def rows(langs: Iterable[str], leading: Iterable[int], spelled: list[bytes], n: Iterable[int]) -> pa.RecordBatch:
+    def rows(held: Counter) -> pa.RecordBatch:
+        langs, leading, spelled = zip(*held)
         return pa.RecordBatch.from_arrays(
             [pa.array(langs, pa.string()), pa.array(leading, pa.int32()), pa.array(spelled, pa.binary()).cast(pa.string()),
-             pa.array(n, pa.int64())], ["lang", "leading", "words", "n"])
+             pa.array(list(held.values()), pa.int64())], ["lang", "leading", "words", "n"])
 
-    def phrases(words: Words, likely: list[np.ndarray], spread: np.ndarray) -> pa.RecordBatch:
+    def add_phrases(held: Counter, words: Words, likely: list[np.ndarray], spread: np.ndarray) -> None:
         starts = np.flatnonzero(likely[1])
         window = np.zeros((len(starts), LONGEST + 2), np.int64)
         window[:, 0], window[:, 1] = words.tongue[starts], 2 + spread[starts]
@@ -160,12 +161,12 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
             window[going, depth + 2] = words.codes[starts[going] + depth]
         window = window[np.lexsort(window.T[::-1])]
         first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]).any(1)][:len(window)])
-        spelled = [b" ".join([words.spelling[c] for c in row if c]) for row in window[first, 2:].tolist()]
-        return rows(words.langs[window[first, 0]], window[first, 1], spelled, np.diff(np.r_[first, len(window)]))
+        for (tongue, leading, *codes), n in zip(window[first].tolist(), np.diff(np.r_[first, len(window)]).tolist()):
+            held[words.langs[tongue], leading, b" ".join([words.spelling[c] for c in codes if c])] += n
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, hot = shared.value
-        single: Counter = Counter()
+        held: Counter = Counter()
         for words in _stretches(batches):
             runs, word = words.runs(), words.codes > 0
             likely = [_marked(frequent, _slot(run)) for run in runs]
@@ -173,15 +174,16 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
             found, n = np.unique(words.tongue[word] * len(words.spelling) + codes, return_counts=True)
             for at, count in zip(found.tolist(), n.tolist()):
                 tongue, code = divmod(at, len(words.spelling))
-                single[words.langs[tongue], words.spelling[code] if code else b""] += count
-            if len(single) > MOST_WORDS:
-                yield rows([k[0] for k in single], [1] * len(single), [k[1] for k in single], list(single.values()))
-                single.clear()
+                held[words.langs[tongue], 1, words.spelling[code] if code else b""] += count
             likely[1] &= word[:-1] & word[1:]
             likely[2] &= likely[1][:-1] & likely[1][1:]
             if likely[1].any():
-                yield phrases(words, likely, _marked(hot, _load(runs[1])))
-        yield rows([k[0] for k in single], [1] * len(single), [k[1] for k in single], list(single.values()))
+                add_phrases(held, words, likely, _marked(hot, _load(runs[1])))
+            if len(held) > MOST_HELD:
+                yield rows(held)
+                held.clear()
+        if held:
+            yield rows(held)
 
     return texts.mapInArrow(cut, "lang string, leading int, words string, n bigint")
 
