@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (audits, cleaning, defects, incremental, kpis, link, rejects, replicate,
-                    schedule, stored, tracing)
+                    schedule, stored, tracing, waiting)
 from .session import build_session
 from .streaming import jobs as streaming
 from .streaming import tester_days
@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "link_all_sites": link.link_all_sites_job,
     "latest_assembly": link.latest_assembly_job,
     "link_incremental": incremental.link_incremental_job,
+    "link_waiting": waiting.link_waiting_job,
     "defect_report": defects.defect_report_job,
     "defect_report_all_sites": defects.defect_report_all_sites_job,
     "classify_modules": defects.classify_modules_job,

@@ -2,16 +2,16 @@
 
 The link needs each module's latest attempt over the *whole* assembly history.
 Recomputing that on every incremental or streaming run scans a history that only grows.
-The index is an append-only table of attempts instead:
+The index keeps the attempts in a layered table instead:
 
-1. the assembly files that no refresh has read yet are found by name and change time,
-   so rows count as soon as they are visible, whatever load time they carry;
-2. their latest attempts per (plant, module) are appended, and stored files stay as
-   they are;
+1. the assembly files that no refresh has read yet are found by name and change time in the
+   file system, so rows count as soon as they are visible, whatever load time they carry;
+2. their latest attempts per (plant, module) are appended, and stored ones stay as they are;
 3. the files are noted as read only after that.  A refresh that stops in between is
    repeated by the next one, which is harmless, as ranking an attempt twice changes
    nothing;
-4. readers rank the stored attempts of a module once more.
+4. readers rank the stored attempts of a module once more.  Few modules are looked up in their
+   part of the index alone.
 
 A link run so reads a few rows per module instead of the history.  The index stores
 attempts as recorded; the line code is recoded when the link reads it.
@@ -19,22 +19,42 @@ attempts as recorded; the line code is recoded when the link reads it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import COB_RECODE, recode
 from ..operators.relational import latest_per_key
-from ..session import path_exists
-from ..sinks.files import record_schema, stored_schema
-from .link import ATTEMPT_ORDER, tested_modules
+from ..sinks.layered import BUCKETS, LayeredTable, bucket_of
+from .link import ATTEMPT_ORDER, NARROW_MAX_MODULES
 from .sqlparts import ASSEMBLY_COLS, LINKED_COLS
 
+FILE_COLUMNS = ["file", "modified"]
 FILE_SCHEMA = "file string, modified string"
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows.select(*ASSEMBLY_COLS), ["area", "sid"],
-                          [c for c in ATTEMPT_ORDER if c not in ("area", "sid")])
+    return latest_per_key(rows, ["area", "sid"], [c for c in ATTEMPT_ORDER if c not in ("area", "sid")])
+
+
+def _attempts(spark: SparkSession, index_path: str) -> LayeredTable:
+    return LayeredTable(spark, f"{index_path}/attempts", _latest, cluster_by="sid")
+
+
+def _files_of(table: DataFrame) -> DataFrame:
+    """``file, modified`` of the files behind a table, one row each, without opening them."""
+    paths = [unquote(path) for path in table.inputFiles()]
+    if not paths:
+        return table.sparkSession.createDataFrame([], FILE_SCHEMA)
+    return table.sparkSession.read.format("binaryFile").load(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").cast("string").alias("modified"))
+
+
+def add_attempts(spark: SparkSession, assembly: DataFrame, index_path: str) -> None:
+    """Add assembly rows to the index; adding them again changes nothing."""
+    _attempts(spark, index_path).append(assembly.where(F.col("sid").isNotNull()).select(*ASSEMBLY_COLS))
 
 
 def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path: str) -> int:
@@ -43,49 +63,52 @@ def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path:
     ``assembly`` must come straight from a file table.  Every plant's rows are added;
     readers pick their plants.
     """
-    attempts, read = f"{index_path}/attempts", f"{index_path}/files"
-    files = assembly.select(F.col("_metadata.file_path").alias("file"),
-                            F.col("_metadata.file_modification_time").cast("string").alias("modified"))
-    fresh = files.distinct()
-    first = not path_exists(spark, read)
+    read = LayeredTable(spark, f"{index_path}/files", lambda files: files.dropDuplicates(FILE_COLUMNS))
+    fresh, first = _files_of(assembly), not read.exists()
     if not first:
-        fresh = fresh.join(spark.read.schema(FILE_SCHEMA).parquet(read), ["file", "modified"], "left_anti")
+        fresh = fresh.join(read.read(), FILE_COLUMNS, "left_anti")
     # One row per file, not per record, reaches the driver.
     found = [tuple(r) for r in fresh.collect()]
     if not found and not first:
         return 0
     rows = assembly if first else assembly.where(F.col("_metadata.file_path").isin([f for f, _ in found]))
-    latest = _latest(rows.where(F.col("sid").isNotNull()))
-    if stored_schema(spark, attempts) is None:
-        record_schema(spark, attempts, latest.schema)
-    latest.write.mode("append").parquet(attempts)
-    spark.createDataFrame(found, FILE_SCHEMA).coalesce(1).write.mode("append").parquet(read)
+    add_attempts(spark, rows, index_path)
+    read.append(spark.createDataFrame(found, FILE_SCHEMA).coalesce(1))
     return len(found)
 
 
-def indexed_latest(spark: SparkSession, index_path: str, plants: list[str],
-                   recode_cob: bool = True, modules: DataFrame | None = None) -> DataFrame:
+def indexed_latest(spark: SparkSession, index_path: str, plants: list[str], recode_cob: bool = True,
+                   modules: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
     """Latest attempts of ``plants`` from the index, line code recoded.
 
-    ``modules`` (one column, ``moduleid``) optionally restricts the ranking.
+    ``modules`` (one column, ``moduleid``) optionally restricts them, and ``buckets`` names the
+    parts of the index that hold these modules.
     """
-    attempts = f"{index_path}/attempts"
-    rows = (spark.read.schema(stored_schema(spark, attempts)).parquet(attempts)
-            .where(F.col("area").isin(*plants)))
+    best = _attempts(spark, index_path).read(buckets).where(F.col("area").isin(*plants))
     if modules is not None:
-        rows = rows.join(modules, rows["sid"] == modules["moduleid"], "left_semi")
-    best = _latest(rows)
+        best = best.join(modules, best["sid"] == modules["moduleid"], "left_semi")
     if recode_cob:
         best = best.withColumn("cob", recode("cob", COB_RECODE))
     return best.select(*ASSEMBLY_COLS)
 
 
-def link_with_index(spark: SparkSession, tests: DataFrame, index_path: str,
-                    plants: list[str]) -> DataFrame:
-    """Tests joined to their modules' latest attempts read from the index.
+def latest_of_tested(spark: SparkSession, tests: DataFrame, index_path: str,
+                     plants: list[str]) -> DataFrame:
+    """Latest attempts, read from the index, of the modules that ``tests`` name.
 
     When the window's module ids are few, the index is first narrowed to
-    them by a broadcast semi join, so a run shuffles only its own modules.
+    them by a broadcast semi join, so a run shuffles only its own modules.  If they also
+    fall into few parts of the index, it reads only these.
     """
-    latest = indexed_latest(spark, index_path, plants, modules=tested_modules(tests))
+    ids = tests.select("moduleid").where(F.col("moduleid").isNotNull()).distinct()
+    count, parts = ids.agg(F.count("*"), F.collect_set(bucket_of("moduleid"))).first()
+    return indexed_latest(spark, index_path, plants,
+                          modules=F.broadcast(ids) if count <= NARROW_MAX_MODULES else None,
+                          buckets=sorted(parts) if len(parts) < BUCKETS // 2 else None)
+
+
+def link_with_index(spark: SparkSession, tests: DataFrame, index_path: str,
+                    plants: list[str]) -> DataFrame:
+    """Tests joined to their modules' latest attempts read from the index."""
+    latest = latest_of_tested(spark, tests, index_path, plants)
     return tests.join(latest, tests["moduleid"] == latest["sid"], "inner").select(*LINKED_COLS)

@@ -14,11 +14,12 @@ from ..functions.text import trim_controls
 from ..operators.normalize import parse_counters, to_clean_text
 from ..operators.relational import latest_with_ties
 from ..session import new_workspace
+from ..sinks.keyed import read_keyed
 from ..sources.tables import Tables
 from .cleaning import equipment_text_sql
 from .link import DEFAULT_WINDOW, PLANTS, tagged_tests
 from .rejects import COUNTERS, split_counters
-from .replicate import EQUIPMENT_COLUMNS, FIRST_LOAD, replicate_full_job
+from .replicate import EQUIPMENT_COLUMNS, FIRST_LOAD, replicate_full_job, target_from_settings
 from .sqlparts import TRIM_SET, counter_sign, tagged_tests_cte
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -105,8 +106,13 @@ def reject_load_audit_job(spark: SparkSession, data_dir: str,
 
 def mirror_audit_job(spark: SparkSession, data_dir: str, as_of: str = FIRST_LOAD,
                      workspace: str | None = None) -> DataFrame:
-    """Mirror the equipment table, then check it against the change extract."""
-    mirror = replicate_full_job(spark, data_dir, as_of, workspace)
+    """Check the text mirror against the change extract, without changing it.
+
+    The mirror is the one that ``spark.replicate.target`` names.  Where that is unset, the
+    equipment table is mirrored into a folder of this run first.
+    """
+    stored = target_from_settings(spark, "")
+    mirror = read_keyed(spark, stored) if stored else replicate_full_job(spark, data_dir, as_of, workspace)
     extract = Tables(spark, data_dir)("equipment_delta").select(*EQUIPMENT_COLUMNS)
     return stale_values(mirror, to_clean_text(extract))
 

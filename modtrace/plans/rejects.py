@@ -14,7 +14,7 @@ unpivot.  No shuffle is needed anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import previous_day, shift, timestamp_in
@@ -31,6 +31,7 @@ COUNTER_SUFFIX = "_fail_cnt"
 REJECT_COLS = ["workshop_code", "eqid", "part_spec", "moduleid", "ngtype", "mdate"]
 DEFAULT_AS_OF = "2024-04-15 06:00:00"
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+TIME_FORM = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def label_of(counter: str) -> str:
@@ -38,14 +39,17 @@ def label_of(counter: str) -> str:
     return counter[: -len(COUNTER_SUFFIX)] if counter.endswith(COUNTER_SUFFIX) else counter
 
 
-def split_counters(assembly: DataFrame, bits: int | None = None,
-                   observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+def split_counters(assembly: DataFrame, bits: int | None = None, observation: Observation | None = None,
+                   fault: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(good rows with parsed ``<counter>_value`` columns, quarantined rows with ``reason``).
 
     Rejects only depend on whether a counter is above 0, so by default its sign is read;
-    ``bits`` asks for the value, which must then fit.
+    ``bits`` asks for the value, which must then fit.  ``fault`` is another reason for quarantine,
+    or NULL for a sound row.
     """
     parsed = parse_counters(assembly, COUNTERS, bits)
+    if fault is not None:
+        parsed = parsed.withColumn("reason", F.coalesce("reason", fault))
     good, bad = split_valid(parsed, F.col("reason").isNotNull(), observation)
     value_cols = [c + "_value" for c in COUNTERS]
     return good.drop("reason"), bad.drop(*value_cols)
@@ -61,7 +65,10 @@ def counters_to_labels(assembly: DataFrame, keep: list[str]) -> DataFrame:
 def reject_rows(assembly: DataFrame, extra: list | None = None,
                 observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(reject rows, quarantined source rows) for the given assembly rows."""
-    good, bad = split_counters(assembly, observation=observation)
+    start = F.col("main_aa_start")
+    sound = start.rlike(TIME_FORM) & start.try_cast("timestamp_ntz").isNotNull()
+    good, bad = split_counters(assembly, observation=observation,
+                               fault=F.when(start.isNotNull() & ~sound, "main_aa_start: not a time"))
     shaped = good.select(
         clean_text("cob").alias("workshop_code"), clean_text("eid").alias("eqid"),
         clean_text("device_num").alias("part_spec"), clean_text("sid").alias("moduleid"),

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import production_lookback
 from ..session import new_workspace
-from ..sinks.files import read_back, text_schema
 from ..sources.external import SourceSpec, read_source
 from ..sources.tables import Tables
-from .defects import DEFAULT_AS_OF, DEFECT_COLS, defect_rows, prepare_lookups
+from .defects import DEFAULT_AS_OF, defect_rows, prepare_lookups
 from .incremental import CursorStore, link_increment, read_linked
 from .link import PLANTS
 from .rejects import export_rejects_for_day
-from .stored import store_defects
+from .stored import read_defects, store_defects
 
 FIRST_CURSOR = "2024-03-01 00:00:00"
 
@@ -41,7 +40,7 @@ def nightly_run(spark: SparkSession, tables: Tables, as_of: str, workspace: str,
         linked = read_linked(spark, f"{workspace}/linked/{plant}", since=lo) \
             .where(F.col("testtime") > F.lit(lo))
         store_defects(spark, defect_rows(linked, lookups, [plant], as_of),
-                      f"{workspace}/defects", [plant])
+                      f"{workspace}/defects")
     export_rejects_for_day(spark, tables.assembly, as_of, f"{workspace}/rejects",
                            f"{workspace}/reject_quarantine")
 
@@ -51,7 +50,7 @@ def daily_quality_run_job(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """One nightly run into fresh tables; returns the stored defects table."""
     ws = workspace or new_workspace(spark, "nightly")
     nightly_run(spark, Tables(spark, data_dir), as_of, ws)
-    return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
+    return read_defects(spark, f"{ws}/defects")
 
 
 SCAN_COLUMNS = ["eq_id", "eq_code", "eq_name", "workshop_code", "model", "capacity",

@@ -1,9 +1,9 @@
-"""The stored defects table: keyed by (sid, area, cob), partitioned by plant.
+"""The stored defects table, keyed by (sid, area, cob).
 
 Each report run is conformed to the 26-column text schema (NULL key fields
-fail the write) and upserted; rows are never deleted, so the table means
-"was reported at least once".  Partitioning by plant lets one plant's run
-rewrite only that plant's partition.
+fail the write) and appended; of a key's rows, the latest run's counts.  Rows are
+never deleted, so the table means "was reported at least once".  It is a layered
+table, as a nightly report is small beside all that a plant ever reported.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import production_lookback
+from ..operators.relational import latest_per_key
 from ..session import new_workspace
 from ..sinks.files import read_back, text_schema
-from ..sinks.keyed import upsert_table
+from ..sinks.layered import LAYER, LayeredTable
 from ..sources.tables import Tables
 from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, JoinReadyLookups,
                       conform_defects, defect_rows, defect_rows_by_run, flagged_serials,
@@ -24,15 +25,22 @@ from .defects import (DEFAULT_AS_OF, DEFECT_COLS, DEFECT_KEY, JoinReadyLookups,
 from .link import DEFAULT_PLANT
 
 
-def store_defects(spark: SparkSession, report: DataFrame, target: str,
-                  plants: list[str] | None = None) -> None:
-    """Conform report rows and upsert them into the defects table.
+def defects_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The defects table at ``path``: one row per key, from the last run that reported it."""
+    return LayeredTable(spark, path, lambda rows: latest_per_key(rows, DEFECT_KEY, [LAYER]))
 
-    ``plants`` names the plant partitions the report can touch (its rows
-    carry their plant label), which lets the upsert run as a single job.
-    """
-    upsert_table(spark, target, conform_defects(report), DEFECT_KEY, partition_by=["area"],
-                 partitions=[(p,) for p in plants] if plants else None)
+
+def read_defects(spark: SparkSession, path: str) -> DataFrame:
+    """The stored defects, in column order; none before the first run."""
+    table = defects_table(spark, path)
+    if not table.exists():
+        return spark.createDataFrame([], text_schema(DEFECT_COLS))
+    return table.read().select(*DEFECT_COLS)
+
+
+def store_defects(spark: SparkSession, report: DataFrame, target: str) -> None:
+    """Conform report rows and add them to the defects table."""
+    defects_table(spark, target).append(conform_defects(report))
 
 
 def run_report(spark: SparkSession, tables: Tables, plant: str, as_of: str,
@@ -41,7 +49,7 @@ def run_report(spark: SparkSession, tables: Tables, plant: str, as_of: str,
     lo, _ = production_lookback(as_of)
     report = defect_rows(report_linked(tables, [plant], as_of, after=lo),
                          lookups or tables.lookups(), [plant], as_of)
-    store_defects(spark, report, target, [plant])
+    store_defects(spark, report, target)
 
 
 def daily_times(first_day: str, last_day: str, at: str = "12:00:00") -> list[str]:
@@ -61,7 +69,7 @@ def defect_report_stored_job(spark: SparkSession, data_dir: str, plant: str = DE
     """One report run stored into an empty defects table, read back."""
     ws = workspace or new_workspace(spark, "defects")
     run_report(spark, Tables(spark, data_dir), plant, as_of, f"{ws}/defects")
-    return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
+    return read_defects(spark, f"{ws}/defects")
 
 
 def store_history(spark: SparkSession, tables: Tables, plant: str, runs: list[str],
@@ -77,7 +85,7 @@ def store_history(spark: SparkSession, tables: Tables, plant: str, runs: list[st
     stored = read_back(spark, reports, schema=by_run.schema)
     for as_of in sorted(runs):
         report = stored.where(F.col("run") == as_of)
-        store_defects(spark, report.select(*DEFECT_COLS), f"{workspace}/defects", [plant])
+        store_defects(spark, report.select(*DEFECT_COLS), f"{workspace}/defects")
 
 
 def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -89,7 +97,7 @@ def defect_history_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_
     """
     ws = workspace or new_workspace(spark, "defect-history")
     store_history(spark, Tables(spark, data_dir), plant, runs or DEFAULT_RUNS, ws)
-    return read_back(spark, f"{ws}/defects", DEFECT_COLS, text_schema(DEFECT_COLS))
+    return read_defects(spark, f"{ws}/defects")
 
 
 DEFAULT_RUNS = daily_times("2024-05-01", "2024-05-31")

@@ -9,8 +9,8 @@ at-least-once replay of an interrupted batch into exactly-once results:
   rows, the batch's tests are linked against it, the linked rows go to
   ``changes/batch=<id>`` (overwritten on replay) and are upserted by ``id``
   into the linked table;
-* latest-test state: per-module state is kept in a table bucketed by a hash
-  of the module id; a batch rewrites only the buckets it touches;
+* latest-test state: a batch adds its modules' latest rows to a layered table, which
+  readers merge; nothing stored is rewritten;
 * rejects: rows and quarantine go to ``batch=<id>`` folders (overwritten on
   replay);
 * mirror: rows are upserted by key and never replace a newer stored row.
@@ -40,14 +40,14 @@ from ..plans.rejects import REJECT_COLS, reject_rows
 from ..plans.replicate import (EQUIPMENT_COLUMNS, FIRST_LOAD, STAMP, mirror_rows,
                                replicate_full_job, target_from_settings)
 from ..plans.sqlparts import LINKED_COLS, cleaned_linked_sql
-from ..session import new_workspace, path_exists
+from ..session import new_workspace
 from ..sinks.files import read_back
 from ..sinks.keyed import read_keyed, upsert_table
+from ..sinks.layered import LayeredTable
 from ..sources.tables import Tables
 from .sources import stream_folder, stream_table
 
 STREAM_START = "2024-03-01 00:00:00"
-STATE_BUCKETS = 64
 #: Most files that one batch takes, so that a first run does not read the whole backlog at once.
 FILES_PER_BATCH = 256
 
@@ -113,39 +113,24 @@ def link_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLA
     return read_linked(spark, f"{ws}/linked")
 
 
-STATE_SCHEMA = T.StructType(
-    [f for f in LINKED_SCHEMA.fields if f.name != "test_day"]
-    + [T.StructField("bucket", T.IntegerType())])
+def latest_state(spark: SparkSession, workspace: str, plant: str) -> LayeredTable:
+    """Each module's rows at its latest valid test time, with ties and without exact copies."""
+    return LayeredTable(spark, f"{workspace}/latest_state",
+                        lambda rows: latest_rows(rows.select(*LINKED_COLS), [plant]).select(*LINKED_COLS))
 
 
 def run_latest_state(spark: SparkSession, plant: str, changes: str, workspace: str,
                      processing_time: str | None = None) -> None:
-    """Per-module latest valid test rows, updated from a stream of linked rows."""
-    state_path = f"{workspace}/latest_state"
-    bucket = F.pmod(F.xxhash64("sid"), F.lit(STATE_BUCKETS)).cast("int")
-    change_schema = T.StructType([f for f in LINKED_SCHEMA.fields if f.name != "test_day"])
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        cand = latest_rows(batch.select(*LINKED_COLS), [plant]).drop("plant") \
-            .withColumn("bucket", bucket)
-        if path_exists(spark, state_path):
-            touched = [r[0] for r in cand.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            state = spark.read.schema(STATE_SCHEMA).parquet(state_path) \
-                .where(F.col("bucket").isin(touched))
-            combined = state.unionByName(cand)
-        else:
-            combined = cand
-        new_state = latest_rows(combined.drop("bucket"), [plant]).drop("plant") \
-            .withColumn("bucket", bucket)
-        (new_state.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(state_path))
+    """Per-module latest valid test rows, updated from a stream of linked rows.
 
+    A batch adds its own modules' rows and leaves the others' alone; one that is
+    repeated after a stop changes nothing.
+    """
+    change_schema = T.StructType([f for f in LINKED_SCHEMA.fields if f.name != "test_day"])
+    state = latest_state(spark, workspace, plant)
     linked = stream_folder(spark, changes, change_schema)
-    run_streams({f"{workspace}/checkpoints/latest": linked.writeStream.foreachBatch(merge_batch)},
-                processing_time)
+    run_streams({f"{workspace}/checkpoints/latest":
+                 linked.writeStream.foreachBatch(lambda batch, _: state.append(batch))}, processing_time)
 
 
 def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -155,7 +140,7 @@ def latest_test_stream_job(spark: SparkSession, data_dir: str, plant: str = DEFA
     run_link_stream(spark, data_dir, plant, STREAM_START, ws)
     run_latest_state(spark, plant, f"{ws}/changes", ws)
     run_latest_state(spark, plant, f"{ws}/changes", ws)  # restart from the checkpoint
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{ws}/latest_state").select(*LINKED_COLS)
+    return latest_state(spark, ws, plant).read()
 
 
 def run_reject_stream(spark: SparkSession, folder: str, workspace: str,

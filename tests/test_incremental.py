@@ -77,7 +77,7 @@ def test_defect_history_equals_runs_one_by_one(spark, small):
     one_pass = stored.defect_history_job(spark, small, runs=runs)
     ws = new_workspace(spark, "history-loop")
     stored.defect_history_by_runs(spark, small, "NorthPlant", runs, f"{ws}/defects")
-    loop = spark.read.parquet(f"{ws}/defects").select(*one_pass.columns)
+    loop = stored.read_defects(spark, f"{ws}/defects")
     a, b = one_pass.collect(), loop.collect()
     assert len(a) == len(b) > 0
     keys = lambda rows: sorted((r["sid"], r["area"], r["cob"]) for r in rows)

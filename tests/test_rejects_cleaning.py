@@ -87,3 +87,14 @@ def test_strict_or_fail(spark):
     bad = spark.createDataFrame([("1.0",)], "v string")
     with pytest.raises(Exception, match="malformed"):
         bad.select(parse_strict_or_fail("v", label="counter")).collect()
+
+
+def test_malformed_start_times_go_to_quarantine(spark):
+    """Starts made up for the test; one bad row must not stop the export of the others."""
+    starts = ["2024-04-01 10:00:00", "soon", "2024-13-01 10:00:00", "2024-04-01", None, ""]
+    df = spark.createDataFrame([("COB1", "e", "d", str(i), s, "1", "0") for i, s in enumerate(starts)],
+                               "cob string, eid string, device_num string, sid string, main_aa_start string, "
+                               "uv_mtf_check2_fail_cnt string, saveoc_fail_cnt string")
+    good, bad = rejects.reject_rows(df)
+    assert {r["moduleid"] for r in good.collect()} == {"0", "4"}
+    assert {(r["sid"], r["reason"]) for r in bad.collect()} == {(i, "main_aa_start: not a time") for i in "1235"}

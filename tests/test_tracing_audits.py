@@ -6,9 +6,7 @@ import pytest
 
 from modtrace.functions.numbers import integer_sign
 from modtrace.plans import audits, stored, tracing
-from modtrace.plans.defects import DEFECT_COLS
 from modtrace.session import new_workspace
-from modtrace.sinks.files import read_back
 from modtrace.sinks.keyed import read_keyed
 from modtrace.sources.tables import Tables
 from modtrace.streaming import tester_days
