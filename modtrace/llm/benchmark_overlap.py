@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents by greedy string tiling.
 
-A document is compared with a benchmark item if they share a seed, a run of a few words.
+A document is compared with a benchmark item if the seeds that they share, runs of a few words,
+hold enough of the item.
 Then the longest matches are marked again and again, each word at most once, until none
 of seed length is left.  The marked share of the item tells how much of it the document
 holds, in whatever order its parts come.  Equal runs are found by running Karp-Rabin:
@@ -29,7 +30,13 @@ COVERAGE_PERCENT = 60
 #: in parts of this size, each over all documents.
 PART_CHARACTERS = 20_000_000
 
-_find_words = re.compile(r"\w+").findall
+#: Items of fewer words than a seed count from so many words on, as a whole; still shorter ones
+#: only where they are the whole text.
+SHORTEST_PASSAGE = 3
+
+#: Scripts that put no blanks between words: each of their letters counts as one.
+_UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+_find_words = re.compile(f"[{_UNSPACED}]|[^\\W{_UNSPACED}]+").findall
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +110,7 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tupl
 
 
 class BenchmarkIndex:
-    """Benchmark items by the seeds that they hold."""
+    """Benchmark items by the seeds that they hold, short ones by all their words."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]):
         self.vocabulary: dict[str, int] = {}
@@ -111,33 +118,57 @@ class BenchmarkIndex:
         for item_id, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in normal_words(text)]
             self.items.append((item_id, np.array(ids, np.uint64)))
-        seeds = [run_hashes(ids, SEED_WORDS) for _, ids in self.items if len(ids) >= SEED_WORDS]
-        owners = [np.full(len(ids) - SEED_WORDS + 1, n) for n, (_, ids) in enumerate(self.items)
-                  if len(ids) >= SEED_WORDS]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
+        self.lengths = np.array([len(ids) for _, ids in self.items], np.int64)
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for n, (item_id, ids) in enumerate(self.items):
+            if 0 < len(ids) < SEED_WORDS:
+                self.short.setdefault(len(ids), {}).setdefault(tuple(ids.tolist()), []).append(item_id)
+        self.own = [run_hashes(ids, SEED_WORDS) if len(ids) >= SEED_WORDS else ids[:0] for _, ids in self.items]
+        seeds = np.concatenate([np.zeros(0, np.uint64), *self.own])
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
-        self.owners = np.concatenate([np.zeros(0, np.int64), *owners])[order]
+        self.owners = np.repeat(np.arange(len(self.own)), [len(s) for s in self.own])[order]
+        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(s)) for s in self.own)])[order]
+
+    def _whole(self, ids: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Short items whose words stand together in a text."""
+        found = []
+        for size, items in self.short.items():
+            if size < SHORTEST_PASSAGE:
+                runs = {tuple(ids.tolist())}
+            else:
+                runs = set(zip(*(ids[at:len(ids) - size + at + 1].tolist() for at in range(size))))
+            found += [(item_id, size, size, 1) for run in items.keys() & runs for item_id in items[run]]
+        return found
+
+    def _likely(self, seeds: np.ndarray, percent: int) -> np.ndarray:
+        """Items of which shared ``seeds``, each given once, hold at least ``percent`` of the words."""
+        first, last = (np.searchsorted(self.seeds, seeds, side) for side in ("left", "right"))
+        count = last - first
+        at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        owner, place = self.owners[at], self.places[at]
+        order = np.lexsort((place, owner))
+        owner, place = owner[order], place[order]
+        held = np.full(len(owner), SEED_WORDS)
+        held[:-1] = np.where(owner[1:] == owner[:-1], np.minimum(place[1:] - place[:-1], SEED_WORDS), SEED_WORDS)
+        return np.flatnonzero((100 * np.bincount(owner, held, len(self.items)) >= percent * self.lengths)
+                              & (np.bincount(owner, minlength=len(self.items)) > 0))
 
     def leaks(self, text: str | None, percent: int) -> list[tuple[int, int, int, int]]:
         """``(item, covered words, words of the item, tiles)`` of the items in a text."""
         words = normal_words(text)
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
+        found = self._whole(ids) if self.short and len(ids) else []
         if len(ids) < SEED_WORDS or not len(self.seeds):
-            return []
+            return found
         runs = run_hashes(ids, SEED_WORDS)
         first = np.searchsorted(self.seeds, runs)
         hits = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == runs)
         if not len(hits):
-            return []
-        last = np.searchsorted(self.seeds, runs[hits], "right")
-        near: dict[int, list[int]] = defaultdict(list)
-        for at, lo, hi in zip(hits.tolist(), first[hits].tolist(), last.tolist()):
-            for n in set(self.owners[lo:hi].tolist()):
-                near[n].append(at)
-        found = []
-        for n, places in sorted(near.items()):
+            return found
+        for n in self._likely(np.unique(runs[hits]), percent).tolist():
             item_id, item = self.items[n]
+            places = hits[np.isin(runs[hits], self.own[n])]
             tiles = greedy_tiles(_around(ids, places), item, SEED_WORDS)
             covered = sum(length for _, _, length in tiles)
             if 100 * covered >= percent * len(item):
@@ -145,11 +176,11 @@ class BenchmarkIndex:
         return found
 
 
-def _around(ids: np.ndarray, places: list[int]) -> np.ndarray:
+def _around(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The words in shared seeds, with a gap (0) wherever others lay between them."""
     inside = np.zeros(len(ids) + 1, bool)
     for offset in range(SEED_WORDS):
-        inside[np.array(places) + offset] = True
+        inside[places + offset] = True
     keep = np.flatnonzero(inside[:-1] | np.append(False, inside[:-2]))
     return np.where(inside[keep], ids[keep], np.uint64(0))
 
@@ -164,7 +195,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = COVERAGE_PE
     """``doc_id, item_id, covered_words, item_words, n_tiles`` for each item in a document.
 
     ``benchmark`` has ``item_id, text``.  An item counts from ``percent`` of its words on.
-    Items of fewer than ``SEED_WORDS`` words prove nothing and are never found.  NULL and
+    Items of fewer than ``SEED_WORDS`` words must be there in one piece, and those of one or two
+    words, which any text may hold, must be all of it.  NULL and
     empty texts hold no items; repeated rows give repeated results.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna()

@@ -12,6 +12,7 @@ at word ends, so the phrases of a word are counted once however often it occurs.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import log2
@@ -26,15 +27,16 @@ from pyspark.sql.window import Window
 from ..sources.tables import read_table
 from .common import fold_of
 
-#: Bounds of the reference text: documents per language, characters of each document,
-#: and characters per language.
+#: Bounds of the reference text: documents per language, characters of each document, taken from
+#: so many places all over it, and characters per language.
 REFERENCE_DOCUMENTS = 200
 DOCUMENT_CHARACTERS = 4_000
+EXCERPTS = 8
 REFERENCE_CHARACTERS = 60_000
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
 UNDETERMINED = "und"
-#: Words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Characters of words that a Python worker remembers before it starts afresh.
+REMEMBERED_CHARACTERS = 4_000_000
 
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 _HAS_LETTER = regex.compile(r"\p{L}")
@@ -104,7 +106,7 @@ class LanguageModel:
         words = (text or "").split()
         if not self.languages or not _HAS_LETTER.search(text or ""):
             return UNDETERMINED, 0.0
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.words.characters > REMEMBERED_CHARACTERS:
             self.words = _WordPhrases(self.automata)
         places = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         *phrases, letters = self.words.counts[places].sum(0)
@@ -120,11 +122,13 @@ class _WordPhrases(dict):
         super().__init__()
         self.automata = automata
         self.counts = np.zeros((1024, len(automata) + 1))
+        self.characters = 0
 
     def __missing__(self, word: str) -> int:
         place = self[word] = len(self)
         if place == len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+        self.characters += len(word)
         clean = letters_only(word)
         if not clean.isspace():
             self.counts[place] = [*(a.phrases(clean) for a in self.automata), len(clean) - 1]
@@ -143,18 +147,25 @@ def collect_references(docs: DataFrame, documents: int = REFERENCE_DOCUMENTS,
 
     Documents are chosen by the lowest hashes of their id, from ids and labels
     alone; only the chosen texts are read.  A document gives at most
-    ``DOCUMENT_CHARACTERS``.
+    ``DOCUMENT_CHARACTERS``, from its beginning, its end and places between, so a header in
+    another language does not stand for it.  The reference holds the words that most of
+    the documents use.
     """
     known = docs.select("doc_id", "lang").dropna().where(
         fold_of("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    rows = (docs.select("doc_id", F.substring("text", 1, DOCUMENT_CHARACTERS).alias("text")).dropna()
+    size = DOCUMENT_CHARACTERS // EXCERPTS
+    step = (F.char_length("text") - size) / (EXCERPTS - 1)
+    places = [F.substring("text", (step * n).cast("int") + 1, F.lit(size)) for n in range(EXCERPTS)]
+    excerpts = F.when(F.char_length("text") <= DOCUMENT_CHARACTERS, F.col("text")).otherwise(F.concat_ws(" ", *places))
+    rows = (docs.select("doc_id", excerpts.alias("text")).dropna()
             .join(F.broadcast(chosen), "doc_id").select("lang", "place", "text").collect())
-    words: dict[str, dict[str, None]] = {}
+    words: dict[str, Counter] = {}
     for row in sorted(rows):
-        words.setdefault(row["lang"], {}).update(dict.fromkeys(letters_only(row["text"]).split()))
-    return {lang: f" {' '.join(seen)} "[:characters] for lang, seen in sorted(words.items()) if seen}
+        words.setdefault(row["lang"], Counter()).update(dict.fromkeys(letters_only(row["text"]).split(), 1))
+    return {lang: f" {' '.join(word for word, _ in seen.most_common())} "[:characters]
+            for lang, seen in sorted(words.items()) if seen}
 
 
 def identify_languages(docs: DataFrame, references: dict[str, str]) -> DataFrame:

@@ -261,9 +261,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group, columns unchanged."""
+    """``docs`` with one document of each group, columns unchanged.
+
+    Of rows with the same ``doc_id`` and text, one stays.
+    """
     dropped = near_duplicate_groups(docs, percent).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str | None) -> DataFrame:

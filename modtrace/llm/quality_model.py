@@ -59,8 +59,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame,
     chosen = (labels.select("doc_id", "quality").dropna()
               .where(fold_of("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD)
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
+    # At most ``most`` rows, so texts need not be shuffled to find the examples.
     examples = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropna()
-                .join(chosen, "doc_id").select("doc_id", "text", F.col("quality").cast("double")))
+                .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("quality").cast("double")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,6 +13,7 @@ hashes is counted and the text of all others stays where it is.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -175,8 +176,9 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             removed.append(gone)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.binary()), pa.array(removed, pa.int64())],
-            ["doc_id", "kept_text", "n_removed"])
+            [batch.column(0), pa.array(texts, pa.binary()), pa.array(removed, pa.int64()),
+             pa.array([crc32(t or b"") for t in batch.column(1).to_pylist()], pa.int64())],
+            ["doc_id", "kept_text", "n_removed", "text_crc32"])
 
 
 def _without(text: bytes, words: list[bytes], covered: np.ndarray) -> bytes:
@@ -193,12 +195,13 @@ def _without(text: bytes, words: list[bytes], covered: np.ndarray) -> bytes:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, kept_text, n_removed`` for every row with a ``doc_id``.
+    """``doc_id, kept_text, n_removed, text_crc32`` for every row with a ``doc_id``.
 
     A word goes if a window of ``WINDOW_WORDS`` words around it also starts earlier: in a
     document with a smaller ``doc_id``, or further up in the same one.  Windows are judged
     on the texts as they came.  Texts that lose nothing stay as they are, NULL included;
-    texts shorter than a window have none.  ``doc_id`` must be a unique integer.
+    texts shorter than a window have none.  ``doc_id`` must be an integer; rows that repeat one count
+    as copies of that document, which lose and keep the same.  ``text_crc32`` tells texts as they came apart.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
@@ -217,23 +220,28 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     marked = runs.select("doc_id", F.transform("runs", lambda r: F.struct(r["start"], r["size"])).alias("runs"))
     return (texts.join(marked.join(firsts, "doc_id", "left"), "doc_id", "left")
             .select("doc_id", "text", "runs", "firsts")
-            .mapInArrow(_cut, "doc_id bigint, kept_text binary, n_removed bigint")
+            .mapInArrow(_cut, "doc_id bigint, kept_text binary, n_removed bigint, text_crc32 bigint")
             .withColumn("kept_text", F.col("kept_text").cast("string")))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; other columns stay.
 
-    ``n_chars``, where present, is brought up to date.
+    ``n_chars``, where present, is brought up to date.  Repeated rows stay repeated.  Rows
+    that share a ``doc_id`` but not the text are left as they are.
     """
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    out = docs.join(cut, "doc_id", "left").withColumn("text", text)
+    cut = (remove_repeated_passages(docs)
+           .groupBy("doc_id").agg(F.max(F.when(F.col("n_removed") > 0, F.col("kept_text"))).alias("kept_text"),
+                                  F.min("text_crc32").alias("least"), F.max("text_crc32").alias("most"))
+           .where("kept_text IS NOT NULL AND least = most"))
+    source, found = docs.alias("source"), cut.alias("found")
+    same = F.col("source.doc_id") == F.col("found.doc_id")
+    kept, changed = F.col("found.kept_text"), {"text": F.coalesce("found.kept_text", "source.text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("kept_text").isNotNull(), F.char_length("text").cast(kind))
-                             .otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.when(kept.isNotNull(), F.char_length(kept).cast(kind)).otherwise(F.col("source.n_chars"))
+    return source.join(found, same, "left").select(
+        *[changed.get(c, F.col(f"source.`{c}`")).alias(c) for c in docs.columns])
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str | None) -> DataFrame:
