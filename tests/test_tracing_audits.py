@@ -56,7 +56,7 @@ def test_history_grows_run_by_run(spark, small):
     seen = set()
     for as_of in ("2024-05-10 12:00:00", "2024-05-20 12:00:00"):
         stored.store_history(spark, Tables(spark, small), "NorthPlant", [as_of], ws)
-        keys = {(r["sid"], r["cob"]) for r in read_back(spark, f"{ws}/defects", DEFECT_COLS).collect()}
+        keys = {(r["sid"], r["cob"]) for r in stored.read_defects(spark, f"{ws}/defects").collect()}
         assert seen <= keys
         seen = keys
     assert seen
