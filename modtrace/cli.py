@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (audits, cleaning, defects, incremental, kpis, link, rejects, replicate,
-                    schedule, stored, tracing, waiting)
+                    schedule, screening, stored, tracing, versions, waiting)
 from .session import build_session
 from .streaming import jobs as streaming
 from .streaming import tester_days
@@ -59,6 +59,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "module_history": tracing.module_history_job,
     "machine_commonality": tracing.machine_commonality_job,
     "rolled_yield": tracing.rolled_yield_job,
+    "containment_list": screening.containment_list_job,
+    "stalled_modules": screening.stalled_modules_job,
+    "tester_false_fails": screening.tester_false_fails_job,
+    "check_escapes": screening.check_escapes_job,
+    "equipment_history": versions.equipment_history_job,
     "tester_day_stream": tester_days.tester_day_stream_job,
 }
 
