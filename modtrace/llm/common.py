@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_workspace
+from ..session import new_workspace, remove_own_path
 
 #: What separates words: ASCII white space, as ``bytes.split`` takes it.
 WORD_GAP = "[ \\t-\\r]+"
@@ -18,6 +19,9 @@ WORD_GAP = "[ \\t-\\r]+"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
+#: Work tables made inside each open ``short_lived_tables`` block.
+_open_blocks: list[list[str]] = []
+
 
 def fold_of(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key written as text, modulo ``folds``."""
@@ -38,10 +42,28 @@ def work_table(df: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_workspace(spark, label)
+    for block in _open_blocks[-1:]:
+        block.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work tables made inside the block when it is done.
+
+    What was computed from them must be stored by then.  A block that fails leaves them.
+    """
+    made: list[str] = []
+    _open_blocks.append(made)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(made)
+    for path in made:
+        remove_own_path(spark, path)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of the words."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))

@@ -108,7 +108,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``found_in`` is the largest part that is the licence's whole text: ``document``,
     ``paragraph`` (one or several in a row) or ``line``.  ``known`` has ``digest, licence,
-    passage``.  A document that is a licence as a whole does not count for what it quotes.
+    passage``, and every task gets all of it.  A document that is a licence as a whole does not count for what it quotes.
     Documents without a known licence, with empty or NULL texts give no row; repeated rows
     count once.
     """
@@ -124,7 +124,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     ).alias("found"))
     hits = (parts.where(F.trim("found.part") != "")
             .select("doc_id", "found.size", digest(F.col("found.part")).alias("digest"))
-            .join(known.select("digest", "licence"), "digest").select("doc_id", "licence", "size"))
+            .join(F.broadcast(known.select("digest", "licence")), "digest").select("doc_id", "licence", "size"))
     least = F.min("size").over(Window.partitionBy("doc_id"))
     return (hits.union(inside).withColumn("least", least).where("size = 1 OR least > 1")
             .groupBy("doc_id", "licence").agg(F.min("size").alias("size"))

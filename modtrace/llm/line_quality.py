@@ -23,9 +23,16 @@ MOST_REMOVED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 #: Words of a line from which on it needs some punctuation.
 RUNNING_TEXT_WORDS = 8
-PUNCTUATION = "[.!?,;:…。！？，؟]"
+#: Sentence and clause marks of Latin, Greek, Cyrillic, CJK, Arabic, Indic, Armenian, Ethiopic, Khmer and Burmese.
+PUNCTUATION = "[.!?,;:…·。！？，、；：؟،؛۔।॥։՝።፣፤៕។၊။]"
+#: Scripts that mark the ends of sentences by spaces only.
+UNPUNCTUATED = "[\\p{IsThai}\\p{IsLao}]"
 NAVIGATION_MARK = "[|»›•]"
+#: Closing quotation marks also serve as arrows; with their partner in the line they are quotes.
+QUOTES = [("«", "»"), ("‹", "›")]
 DECORATION = "[#*$%&=_~!?]{2,}"
+#: Longest line, in words, that a notice makes up; in a longer one it is a topic of the text.
+NOTICE_WORDS = 20
 #: Notices of web pages, in lower case.
 PAGE_NOTICES = ["enable javascript", "javascript is disabled", "accept cookies", "uses cookies",
                 "cookie policy", "privacy policy", "terms of use", "terms of service",
@@ -35,12 +42,24 @@ PAGE_NOTICES = ["enable javascript", "javascript is disabled", "accept cookies",
 
 def line_passes(line: Column) -> Column:
     """Whether a line is worth keeping.  Blank lines are."""
-    running = F.regexp_count(line, F.lit("[^ \\t-\\r]+")) >= RUNNING_TEXT_WORDS
-    bare = running & ~line.rlike(PUNCTUATION)
-    navigation = (F.regexp_count(line, F.lit(NAVIGATION_MARK)) >= 2) | line.rlike(
-        f"{NAVIGATION_MARK}[ \\t-\\r]*$")
-    decorated = F.regexp_count(line, F.lit(DECORATION)) >= 3
-    return ~(bare | navigation | decorated | line.rlike(f"(?i){'|'.join(PAGE_NOTICES)}"))
+    def count(pattern: str) -> Column:
+        return F.regexp_count(line, F.lit(pattern))
+
+    words = count("[^ \\t-\\r]+")
+    bare = ~line.rlike(PUNCTUATION) & (words >= RUNNING_TEXT_WORDS) & ~line.rlike(UNPUNCTUATED)
+    marks = count("[|•]")
+    for opening, closing in QUOTES:
+        marks = marks + F.abs(count(closing) - count(opening))
+    ends = line.rlike(f"{NAVIGATION_MARK}[ \\t-\\r]*$")
+    navigation = line.rlike(NAVIGATION_MARK) & ((marks >= 2) | (ends & (marks >= 1))) & _dense(words, marks)
+    decorated = (count(DECORATION) >= 3) & _dense(words, count(DECORATION))
+    notice = line.rlike(f"(?i){'|'.join(PAGE_NOTICES)}") & (words <= NOTICE_WORDS)
+    return ~(bare | navigation | decorated | notice)
+
+
+def _dense(words: Column, marks: Column) -> Column:
+    """Whether marks divide a line into pieces too short for running text."""
+    return words < RUNNING_TEXT_WORDS * (marks + 1)
 
 
 def repeated_words(words: Column) -> Column:
