@@ -3,11 +3,15 @@
 Two copies of a licence differ in case, line breaks, punctuation, copyright lines and
 spelling.  With these put right, a copy is found by comparing one digest.  A document is
 looked up as a whole, by paragraph and by line, so a notice inside it is found too.
-Whole licences are also sought inside it, wherever their lines and paragraphs break.
+Whole licences are also found inside it, wherever their lines and paragraphs break: their
+first words say where to look, and again a digest decides.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,6 +33,9 @@ EQUIVALENTS = [
 _COPYRIGHT_LINE = "(?m)^.*(copyright ?(\\(c\\)|©|[0-9])|©|\\(c\\) ?[0-9]).*$"
 #: Paragraphs of known texts with so many words are looked up by themselves.
 PARAGRAPH_WORDS = 20
+#: First words of a whole licence that show where one may begin.
+OPENING_WORDS = 4
+FOUND = "array<struct<size:int,part:string,licence:string>>"
 
 
 def _replaced(text: Column, sign: str, pattern: str, new: str) -> Column:
@@ -85,22 +92,44 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def _passages_in(text: Column, known: list[tuple[str, str]]) -> Column:
-    """``size, licence`` of each whole licence in a flat text.
+    """``size, part, licence`` of each whole licence in a flat text.
 
-    The longest come first and are taken out, as some licences quote the notice of another.
+    The text is cut before every place where the first words of a licence stand.  From there
+    on, the digest of as many characters as such a licence has tells whether it is one.  A
+    licence within a longer one does not count, as some quote the notice of another.
     """
-    none = F.array().cast("array<struct<size:int,licence:string>>")
-    passages = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(passage).alias("passage"))
-                         for licence, passage in sorted(known, key=lambda k: (-len(k[1]), k))))
-
-    def take(done: Column, one: Column) -> Column:
-        size = F.when(done["rest"] == one["passage"], 1).otherwise(2)
-        hit = F.array(F.struct(size.alias("size"), one["licence"].alias("licence")))
-        return F.when(done["rest"].contains(one["passage"]), F.struct(
-            F.replace(done["rest"], one["passage"], F.lit("|")).alias("rest"),
-            F.concat(done["found"], hit).alias("found"))).otherwise(done)
-
-    return F.aggregate(passages, F.struct(text.alias("rest"), none.alias("found")), take)["found"]
+    lengths: dict[str, set[int]] = {}
+    for _, passage in known:
+        lengths.setdefault(" ".join(passage.split(" ")[:OPENING_WORDS]), set()).add(len(passage))
+    if not lengths:
+        return F.array().cast(FOUND)
+    longest = max(map(len, lengths))
+    openings = F.create_map(*(F.lit(x) for opening, sizes in lengths.items() for x in (opening, sorted(sizes))))
+    digests = F.create_map(*(F.lit(x) for licence, passage in known
+                             for x in (hashlib.sha256(passage.encode()).hexdigest(), licence)))
+    cut = f"(?<![^ ])(?=(?:{'|'.join(map(re.escape, sorted(lengths)))})(?![^ ]))"
+
+    def search(whole: Column) -> Column:
+        def look(done: Column, piece: Column) -> Column:
+            # Another opening may begin within this one, so the piece can be too short for it.
+            opening = F.substring_index(F.substr(whole, done["at"], F.lit(longest + 1)), " ", OPENING_WORDS)
+            hits = F.transform(F.coalesce(F.try_element_at(openings, opening), F.array().cast("array<int>")),
+                               lambda n: F.struct(done["at"].alias("at"), n.alias("length"), F.try_element_at(
+                                   digests, F.sha2(F.substr(whole, done["at"], n), 256)).alias("licence")))
+            return F.struct((done["at"] + F.char_length(piece)).alias("at"),
+                            F.concat(done["hits"], F.filter(hits, lambda h: h["licence"].isNotNull() & (
+                                h["at"] + h["length"] <= F.char_length(whole) + 1))).alias("hits"))
+
+        start = F.struct(F.lit(1).alias("at"),
+                         F.array().cast("array<struct<at:int,length:int,licence:string>>").alias("hits"))
+        hits = F.aggregate(F.split(whole, cut), start, look)["hits"]
+        return F.transform(F.array(hits), lambda all_hits: F.transform(
+            F.filter(all_hits, lambda h: ~F.exists(all_hits, lambda o: (o["length"] > h["length"]) & (o["at"] <= h["at"])
+                                                   & (h["at"] + h["length"] <= o["at"] + o["length"]))),
+            lambda h: F.struct(F.when(h["length"] == F.char_length(whole), 1).otherwise(2).alias("size"),
+                               F.lit(None).cast("string").alias("part"), h["licence"].alias("licence"))))[0]
+
+    return F.transform(F.array(text), search)[0]
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -108,25 +137,26 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``found_in`` is the largest part that is the licence's whole text: ``document``,
     ``paragraph`` (one or several in a row) or ``line``.  ``known`` has ``digest, licence,
-    passage``, and every task gets all of it.  A document that is a licence as a whole does not count for what it quotes.
-    Documents without a known licence, with empty or NULL texts give no row; repeated rows
-    count once.
+    passage``, and every task gets all of it.  A document that is a licence as a whole does not
+    count for what it quotes.  Documents without a known licence, with empty or NULL texts give
+    no row; repeated rows count once.
     """
     def sized(size: int, parts: Column) -> Column:
-        return F.transform(parts, lambda p: F.struct(F.lit(size).alias("size"), p.alias("part")))
+        return F.transform(parts, lambda p: F.struct(
+            F.lit(size).alias("size"), p.alias("part"), F.lit(None).cast("string").alias("licence")))
 
     canonical = docs.select("doc_id", canonical_text(F.col("text")).alias("text"))
     whole = [(k["licence"], k["passage"]) for k in known.where("passage IS NOT NULL").collect()]
-    inside = (canonical.select("doc_id", F.explode(_passages_in(flat_text(F.col("text")), whole)).alias("found"))
-              .select("doc_id", "found.licence", "found.size"))
-    parts = canonical.select("doc_id", F.explode(F.concat(
-        sized(1, F.array("text")), sized(2, F.split("text", "\\n *\\n")), sized(3, F.split("text", "\\n")))
-    ).alias("found"))
-    hits = (parts.where(F.trim("found.part") != "")
-            .select("doc_id", "found.size", digest(F.col("found.part")).alias("digest"))
-            .join(F.broadcast(known.select("digest", "licence")), "digest").select("doc_id", "licence", "size"))
+    parts = canonical.where("text IS NOT NULL").select("doc_id", F.explode(F.concat(
+        sized(1, F.array("text")), sized(2, F.split("text", "\\n *\\n")), sized(3, F.split("text", "\\n")),
+        _passages_in(flat_text(F.col("text")), whole))).alias("found"))
+    listed = F.broadcast(known.select("digest", F.col("licence").alias("listed")))
+    hits = (parts.where("found.licence IS NOT NULL OR trim(found.part) != ''")
+            .select("doc_id", "found.size", "found.licence", digest(F.col("found.part")).alias("digest"))
+            .join(listed, "digest", "left")
+            .select("doc_id", F.coalesce("licence", "listed").alias("licence"), "size").where("licence IS NOT NULL"))
     least = F.min("size").over(Window.partitionBy("doc_id"))
-    return (hits.union(inside).withColumn("least", least).where("size = 1 OR least > 1")
+    return (hits.withColumn("least", least).where("size = 1 OR least > 1")
             .groupBy("doc_id", "licence").agg(F.min("size").alias("size"))
             .select("doc_id", "licence", F.element_at(
                 F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("size")).alias("found_in")))
