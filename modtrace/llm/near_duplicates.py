@@ -12,8 +12,8 @@ Large groups need not be compared pair by pair, as only components matter:
    Classes that merely share a passage with others end here.
 3. Each class is compared with one hub, the member of its lists whose values are most
    widespread.  In a group of edited copies that is the text closest to the original.
-4. What the hubs have not joined is compared list by list, in blocks of bounded size,
-   leaving out pairs that are in one component already.
+4. What the hubs have not joined is compared list by list, in blocks of bounded size.
+   Members of a list's largest component meet only the others, never each other.
 """
 
 from __future__ import annotations
@@ -181,6 +181,9 @@ def _candidates(run: pa.Table, percent: int) -> list[tuple[int, int]]:
     """
     nodes, components, sizes, sides = (run[c].to_numpy() for c in
                                        ("node", "component", "n_shingles", "side"))
+    across = run["across"][0].as_py()
+    if components.min() == components.max() or across and sides.min() == sides.max():
+        return []
     sketches = [np.array(s, np.int64).view(np.uint64) for s in run["sketch"].to_pylist()]
     value = np.array(run["value"][0].as_py(), np.int64).view(np.uint64)
     shared, lower = _overlaps(sketches, value)
@@ -189,10 +192,8 @@ def _candidates(run: pa.Table, percent: int) -> list[tuple[int, int]]:
     possible = ((lower == 0) & (components[:, None] != components)
                 & (np.minimum.outer(sizes, sizes) >= similar * np.maximum.outer(sizes, sizes) - 1e-9)
                 & (shared >= (similar - 0.25) * np.minimum.outer(kept, kept)))
-    if sides.min() != sides.max():
+    if across:
         possible &= sides[:, None] != sides
-    elif run["block"][0].as_py() % (run["blocks"][0].as_py() + 1):
-        return []
     found = []
     for i, j in zip(*np.nonzero(np.triu(possible, 1))):
         x, y = sketches[i], sketches[j]
@@ -208,25 +209,42 @@ def _candidates(run: pa.Table, percent: int) -> list[tuple[int, int]]:
 _ALL = np.uint64(2 ** 64 - 1)
 
 
-def _remaining_pairs(listed: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs, ``a, b``, of classes that share a list but no component."""
+def _blocks_to_compare(listed: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of lists that hold several components, dealt to the blocks that compare them.
+
+    In a list of more than ``BLOCK`` members, those of the largest component are never dealt to
+    each other's blocks: if a few members are left out of a large group, each of the group
+    goes only to the blocks of these few.
+    """
     labelled = (listed.join(joined, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    open_lists = (labelled.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"),
-                                                F.ceil(F.count("*") / BLOCK).alias("blocks"))
-                  .where("first != last").select("value", "blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (labelled.join(open_lists, "value").withColumn("side", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .withColumn("block", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")))
+    largest = F.max(F.struct("n", "component"))
+    lists = (labelled.groupBy("value", "component").agg(F.count("*").alias("n"))
+             .groupBy("value").agg(F.count("*").alias("components"), F.sum("n").alias("members"), largest.alias("top"))
+             .where("components > 1")
+             .withColumn("top", F.when(F.col("members") > BLOCK, F.col("top")))
+             .withColumn("top_blocks", F.coalesce(F.ceil(F.col("top.n") / BLOCK), F.lit(0)))
+             .withColumn("blocks", F.ceil((F.col("members") - F.coalesce("top.n", F.lit(0))) / BLOCK))
+             .select("value", F.col("top.component").alias("top"), "top_blocks", "blocks"))
+    in_top, place = F.col("component").eqNullSafe(F.col("top")), F.xxhash64("node")
+    every = F.col("blocks") + F.col("top_blocks")
+    own = F.when(in_top, F.col("blocks") + F.pmod(place, "top_blocks")).otherwise(F.pmod(place, "blocks"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(in_top, F.col("blocks")).otherwise(every) - 1)
+    return (labelled.join(lists, "value").withColumn("side", own).withColumn("other", F.explode(others))
+            .select("value", (F.least("side", "other") * every + F.greatest("side", "other")).alias("block"),
+                    "side", (F.col("side") != F.col("other")).alias("across"),
+                    "node", "component", "n_shingles", "sketch"))
+
 
+def _remaining_pairs(listed: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs, ``a, b``, of classes that share a list but no component."""
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in sorted_runs(batches, ["value", "block"]):
             if found := _candidates(run, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*found)], ["a", "b"])
 
     ids = listed.schema["node"].dataType.simpleString()
-    return (dealt.select("value", "block", "blocks", "side", "node", "component", "n_shingles", "sketch")
+    return (_blocks_to_compare(listed, joined)
             .repartition("value", "block").sortWithinPartitions("value", "block")
             .mapInArrow(search, f"a {ids}, b {ids}"))
 

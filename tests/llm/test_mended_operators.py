@@ -79,3 +79,12 @@ def test_stages_keep_repeated_rows_apart(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [rows[0], (2, "end", "b", 3), (2, "end", "b", 3), *rows[3:]], key=str)
     assert near_duplicates.drop_near_duplicates(docs.where("doc_id = 2"), 80).count() == 1
+
+
+def test_a_class_left_out_is_compared_in_proportion(spark):
+    def rows(classes):
+        listed = spark.range(classes).selectExpr("id AS node", "100L AS n_shingles", "array(7L) AS sketch", "7L AS value")
+        joined = spark.range(classes - 1).selectExpr("id AS node", "0L AS component")
+        return near_duplicates._blocks_to_compare(listed, joined).count()
+
+    assert rows(2_000) <= 2_010 and rows(20_000) <= 20_050
