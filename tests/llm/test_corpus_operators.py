@@ -193,7 +193,8 @@ def test_phrases_are_longest_matches(reference, text):
         while end < len(text) and text[at:end + 1] in reference:
             end += 1
         count, at = count + 1, end
-    assert language_id.SuffixAutomaton(reference).phrases(text) == count
+    column = np.array(list(text.encode()), np.uint8).reshape(-1, 1)
+    assert language_id.PhraseCounter(reference.encode()).count(column).tolist() == [count]
 
 
 def test_benchmark_passages_are_found_in_any_order(spark, empty):

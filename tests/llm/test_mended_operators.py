@@ -61,12 +61,37 @@ def test_languages_are_learned_from_whole_documents(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "aa", 2: "bb"}
 
 
-def test_long_words_are_soon_forgotten(monkeypatch):
-    monkeypatch.setattr(language_id, "REMEMBERED_CHARACTERS", 1000)
-    model = language_id.LanguageModel(("en",), (" the ",))
-    for n in range(50):
-        model.classify(f"{n}" + "x" * 900)
-    assert len(model.words) <= 2
+def fewest_phrases(text, references):
+    """Language by parsing piece by piece, trying every longer match."""
+    text, bits = language_id.letters_only(text).encode(), {}
+    for lang, reference in references.items():
+        known, count = reference.encode(), 0
+        for start in range(0, len(text), language_id.PIECE_BYTES):
+            piece, at = text[start:start + language_id.PIECE_BYTES], 0
+            while at < len(piece):
+                end = at + 1
+                while end < len(piece) and piece[at:end + 1] in known:
+                    end += 1
+                count, at = count + 1, end
+        bits[lang] = count * np.log2(len(known)) / len(text)
+    return min(bits, key=bits.get)
+
+
+def test_languages_equal_parsing_by_hand(monkeypatch):
+    monkeypatch.setattr(language_id, "PIECES_AT_ONCE", 3)
+    rng = random.Random(3)
+    pools = {"aa": ["kala", "talo", "yö", "suuri"], "bb": ["brod", "hrad", "kala", "štrom"], "cc": ["日本", "東京", "の"]}
+    references = {lang: " " + " ".join(rng.choices(pool, k=60)) + " " for lang, pool in pools.items()}
+    every = [word for pool in pools.values() for word in pool]
+    texts = [" ".join(rng.choices(every, k=rng.randint(1, 90))) for _ in range(150)] + ["talo" * 5000, "\ud800 kala", "Q"]
+    model = language_id.LanguageModel(tuple(references), tuple(references.values()))
+    found = model.classify(["7", *texts, None])
+    assert [lang for lang, _ in found] == ["und", *(fewest_phrases(t.replace("\ud800", "?"), references) for t in texts), "und"]
+
+
+def test_phrases_span_words():
+    model = language_id.LanguageModel(("aa", "bb"), (" one two three four ", " four three two one "))
+    assert [lang for lang, _ in model.classify(["two three four", "three two one"])] == ["aa", "bb"]
 
 
 def test_stages_keep_repeated_rows_apart(spark):
