@@ -9,7 +9,8 @@ of them as the phrase has occurrences.
 2. Suffixes end where a phrase would become infrequent.  Equal ones of a task's texts are
    sent as one, with their number, to the task that their two leading words choose.  Pairs
    that lead very many suffixes are spread by a third word.
-3. There a multikey three-way quicksort splits them by one word after the other.
+3. There they are taken by their leading words, some hundred thousand at once, and a
+   multikey three-way quicksort splits them by one word after the other.
    Suffixes equal in a word move on to the next; parts with too few suffixes are abandoned.
 4. Counts of phrases and of their parts then give the scores.
 """
@@ -21,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,10 +41,14 @@ SLICES = 256
 #: Loads that tell pairs which lead many suffixes, and the share of all from which one is spread.
 LOADS = 1 << 12
 HOT_SHARE = 1 / 512
+#: Suffixes from which a pair is spread, however small its share.
+HOT_LOAD = 1 << 21
 #: Bytes of text that are taken at once.
 STRETCH = 1 << 22
 #: Different suffixes that a task keeps count of before it passes them on.
 MOST_HELD = 1 << 19
+#: Suffixes that are sorted at once, not counting the rest of those with the same leading words.
+SORTED_AT_ONCE = 1 << 18
 
 #: Characters that end a phrase, all written as a full stop.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -120,7 +126,7 @@ def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
                 else:
                     sums[at] = np.minimum(sums.get(at, 0) + np.frombuffer(counts, np.uint8).astype(np.uint16), top)
         for at, total in sums.items():
-            marked = total > max(total.sum() * HOT_SHARE, least) if at == SLICES else total >= top
+            marked = total > max(min(total.sum() * HOT_SHARE, HOT_LOAD), least) if at == SLICES else total >= top
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.packbits(marked).tobytes()])],
                                              ["slice", "counts"])
 
@@ -233,38 +239,62 @@ def _words(phrase: str, count: Column) -> Column:
     return F.call_function("substring_index", F.col(phrase), F.lit(" "), count)
 
 
+def whole_routes(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Tables of about ``most`` rows from batches sorted by ``route``, none of which is torn apart."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        route = batch.column("route").to_numpy()
+        if size >= most:
+            begins = np.flatnonzero(np.r_[route[0] != last, route[1:] != route[:-1]])
+            if len(begins):
+                yield pa.Table.from_batches([*held, batch.slice(0, begins[0])])
+                held, size, batch = [], 0, batch.slice(begins[0])
+        held.append(batch)
+        size += batch.num_rows
+        last = route[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _counted(suffixes: DataFrame, least: int) -> DataFrame:
     """``lang, words, length, n``: occurrences of words and phrases; of hot pairs, in parts.
 
     Rows of length 0 add up to a language's words.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
+        for rows in whole_routes(batches, SORTED_AT_ONCE):
+            yield from count_some(rows)
+
+    def count_some(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         leading, counts = rows["leading"].to_numpy(), rows["n"].to_numpy()
         langs = rows["lang"].combine_chunks().dictionary_encode()
-        split = [s.split(" ") if s else [] for s in rows["words"].to_pylist()]
-        flat = pa.array([w for s in split for w in s], pa.string()).dictionary_encode()
-        lengths = np.fromiter(map(len, split), np.int64, len(split))
-        keys = np.zeros((len(split), LONGEST + 1), np.int64)
+        spelled = rows["words"].combine_chunks()
+        split = pc.split_pattern(spelled, " ")
+        lengths = pc.list_value_length(split).to_numpy()
+        flat = split.flatten().dictionary_encode()
+        # Key 0 ends a row, and a row without letters is empty.
+        codes = np.where(pc.equal(flat.dictionary, "").to_numpy(zero_copy_only=False), 0, np.arange(len(flat.dictionary)) + 1)
+        keys = np.zeros((len(spelled), LONGEST + 1), np.int64)
         keys[:, 0] = langs.indices.to_numpy() + 1
-        row = np.repeat(np.arange(len(split)), lengths)
+        row = np.repeat(np.arange(len(spelled)), lengths)
         column = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
-        keys[row, column] = flat.indices.to_numpy() + 1
+        keys[row, column] = codes[flat.indices.to_numpy()]
         for routed in (1, 2, 3):
             chosen = np.flatnonzero(leading == routed)
             # A key stands for the language too, so phrases of ``routed`` words have one more.
             at, depth, total = sorted_prefixes(keys[chosen], counts[chosen], least, routed + 1)
             whole = depth > (0 if routed == 1 else 2)
             at, depth, total = chosen[at[whole]], depth[whole] - 1, total[whole]
+            found = spelled.take(pa.array(at)).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [langs.dictionary.take(langs.indices.take(pa.array(at))),
-                 pa.array([" ".join(split[i][:d]) for i, d in zip(at.tolist(), depth.tolist())], pa.string()),
+                 pa.array([" ".join(s.split(" ")[:d]) for s, d in zip(found, depth.tolist())], pa.string()),
                  pa.array(depth, pa.int32()), pa.array(total, pa.int64())], ["lang", "words", "length", "n"])
 
-    return (suffixes.repartition("lang", "leading", _words("words", F.col("leading")))
+    route = F.xxhash64("lang", "leading", _words("words", F.col("leading")))
+    return (suffixes.withColumn("route", route).repartition("route").sortWithinPartitions("route")
             .mapInArrow(count, "lang string, words string, length int, n bigint"))
 
 

@@ -7,11 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modtrace.llm.phrases import collocations, document_phrases_job, sorted_prefixes
+from modtrace.llm.phrases import collocations, document_phrases_job, sorted_prefixes, whole_routes
 
 SCHEMA = "text string, lang string, n long, words string, rank int"
 
@@ -77,3 +78,20 @@ def test_quicksort_counts_prefixes(keys, least, whole_from):
     found = sorted_prefixes(np.array(keys, np.int64).reshape(-1, 3), np.ones(len(keys), np.int64), least, whole_from)
     got = {keys[i][:d]: n for i, d, n in zip(*(x.tolist() for x in found))}
     assert len(got) == len(found[0]) and got == {p: n for p, n in counts.items() if n >= least or len(p) < whole_from}
+
+
+def test_suffixes_are_taken_in_parts_with_whole_routes():
+    routes = np.repeat(np.arange(200), np.arange(200) % 7 + 1)
+    read = []
+
+    def batches():
+        for at in range(0, len(routes), 10):
+            read.append(at)
+            yield pa.RecordBatch.from_arrays([pa.array(routes[at:at + 10])], ["route"])
+
+    parts = whole_routes(batches(), 50)
+    first = next(parts)
+    assert len(read) <= 7 and first.num_rows < 70
+    found = [part["route"].to_pylist() for part in (first, *parts)]
+    assert sum(found, []) == routes.tolist() and max(map(len, found)) < 70
+    assert all(a[-1] != b[0] for a, b in zip(found, found[1:]))
