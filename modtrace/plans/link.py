@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import previous_day, text_in
 from ..functions.text import COB_RECODE, recode
 from ..operators.normalize import clean_by_type
-from ..operators.relational import latest_per_key, union_tagged
+from ..operators.relational import distinct_rows, latest_per_key, union_tagged
 from ..session import new_workspace
 from ..sources.tables import Tables
 from .sqlparts import (ASSEMBLY_COLS, LINKED_COLS, TEST_TEXT_COLS,
@@ -172,7 +172,7 @@ def recode_cob_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assembly rows without exact repeats (re-ingested source files)."""
-    return Tables(spark, data_dir).assembly.distinct()
+    return distinct_rows(Tables(spark, data_dir).assembly)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

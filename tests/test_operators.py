@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from modtrace.operators import latest_per_key, latest_with_ties
+from modtrace.operators.relational import distinct_rows
 
 KEYS = st.sampled_from(["HOT", "HOT", "HOT", "a", "b", None])
 TIMES = st.sampled_from([None, "2024-01-01", "2024-01-02", "2024-01-03"])
@@ -55,3 +56,11 @@ def test_build_session_applies_settings(spark):
     s = build_session()
     assert s.conf.get("spark.sql.adaptive.enabled") == "true"
     assert s.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_distinct_rows_takes_more_tasks_for_more_rows(spark):
+    rows = [(i % 90 or None, None if i % 3 else "x") for i in range(180)]
+    table = spark.createDataFrame(rows, "a int, b string").coalesce(1)
+    found = distinct_rows(table, rows_per_task=20)
+    assert found.rdd.getNumPartitions() == 10
+    assert sorted(map(str, found.collect())) == sorted(map(str, table.distinct().collect()))
