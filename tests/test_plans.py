@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from modtrace.plans import cleaning, defects, link, rejects, schedule
+from modtrace.plans import cleaning, defects, link, rejects, schedule, tracing
 from tests.conftest import explain_text
 
 PURE_JOBS = {
@@ -54,3 +56,9 @@ def test_source_condition_is_pushed(spark, small):
     assert "EqualTo(workshop_code,WS03)" in text
     assert "ReadSchema: struct<eq_id:bigint,eq_code:string,workshop_code:string," \
            "updated_at:timestamp_ntz>" in text
+
+
+def test_module_history_deals_events_to_counted_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(tracing, "tasks_for", lambda tables: 7)
+    plan = tracing.module_history_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(moduleid#\d+, event_time#\d+, 7\), REPARTITION_BY_NUM", plan)
