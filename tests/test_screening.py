@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from modtrace.plans import screening, versions
 from modtrace.session import new_workspace
+from modtrace.sources.tables import Tables
 from tests.conftest import assert_same_bag, data_root
 
 CASES = {
@@ -60,6 +61,24 @@ def test_a_machine_is_held_from_its_last_good_module_to_the_next(spark):
     assert {r.sid for r in screening.containment_list(runs, logs, serials, 1).collect()} > {"bad4", "bad1"}
 
 
+def test_crowded_machines_and_modules_are_taken_day_by_day(spark, medium):
+    t = Tables(spark, medium)
+    held = screening.containment_list(t.assembly, t.test_logs(), t("module_serials"), rows_per_task=30)
+    assert assert_same_bag(held, screening.CONTAINMENT_LIST_SQL, medium) > 0
+
+
+def test_a_module_with_many_stretches_and_serials_is_spread_over_tasks(spark):
+    """Made-up: a golden sample runs between all good modules of a machine, under 640 serial numbers."""
+    times = [f"2024-03-{d:02} {h:02}" for d in range(1, 11) for h in range(10)]
+    made = [(sid, f"{t}:{m}:00") for t in times for sid, m in ((f"good{t}", "00"), ("golden", "10"), (f"bad{t}", "20"))]
+    runs = spark.createDataFrame([("P", "M1", sid, t) for sid, t in made], RUNS)
+    logs = _logs(spark, [(sid, t, "OK" if "good" in sid else "NG", "T") for sid, t in made if sid != "golden"])
+    serials = spark.createDataFrame([("golden", f"S{i}") for i in range(640)], "moduleid string, sncode string")
+    held = screening.containment_list(runs, logs, serials, 1, rows_per_task=30)
+    sizes = [n for _, n in held.where("sid = 'golden'").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 64_000 and max(sizes) < 32_000
+
+
 def test_only_the_next_test_of_the_same_module_overturns_a_failure(spark):
     """Made-up tests: passed again a day later, assembled anew before, failed again, not tested again."""
     fp = [("again", "2024-03-01 08:00:00", "NG", "T1"), ("again", "2024-03-02 08:00:00", "OK", "T2"),
