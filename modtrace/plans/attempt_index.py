@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from ..functions.text import COB_RECODE, recode
 from ..operators.relational import latest_per_key
 from ..sinks.layered import BUCKETS, LayeredTable, bucket_of
-from .link import ATTEMPT_ORDER, NARROW_MAX_MODULES
+from .link import ATTEMPT_ORDER
 from .sqlparts import ASSEMBLY_COLS, LINKED_COLS
 
 FILE_COLUMNS = ["file", "modified"]
 FILE_SCHEMA = "file string, modified string"
+#: Module ids up to so many are broadcast, as hashes of eight bytes.
+MOST_HASHES = 1 << 23
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -81,29 +83,40 @@ def indexed_latest(spark: SparkSession, index_path: str, plants: list[str], reco
                    modules: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
     """Latest attempts of ``plants`` from the index, line code recoded.
 
-    ``modules`` (one column, ``moduleid``) optionally restricts them, and ``buckets`` names the
+    ``modules`` (see ``module_hashes``) optionally restricts them, and ``buckets`` names the
     parts of the index that hold these modules.
     """
-    best = _attempts(spark, index_path).read(buckets).where(F.col("area").isin(*plants))
-    if modules is not None:
-        best = best.join(modules, best["sid"] == modules["moduleid"], "left_semi")
+    def pick(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("area").isin(*plants))
+        return rows if modules is None else rows.join(modules, F.xxhash64("sid") == modules["module_hash"], "left_semi")
+
+    best = _attempts(spark, index_path).read(buckets, pick)
     if recode_cob:
         best = best.withColumn("cob", recode("cob", COB_RECODE))
     return best.select(*ASSEMBLY_COLS)
 
 
+def module_hashes(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct module ids of a column as ``module_hash``.
+
+    What it picks from other rows may hold a few modules too many, so an exact join has to follow.
+    """
+    return rows.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("module_hash")).distinct()
+
+
 def latest_of_tested(spark: SparkSession, tests: DataFrame, index_path: str,
                      plants: list[str]) -> DataFrame:
-    """Latest attempts, read from the index, of the modules that ``tests`` name.
+    """Latest attempts, read from the index, of at least the modules that ``tests`` name.
 
-    When the window's module ids are few, the index is first narrowed to
+    Unless the window's modules are too many, the index is first narrowed to
     them by a broadcast semi join, so a run shuffles only its own modules.  If they also
     fall into few parts of the index, it reads only these.
     """
-    ids = tests.select("moduleid").where(F.col("moduleid").isNotNull()).distinct()
-    count, parts = ids.agg(F.count("*"), F.collect_set(bucket_of("moduleid"))).first()
+    ids = module_hashes(tests, "moduleid")
+    bucket = F.pmod("module_hash", F.lit(BUCKETS)).cast("int")
+    count, parts = ids.agg(F.count("*"), F.collect_set(bucket)).first()
     return indexed_latest(spark, index_path, plants,
-                          modules=F.broadcast(ids) if count <= NARROW_MAX_MODULES else None,
+                          modules=F.broadcast(ids) if count <= MOST_HASHES else None,
                           buckets=sorted(parts) if len(parts) < BUCKETS // 2 else None)
 
 

@@ -6,9 +6,10 @@ however late the row arrives.  A test is linked once and then left as it is.
 
 A run goes through these steps, and repeating any of them is harmless:
 
-1. assembly rows loaded since the last run go to the attempt index;
-2. new and waiting tests are joined to it, and the outcome is written, parted into linked and
-   waiting rows.  It takes the place of the outcome before the last, which nobody needs any more;
+1. the plant's assembly rows loaded since the last run go to the attempt index;
+2. new tests, and waiting ones whose module is among these rows, are joined to it.  All others wait
+   on.  The outcome is written, parted into linked and waiting rows.  It takes the place of
+   the outcome before the last, which nobody needs any more;
 3. linked rows are appended to the linked table, where the first link of a test stands;
 4. the cursor is stored.  Until then a restart finds the old cursor and the old waiting list.
 """
@@ -27,7 +28,7 @@ from ..operators.relational import latest_per_key
 from ..session import new_workspace
 from ..sinks.layered import LAYER, LayeredTable
 from ..sources.tables import Tables
-from .attempt_index import add_attempts, latest_of_tested
+from .attempt_index import MOST_HASHES, add_attempts, latest_of_tested, module_hashes
 from .cursors import CursorStore
 from .incremental import LINKED_SCHEMA
 from .link import DEFAULT_PLANT, TEST_COLS, tagged_tests
@@ -58,19 +59,26 @@ def link_with_waiting(spark: SparkSession, tables: Tables, plant: str, run_time:
     end = shift(run_time, -LAG_DAYS)
     if (cursor or first_cursor) >= end:
         return
-    loaded = tables.assembly.where(F.col("parse_time") < ts_literal(run_time))
+    loaded = tables.assembly.where((F.col("parse_time") < ts_literal(run_time)) & (F.col("area") == plant))
     if cursor:
         loaded = loaded.where(F.col("parse_time") >= ts_literal(shift(cursor, LAG_DAYS)))
     add_attempts(spark, loaded, index)
     after("attempts")
     tests = tagged_tests(tables.test_logs(), cursor or first_cursor, end)
+    waiting = None
     if cursor:
-        before = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{workspace}/outcome-{runs % 2}")
-        tests = tests.unionByName(before.where("waits").select(*TEST_COLS))
+        before = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{workspace}/outcome-{runs % 2}").where("waits")
+        arrived = module_hashes(loaded, "sid")
+        if arrived.count() <= MOST_HASHES:
+            arrived = F.broadcast(arrived)
+        has_arrived = F.xxhash64("moduleid") == arrived["module_hash"]
+        tests = tests.unionByName(before.join(arrived, has_arrived, "left_semi").select(*TEST_COLS))
+        waiting = before.join(arrived, has_arrived, "left_anti")
     latest = latest_of_tested(spark, tests, index, [plant])
-    joined = tests.join(latest, tests["moduleid"] == latest["sid"], "left")
-    (joined.select(*LINKED_COLS, "moduleid", F.col("sid").isNull().alias("waits"))
-     .write.mode("overwrite").partitionBy("waits").parquet(outcome := f"{workspace}/outcome-{(runs + 1) % 2}"))
+    joined = tests.join(latest, tests["moduleid"] == latest["sid"], "left").select(
+        *LINKED_COLS, "moduleid", F.col("sid").isNull().alias("waits"))
+    outcome = f"{workspace}/outcome-{(runs + 1) % 2}"
+    (joined.unionByName(waiting) if waiting else joined).write.mode("overwrite").partitionBy("waits").parquet(outcome)
     after("outcome")
     linked = spark.read.schema(OUTCOME_SCHEMA).parquet(outcome).where("NOT waits").select(*LINKED_COLS)
     linked_once(spark, workspace).append(

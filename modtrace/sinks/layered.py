@@ -122,10 +122,14 @@ class LayeredTable:
         """Whether any batch was appended."""
         return bool(self._listed().version)
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The merged rows, of ``buckets`` only if they are given.  There must have been a batch."""
+    def read(self, buckets: list[int] | None = None,
+             pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The merged rows, of ``buckets`` only if they are given.  There must have been a batch.
+
+        ``pick`` may drop rows before they are merged, all of a key or none.
+        """
         listed = self._listed()
         rows = self._layers(listed, listed.layers)
         if buckets is not None:
             rows = rows.where(F.col(BUCKET).isin(buckets))
-        return self.merge(rows).drop(LAYER, BUCKET)
+        return self.merge(pick(rows)).drop(LAYER, BUCKET)

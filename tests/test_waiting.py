@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from modtrace.plans.attempt_index import latest_of_tested
 from modtrace.plans.link import DEFAULT_PLANT
 from modtrace.plans.waiting import (FIRST_CURSOR, LINK_WAITING_SQL, WEEKLY_RUNS, link_waiting_job, link_with_waiting,
                                     waiting_sql)
@@ -32,3 +33,16 @@ def test_stopped_run_loses_and_repeats_nothing(spark, small, step):
         link_with_waiting(spark, tables, DEFAULT_PLANT, RUNS[1], ws, after=stop)
     got = link_waiting_job(spark, small, runs=[RUNS[1], RUNS[2], RUNS[2]], workspace=ws)
     assert assert_same_bag(got, waiting_sql(DEFAULT_PLANT, FIRST_CURSOR, RUNS), small) > 0
+
+
+def test_a_run_keeps_and_reads_only_attempts_it_needs(spark, small):
+    ws, tables = new_workspace(spark, "narrow"), Tables(spark, small)
+    link_with_waiting(spark, tables, DEFAULT_PLANT, RUNS[0], ws)
+    stored = spark.read.parquet(f"{ws}/attempts/attempts")
+    assert {r["area"] for r in stored.select("area").distinct().collect()} == {DEFAULT_PLANT}
+    sid = stored.first()["sid"]
+    tests = spark.createDataFrame([(sid,), ("unknown",), (None,)], "moduleid string")
+    latest = latest_of_tested(spark, tests, f"{ws}/attempts", [DEFAULT_PLANT])
+    assert [r["sid"] for r in latest.collect()] == [sid]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
