@@ -38,7 +38,7 @@ def test_stopped_run_loses_and_repeats_nothing(spark, small, step):
 def test_a_run_keeps_and_reads_only_attempts_it_needs(spark, small):
     ws, tables = new_workspace(spark, "narrow"), Tables(spark, small)
     link_with_waiting(spark, tables, DEFAULT_PLANT, RUNS[0], ws)
-    stored = spark.read.parquet(f"{ws}/attempts/attempts")
+    stored = spark.read.parquet(f"{ws}/attempts/attempts/size=0")
     assert {r["area"] for r in stored.select("area").distinct().collect()} == {DEFAULT_PLANT}
     sid = stored.first()["sid"]
     tests = spark.createDataFrame([(sid,), ("unknown",), (None,)], "moduleid string")
