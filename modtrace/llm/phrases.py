@@ -35,8 +35,9 @@ LONGEST = 5
 LEAST = 100
 #: Phrases reported for each language.
 TOP = 2000
-#: Slots of the tally, one byte each, and the slices in which they are added up.
-SLOTS = 1 << 24
+#: Slots of the tally, one byte each, and the slices in which they are added up.  Three runs
+#: start at each word: from about two billion words on it fills up, and ever more suffixes are passed on.
+SLOTS = 1 << 26
 SLICES = 256
 #: Loads that tell pairs which lead many suffixes, and the share of all from which one is spread.
 LOADS = 1 << 12
@@ -114,8 +115,9 @@ def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
                 slot, n = np.unique(_slot(run), return_counts=True)
                 tally[slot] = np.minimum(tally[slot] + n, top)
             loads += np.bincount(_load(runs[1]), minlength=LOADS)
-        found = [(at, part.tobytes()) for at, part in enumerate(tally.reshape(SLICES, -1)) if part.any()]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, (SLICES, loads.tobytes()))], ["slice", "counts"])
+        for at, part in (*enumerate(tally.reshape(SLICES, -1)), (SLICES, loads)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part.tobytes()])], ["slice", "counts"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -131,7 +133,7 @@ def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
                                              ["slice", "counts"])
 
     schema = "slice bigint, counts binary"
-    # One bit a slot reaches the caller, 2 MB in all, whatever the input.
+    # One bit a slot reaches the caller, 8 MB in all, whatever the input.
     frequent, hot = np.zeros((SLICES, SLOTS // SLICES // 8), np.uint8), np.zeros(LOADS // 8, np.uint8)
     for at, marked in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
         (hot if at == SLICES else frequent[at])[:] = np.frombuffer(marked, np.uint8)

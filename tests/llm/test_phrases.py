@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modtrace.llm.phrases import collocations, document_phrases_job, sorted_prefixes, whole_routes
+from modtrace.llm.phrases import _suffixes, _tally, collocations, document_phrases_job, sorted_prefixes, whole_routes
 
 SCHEMA = "text string, lang string, n long, words string, rank int"
 
@@ -70,6 +70,14 @@ def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_few_rare_pairs_are_passed_on(spark):
+    rng = random.Random(5)
+    texts = [("en", " ".join(f"w{rng.randrange(100_000)}" for _ in range(125_000)).encode()) for _ in range(8)]
+    docs = spark.createDataFrame(texts, "lang string, text binary")
+    # Nearly all of the million pairs occur once.
+    assert _suffixes(docs, *_tally(docs, 2)).where("leading > 1").count() < 60_000
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(*[st.integers(0, 3)] * 3), max_size=40), st.integers(1, 6), st.integers(1, 4))
 def test_quicksort_counts_prefixes(keys, least, whole_from):
