@@ -13,12 +13,17 @@ of them as the phrase has occurrences.
    multikey three-way quicksort splits them by one word after the other.
    Suffixes equal in a word move on to the next; parts with too few suffixes are abandoned.
 4. Counts of phrases and of their parts then give the scores.
+
+A phrase scores at most ``1000 * n / f``, if a word of ``f`` occurrences begins or ends it.  So
+phrases with very common words at their edges are left for later, and only counted for languages
+in which they could still be among the strongest.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +51,12 @@ HOT_SHARE = 1 / 512
 HOT_LOAD = 1 << 21
 #: Bytes of text that are taken at once.
 STRETCH = 1 << 22
+#: Words with so many times the least occurrences are common, and phrases that they begin or end left for later.
+COMMON = 50
+#: Occurrences from which a task names a word that may be common.
+NAMED = 16
+#: Different words that a task keeps count of to find these, before it forgets the rarer half.
+MOST_MET = 1 << 18
 #: Different suffixes that a task keeps count of before it passes them on.
 MOST_HELD = 1 << 19
 #: Suffixes that are sorted at once, not counting the rest of those with the same leading words.
@@ -79,6 +90,11 @@ class Words:
         return [gram_hashes(self.hashes, size) for size in (1, 2, 3)]
 
 
+def _listed(common: dict[str, dict[bytes, int]], langs: Iterable[str], spelling: list[bytes]) -> np.ndarray:
+    """For each language and word, whether the word is common there."""
+    return np.array([[word in common.get(lang, ()) for word in spelling] for lang in langs], bool)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SLOTS)).astype(np.int32)
 
@@ -101,12 +117,16 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
         yield Words(langs, texts)
 
 
-def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every slot, whether ``least`` runs of words fall into it; for every load, whether it is hot."""
+def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray, dict[str, dict[bytes, int]]]:
+    """For every slot, whether ``least`` runs of words fall into it; for every load, whether it is hot.
+
+    Then each language's common words, with a number of occurrences that they have at least.
+    """
     top = min(least, 255)  # sums of counts cut off at the top reach it exactly if whole ones do
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, loads = np.zeros(SLOTS, np.uint8), np.zeros(LOADS, np.int64)
+        met: Counter = Counter()
         for words in _stretches(batches):
             word = words.codes > 0
             inside = [word, word[:-1] & word[1:], word[:-2] & word[1:-1] & word[2:]]
@@ -115,42 +135,68 @@ def _tally(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
                 slot, n = np.unique(_slot(run), return_counts=True)
                 tally[slot] = np.minimum(tally[slot] + n, top)
             loads += np.bincount(_load(runs[1]), minlength=LOADS)
+            n = np.bincount(words.tongue[word] * len(words.spelling) + words.codes[word])
+            found = np.flatnonzero(n)
+            for at, count in zip(found.tolist(), n[found].tolist()):
+                tongue, code = divmod(at, len(words.spelling))
+                met[words.langs[tongue], words.spelling[code]] += count
+            if len(met) > MOST_MET:
+                middle = sorted(met.values())[len(met) // 2]
+                met = Counter({word: n for word, n in met.items() if n > middle})
         for at, part in (*enumerate(tally.reshape(SLICES, -1)), (SLICES, loads)):
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part.tobytes()])], ["slice", "counts"])
+                yield batch([(at, part.tobytes(), None, None, None)])
+        named = [(SLICES + 1 + crc32(word) % SLICES, None, lang, word, n) for (lang, word), n in met.items() if n >= NAMED]
+        if named:
+            yield batch(named)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if at == SLICES:
+        met: Counter = Counter()
+        for rows in batches:
+            for at, counts, lang, word, n in zip(*(column.to_pylist() for column in rows.columns)):
+                if at > SLICES:
+                    met[lang, word] += n
+                elif at == SLICES:
                     sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int64)
                 else:
                     sums[at] = np.minimum(sums.get(at, 0) + np.frombuffer(counts, np.uint8).astype(np.uint16), top)
         for at, total in sums.items():
             marked = total > max(min(total.sum() * HOT_SHARE, HOT_LOAD), least) if at == SLICES else total >= top
-            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.packbits(marked).tobytes()])],
-                                             ["slice", "counts"])
-
-    schema = "slice bigint, counts binary"
-    # One bit a slot reaches the caller, 8 MB in all, whatever the input.
+            yield batch([(at, np.packbits(marked).tobytes(), None, None, None)])
+        common = [(SLICES + 1, None, lang, word, n) for (lang, word), n in met.items() if n >= COMMON * least]
+        if common:
+            yield batch(common)
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)],
+                                          ["slice", "counts", "lang", "word", "n"])
+
+    schema = "slice bigint, counts binary, lang string, word binary, n bigint"
+    # One bit a slot reaches the caller, 8 MB in all, whatever the input, and the few common words.
     frequent, hot = np.zeros((SLICES, SLOTS // SLICES // 8), np.uint8), np.zeros(LOADS // 8, np.uint8)
-    for at, marked in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
-        (hot if at == SLICES else frequent[at])[:] = np.frombuffer(marked, np.uint8)
-    return frequent.ravel(), hot
+    common: dict[str, dict[bytes, int]] = {}
+    for at, marked, lang, word, n in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+        if at > SLICES:
+            common.setdefault(lang, {})[bytes(word)] = n
+        else:
+            (hot if at == SLICES else frequent[at])[:] = np.frombuffer(marked, np.uint8)
+    return frequent.ravel(), hot, common
 
 
 def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
 
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
+def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray, common: dict[str, dict[bytes, int]]) -> DataFrame:
     """``lang, leading, words, n``: beginnings of suffixes that may be frequent, equal ones together.
 
     Rows with ``leading = 1`` are single words; those ruled out count as one without letters, so
-    that ``n`` adds up to all words.  Others are phrases, routed by 2 or 3 words.
+    that ``n`` adds up to all words.  Others are phrases, routed by 2 or 3 words.  Common words
+    are not counted, nor all phrases between two of them.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, hot))
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, hot, common))
 
     def rows(held: Counter) -> pa.RecordBatch:
         langs, leading, spelled = zip(*held)
@@ -158,8 +204,10 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
             [pa.array(langs, pa.string()), pa.array(leading, pa.int32()), pa.array(spelled, pa.binary()).cast(pa.string()),
              pa.array(list(held.values()), pa.int64())], ["lang", "leading", "words", "n"])
 
-    def add_phrases(held: Counter, words: Words, likely: list[np.ndarray], spread: np.ndarray) -> None:
-        starts = np.flatnonzero(likely[1])
+    def add_phrases(held: Counter, words: Words, likely: list[np.ndarray], spread: np.ndarray,
+                    rare: np.ndarray) -> None:
+        near = np.lib.stride_tricks.sliding_window_view(np.r_[rare, np.zeros(LONGEST - 1, bool)], LONGEST)
+        starts = np.flatnonzero(likely[1] & near[:-1].any(1))
         window = np.zeros((len(starts), LONGEST + 2), np.int64)
         window[:, 0], window[:, 1] = words.tongue[starts], 2 + spread[starts]
         window[:, 2], window[:, 3] = words.codes[starts], words.codes[starts + 1]
@@ -167,18 +215,24 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
         for depth in range(2, LONGEST):
             going[going] = likely[2][np.minimum(starts[going] + depth - 2, len(likely[2]) - 1)]
             window[going, depth + 2] = words.codes[starts[going] + depth]
+        # After a common word, a phrase must end with a rare one.
+        ends = near[starts] & (window[:, 2:] > 0)
+        beyond = np.arange(LONGEST) >= LONGEST - np.argmax(ends[:, ::-1], 1)[:, None]
+        window[:, 2:][beyond & ~ends[:, :1]] = 0
+        window = window[ends.any(1)]
         window = window[np.lexsort(window.T[::-1])]
         first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]).any(1)][:len(window)])
         for (tongue, leading, *codes), n in zip(window[first].tolist(), np.diff(np.r_[first, len(window)]).tolist()):
             held[words.langs[tongue], leading, b" ".join([words.spelling[c] for c in codes if c])] += n
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, hot = shared.value
+        frequent, hot, common = shared.value
         held: Counter = Counter()
         for words in _stretches(batches):
             runs, word = words.runs(), words.codes > 0
             likely = [_marked(frequent, _slot(run)) for run in runs]
-            codes = words.codes[word] * likely[0][word]
+            rare = word & ~_listed(common, words.langs, words.spelling)[words.tongue, words.codes]
+            codes = words.codes[word] * (likely[0] & rare)[word]
             found, n = np.unique(words.tongue[word] * len(words.spelling) + codes, return_counts=True)
             for at, count in zip(found.tolist(), n.tolist()):
                 tongue, code = divmod(at, len(words.spelling))
@@ -186,7 +240,7 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, hot: np.ndarray) -> DataFr
             likely[1] &= word[:-1] & word[1:]
             likely[2] &= likely[1][:-1] & likely[1][1:]
             if likely[1].any():
-                add_phrases(held, words, likely, _marked(hot, _load(runs[1])))
+                add_phrases(held, words, likely, _marked(hot, _load(runs[1])), rare)
             if len(held) > MOST_HELD:
                 yield rows(held)
                 held.clear()
@@ -260,11 +314,14 @@ def whole_routes(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _counted(suffixes: DataFrame, least: int) -> DataFrame:
-    """``lang, words, length, n``: occurrences of words and phrases; of hot pairs, in parts.
+def _counted(suffixes: DataFrame, least: int, common: dict[str, dict[bytes, int]]) -> DataFrame:
+    """``lang, words, length, n, rare``: occurrences of words and phrases; of hot pairs, in parts.
 
-    Rows of length 0 add up to a language's words.
+    Rows of length 0 add up to a language's words.  ``rare`` tells whether no common word begins or
+    ends the phrase; phrases that begin and end with one are left out.
     """
+    shared = suffixes.sparkSession.sparkContext.broadcast(common)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_routes(batches, SORTED_AT_ONCE):
             yield from count_some(rows)
@@ -283,34 +340,39 @@ def _counted(suffixes: DataFrame, least: int) -> DataFrame:
         row = np.repeat(np.arange(len(spelled)), lengths)
         column = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
         keys[row, column] = codes[flat.indices.to_numpy()]
+        listed = np.pad(_listed(shared.value, langs.dictionary.to_pylist(), flat.dictionary.cast(pa.binary()).to_pylist()),
+                        ((0, 0), (1, 0)))
         for routed in (1, 2, 3):
             chosen = np.flatnonzero(leading == routed)
             # A key stands for the language too, so phrases of ``routed`` words have one more.
             at, depth, total = sorted_prefixes(keys[chosen], counts[chosen], least, routed + 1)
             whole = depth > (0 if routed == 1 else 2)
             at, depth, total = chosen[at[whole]], depth[whole] - 1, total[whole]
+            first, last = (listed[keys[at, 0] - 1, keys[at, edge]] for edge in (1, np.maximum(depth, 1)))
+            complete = ~(first & last) | (depth == 0)
+            at, depth, total, rare = at[complete], depth[complete], total[complete], ~(first | last)[complete]
             found = spelled.take(pa.array(at)).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [langs.dictionary.take(langs.indices.take(pa.array(at))),
                  pa.array([" ".join(s.split(" ")[:d]) for s, d in zip(found, depth.tolist())], pa.string()),
-                 pa.array(depth, pa.int32()), pa.array(total, pa.int64())], ["lang", "words", "length", "n"])
+                 pa.array(depth, pa.int32()), pa.array(total, pa.int64()), pa.array(rare)],
+                ["lang", "words", "length", "n", "rare"])
 
     route = F.xxhash64("lang", "leading", _words("words", F.col("leading")))
     return (suffixes.withColumn("route", route).repartition("route").sortWithinPartitions("route")
-            .mapInArrow(count, "lang string, words string, length int, n bigint"))
+            .mapInArrow(count, "lang string, words string, length int, n bigint, rare boolean"))
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """``lang, words, length, n`` of all phrases with ``least`` occurrences, and ``lang, total``.
+def phrase_counts(texts: DataFrame, least: int, frequent: np.ndarray, hot: np.ndarray,
+                  common: dict[str, dict[bytes, int]]) -> tuple[DataFrame, DataFrame]:
+    """``lang, words, length, n, rare`` of phrases with ``least`` occurrences, and ``lang, total``.
 
-    ``total`` counts all words of a language.  The letters A to Z count as small ones, and a NULL
-    language as ``und``.
+    These are all phrases but those that begin and end with a ``common`` word; ``rare`` ones do neither.
+    ``total`` counts all words of a language.  The letters A to Z count as small ones.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
-                        ).where("text IS NOT NULL")
-    counted = work_table(_counted(_suffixes(texts, *_tally(texts, least)), least), "counted")
+    counted = work_table(_counted(_suffixes(texts, frequent, hot, common), least, common), "counted")
     totals = counted.where("length = 0").groupBy("lang").agg(F.sum("n").alias("total"))
-    phrases = (counted.where("length > 0").groupBy("lang", "words", "length").agg(F.sum("n").alias("n"))
+    phrases = (counted.where("length > 0").groupBy("lang", "words", "length", "rare").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= least))
     return work_table(phrases, "phrases"), totals
 
@@ -322,14 +384,35 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     two parts, of ``l`` and ``r`` occurrences, where that is least; ``n`` counts all words.
     Phrases that never occur outside one longer phrase are left out.  Ties go to
     the more frequent phrase, then to the first in byte order.  NULL and empty texts hold no
-    words, and a repeated row counts each time.
+    words, and a repeated row counts each time.  A NULL language counts as ``und``.
     """
-    phrases, totals = phrase_counts(docs, least)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
+                        ).where("text IS NOT NULL")
+    frequent, hot, common = _tally(texts, least)
+    found = work_table(_strongest(*phrase_counts(texts, least, frequent, hot, common), top), "strongest")
+    last = {lang: (n, score) for lang, n, score in
+            found.where(F.col("lang").isin(list(common)) & (F.col("rank") == top)).select("lang", "n", "score").collect()}
+    again = {}
+    for lang, words in common.items():
+        n, score = last.get(lang, (0, 0))
+        # With these words at an edge, no phrase reaches the last one found.
+        weak = {word: met for word, met in words.items() if 1000 * n // met < score}
+        if len(weak) < len(words):
+            again[lang] = weak
+    if not again:
+        return found
+    repeated = F.col("lang").isin(list(again))
+    counts = phrase_counts(texts.where(repeated), least, frequent, hot, again)
+    return found.where(~repeated).union(_strongest(*counts, top))
+
+
+def _strongest(phrases: DataFrame, totals: DataFrame, top: int) -> DataFrame:
+    """The ``top`` phrases of each language that no common word begins or ends."""
     longer = phrases.where("length > 2")
     inner = F.explode(F.array(_words("words", F.col("length") - 1), _words("words", 1 - F.col("length"))))
     # A phrase inside a longer one is also inside one that is longer by a single word.
     bound = longer.select("lang", inner.alias("words"), "n").distinct()
-    candidates = phrases.where("length > 1").join(bound, ["lang", "words", "n"], "left_anti")
+    candidates = phrases.where("length > 1 AND rare").join(bound, ["lang", "words", "n"], "left_anti")
     cut = F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k")
     cuts = (candidates.select("lang", "words", "length", F.col("n").alias("a"), cut)
             .withColumn("left", _words("words", F.col("k")))

@@ -78,6 +78,36 @@ def test_few_rare_pairs_are_passed_on(spark):
     assert _suffixes(docs, *_tally(docs, 2)).where("leading > 1").count() < 60_000
 
 
+@pytest.fixture(scope="module")
+def uneven():
+    """Made-up texts of very common words, less common ones, and rare phrases with and between both."""
+    rng = random.Random(7)
+    common = [f"c{i}" for i in range(8)]
+    phrases = [f"a{i} b{i}" for i in range(12)] + [f"d{i} e{i} c1" for i in range(8)] + [f"c2 g{i} h{i}" for i in range(8)]
+    phrases += [f"k{i} c3 c4 l{i}" for i in range(8)] + [f"m{i % 3} p{i}" for i in range(12)] + ["c5 q r c6", "c7 c7 c7"]
+    out = []
+    for i in range(240):
+        words = [rng.choice(common) if rng.random() < 0.9 else f"m{rng.randrange(12)}" for _ in range(120)]
+        for _ in range(5):
+            words.insert(rng.randrange(len(words)), rng.choice(phrases))
+        out.append((" ".join(words), ("en", "de", "en")[i % 3], 1, "x", 1))
+    return out
+
+
+@pytest.mark.parametrize("top", [5, 25, 45, 60, 2000])
+def test_common_words_at_the_edges(spark, uneven, top):
+    got = collocations(spark.createDataFrame(uneven, SCHEMA).repartition(3), 4, top)
+    assert sorted(map(tuple, got.collect())) == expected(uneven, 4, top)
+
+
+def test_phrases_of_common_words_are_left_for_later(spark):
+    rng = random.Random(9)
+    texts = [("en", " ".join(f"w{rng.randrange(200)}" for _ in range(40_000)).encode()) for _ in range(8)]
+    docs = spark.createDataFrame(texts, "lang string, text binary")
+    # Nearly all of the 40,000 pairs occur three times or more, but each word 1,600 times.
+    assert _suffixes(docs, *_tally(docs, 3)).where("leading > 1").count() < 1_000
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(*[st.integers(0, 3)] * 3), max_size=40), st.integers(1, 6), st.integers(1, 4))
 def test_quicksort_counts_prefixes(keys, least, whole_from):
