module_history: order events by module in a single shuffle

Symptom: module_history shuffled about eleven times what it read: events were reduced to times, days and steps, and each of these was dealt anew and joined back.
Evidence: over 0.08 GB of tables, 892 MB shuffled (1151 MB read back), 889 JVM CPU seconds a GB, two sort-merge joins over all events.
Fix: events are dealt once by module and counted there by window functions. Only modules with very many events are dealt day by day, with the totals of earlier days joined on.
Effect: at 1 GB of input CPU 1343 -> 619 s, shuffle 10.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.42 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 151 MB; at 6 GB of input CPU 6902 -> 3661 s, shuffle 65.19 -> 20.95 GB, spill 10.51 -> 11.85 GB, read 4.67 -> 8.54 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1422 -> 799 s, shuffle 10.27 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.42 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -59,14 +59,16 @@ def tasks_for(tables: list[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> in
     return sum(table.count() for table in tables) // rows_per_task + 1
 
 
-def distinct_rows(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def distinct_rows(table: DataFrame, rows_per_task: int = ROWS_PER_TASK, keys: list[str] | None = None,
+                  tasks: int | None = None) -> DataFrame:
     """Distinct rows of a wide table that holds few repeats; NULL equals NULL.
 
     ``distinct`` first collects the rows of each input split in memory, which saves little
     where most rows differ.  Here equal rows meet in one of many small tasks, whose
-    number grows with the table.
+    number grows with the table.  A caller that has counted the rows names the ``tasks``, and
+    ``keys`` if few rows agree in these columns, so that not every column is hashed.
     """
-    return table.repartition(tasks_for([table], rows_per_task), *table.columns).distinct()
+    return table.repartition(tasks or tasks_for([table], rows_per_task), *(keys or table.columns)).distinct()
 
 
 def union_tagged(sources: dict[str, DataFrame], id_col: str = "id",

@@ -62,3 +62,10 @@ def test_module_history_deals_events_to_counted_tasks(spark, small, monkeypatch)
     monkeypatch.setattr(tracing, "tasks_for", lambda tables: 7)
     plan = tracing.module_history_job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(moduleid#\d+, event_time#\d+, 7\), REPARTITION_BY_NUM", plan)
+
+
+def test_module_history_shuffles_events_once_after_repeats_are_gone(spark, small, monkeypatch):
+    monkeypatch.setattr(tracing, "tasks_for", lambda tables: 7)
+    plan = tracing.module_history_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in plan

@@ -29,6 +29,29 @@ def test_matches_reference(spark, medium, name):
     assert assert_same_bag(job(spark, medium), sql, medium) > 0
 
 
+def test_crowded_modules_are_ordered_day_by_day(spark, medium):
+    t = Tables(spark, medium)
+    assert assert_same_bag(tracing.module_history(t.assembly, t.test_logs(), crowd=5), tracing.MODULE_HISTORY_SQL, medium) > 0
+
+
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_history_of_odd_events(spark, crowd):
+    """Made-up events: without a time or a module, repeated, and several at once."""
+    runs = [("P", "M1", "a", None, 1), ("P", "M1", "a", None, 2), ("P", "M1", "a", "", 1), ("P", "M1", None, "2024-03-01 08:00:00", 1),
+            *[("P", "M1", "a", "2024-03-02 08:00:00", 1)] * 2, ("P", None, "b", "2024-03-02 08:00:00", None)]
+    tests = [("a", None, "NG", 1), *[("a", "2024-03-01 08:00:00", " NG ", 2)] * 2, ("a", "2024-03-02 08:00:00", "NG", 3),
+             ("a", "2024-03-02 09:00:00", None, 4), (None, "2024-03-01 08:00:00", "NG", 5)]
+    log = spark.createDataFrame([(*test, "T", 1) for test in tests],
+                                "moduleid string, testtime string, result string, id long, equipmentnumber string, is_valid int")
+    history = tracing.module_history(
+        spark.createDataFrame(runs, "area string, eid string, sid string, main_aa_start string, n int"),
+        {"FP": log, "MOD": log.limit(0)}, crowd)
+    got = sorted((r.moduleid, r.step, r.event, r.test_id or 0, r.attempts, r.earlier_fails) for r in history.collect())
+    assert got == [("a", 1, "AA", 0, 2, 0), ("a", 1, "AA", 0, 2, 0), ("a", 1, "FP", 1, 2, 0), ("a", 2, "AA", 0, 3, 1),
+                   ("a", 3, "FP", 2, 3, 1), ("a", 3, "FP", 2, 3, 1), ("a", 4, "AA", 0, 4, 3), ("a", 4, "FP", 3, 4, 3),
+                   ("a", 5, "FP", 4, 4, 4), ("b", 1, "AA", 0, 1, 0)]
+
+
 def test_sign_of_integers_of_any_length(spark):
     signs = {"3000000000": 1, "9" * 40: 1, "-7": -1, "-0": 0, "+00": 0, "": 0, "null": 0, None: 0,
              "1.0": None, " 2": None, "+": None, "2\n": None}
