@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,31 @@ def test_only_the_next_test_of_the_same_module_overturns_a_failure(spark):
                    ("FP", "T3"): (1, 1, 0, 0, None), ("MOD", "T1"): (1, 0, 0, 0, None)}
 
 
+def test_retests_of_crowded_modules_are_sought_day_by_day(spark, medium):
+    t = Tables(spark, medium)
+    found = screening.tester_false_fails(t.assembly, t.test_logs(), crowd=5)
+    assert assert_same_bag(found, screening.TESTER_FALSE_FAILS_SQL, medium) > 0
+
+
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_rows_without_module_or_time_overturn_nothing(spark, crowd):
+    """Made-up tests: without a module, a time, a result or a tester, and logged twice."""
+    fp = [(None, "2024-03-01 08:00:00", "NG", "T1"), ("a", None, "OK", "T1"), ("a", "2024-03-01 08:00:00", " NG ", "T1"),
+          ("a", "2024-03-01 08:00:00", "NG", "T1"), ("a", "2024-03-02 08:00:00", None, None), ("a", "2024-03-03 08:00:00", "OK", "T1"),
+          ("b", "2024-03-01 08:00:00", "NG", None), ("b", "2024-03-01 09:00:00", "OK", "T1")]
+    runs = spark.createDataFrame([("P", "M", "a", None), ("P", "M", None, "2024-03-02 08:00:00"), ("P", None, "b", "2024-03-01 08:00:00")], RUNS)
+    got = {(r.stage, r.equipmentnumber): tuple(r)[2:] for r in screening.tester_false_fails(runs, _logs(spark, fp), crowd).collect()}
+    assert got == {("FP", "T1"): (3, 1, 1, 0, 0.0), ("FP", None): (2, 1, 1, 1, 1.0)}
+
+
+def test_attempts_are_shuffled_once_to_find_retests(spark, small, monkeypatch):
+    monkeypatch.setattr(screening, "tasks_for", lambda tables, rows_per_task: 7)
+    plan = screening.tester_false_fails_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[sid", plan)) == 1
+    # One for tests and attempts together; the others move tests, failures and testers only.
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_history_does_not_depend_on_the_order_of_loads(spark, small):
     t = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in ("equipment", "equipment_delta")}
 
