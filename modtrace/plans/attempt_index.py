link_waiting: take the modules that arrived from the attempt index

Symptom: every run of link_waiting read the assembly rows four times: to index them, to count the modules among them, to find the waiting tests to try, and to write the outcome.
Evidence: over 0.08 GB of tables, its 15 runs read 204 million rows (89 MB) and took 290 CPU seconds.
Fix: the attempt index returns the batch it has just stored, with one row per module, and the later steps use that instead of the assembly rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2940 -> 2418 s, shuffle 4.76 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 27.79 -> 16.47 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8599 -> 7852 s, shuffle 28.35 -> 28.18 GB, spill 1.72 -> 0.82 GB, read 166.06 -> 98.15 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1058 -> 1159 MB; with hot keys, at 1 GB of input CPU 2662 -> 2087 s, shuffle 4.74 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 16.45 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -54,9 +54,12 @@ def _files_of(table: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("string").alias("modified"))
 
 
-def add_attempts(spark: SparkSession, assembly: DataFrame, index_path: str) -> None:
-    """Add assembly rows to the index; adding them again changes nothing."""
-    _attempts(spark, index_path).append(assembly.where(F.col("sid").isNotNull()).select(*ASSEMBLY_COLS))
+def add_attempts(spark: SparkSession, assembly: DataFrame, index_path: str) -> DataFrame:
+    """Add assembly rows to the index; adding them again changes nothing.
+
+    Returns their latest attempts, read from the index.
+    """
+    return _attempts(spark, index_path).append(assembly.where(F.col("sid").isNotNull()).select(*ASSEMBLY_COLS))
 
 
 def refresh_attempt_index(spark: SparkSession, assembly: DataFrame, index_path: str) -> int:

@@ -62,13 +62,14 @@ def link_with_waiting(spark: SparkSession, tables: Tables, plant: str, run_time:
     loaded = tables.assembly.where((F.col("parse_time") < ts_literal(run_time)) & (F.col("area") == plant))
     if cursor:
         loaded = loaded.where(F.col("parse_time") >= ts_literal(shift(cursor, LAG_DAYS)))
-    add_attempts(spark, loaded, index)
+    added = add_attempts(spark, loaded, index)
     after("attempts")
     tests = tagged_tests(tables.test_logs(), cursor or first_cursor, end)
     waiting = None
     if cursor:
         before = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{workspace}/outcome-{runs % 2}").where("waits")
-        arrived = module_hashes(loaded, "sid")
+        # Each module once, instead of all assembly rows anew.
+        arrived = module_hashes(added, "sid")
         if arrived.count() <= MOST_HASHES:
             arrived = F.broadcast(arrived)
         has_arrived = F.xxhash64("moduleid") == arrived["module_hash"]

@@ -93,8 +93,11 @@ class LayeredTable:
         rows.write.mode("overwrite").parquet(self._place(size, place))
         return [size, place]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add a batch.  Adding it once more changes nothing, unless ``merge`` looks at ``LAYER``."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add a batch.  Adding it once more changes nothing, unless ``merge`` looks at ``LAYER``.
+
+        Returns the batch as it was stored, so that nobody has to work it out again.
+        """
         listed = self._listed()
         rows = rows.withColumn(LAYER, F.lit(listed.version + 1).cast("bigint"))
         if self.cluster_by:
@@ -102,8 +105,10 @@ class LayeredTable:
         fields = {f["name"]: f for s in (rows.schema.jsonValue(), listed.schema or {"fields": []}) for f in s["fields"]}
         schema = {"type": "struct", "fields": list(fields.values())}
         layer = self._write(self.merge(rows), listed, 0)
-        self._list(_Listed(listed.version + 1, [*listed.layers, layer], schema))
+        listed = _Listed(listed.version + 1, [*listed.layers, layer], schema)
+        self._list(listed)
         self._compact()
+        return self._layers(listed, [layer])
 
     def _compact(self) -> None:
         """Merge layers of a size into one of the next, as long as ``FANOUT`` of them are there."""

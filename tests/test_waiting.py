@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from modtrace.plans.attempt_index import latest_of_tested
@@ -35,6 +37,22 @@ def test_stopped_run_loses_and_repeats_nothing(spark, small, step):
     assert assert_same_bag(got, waiting_sql(DEFAULT_PLANT, FIRST_CURSOR, RUNS), small) > 0
 
 
+def test_a_run_reads_assembly_rows_only_to_index_them(spark, small, tmp_path):
+    for name in ("assembly_runs", "fp_tests", "mod_tests"):
+        shutil.copy(f"{small}/{name}.parquet", tmp_path)
+    ws, assembly = new_workspace(spark, "once"), tmp_path / "assembly_runs.parquet"
+
+    def put_away(done):
+        if done == "attempts":
+            assembly.rename(tmp_path / "away")
+
+    for run in RUNS:
+        link_with_waiting(spark, Tables(spark, str(tmp_path)), DEFAULT_PLANT, run, ws, after=put_away)
+        (tmp_path / "away").rename(assembly)
+    got = link_waiting_job(spark, small, runs=RUNS[-1:], workspace=ws)
+    assert assert_same_bag(got, waiting_sql(DEFAULT_PLANT, FIRST_CURSOR, RUNS), small) > 0
+
+
 def test_a_run_keeps_and_reads_only_attempts_it_needs(spark, small):
     ws, tables = new_workspace(spark, "narrow"), Tables(spark, small)
     link_with_waiting(spark, tables, DEFAULT_PLANT, RUNS[0], ws)
